@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterframe.operators.assign import assign, distance_to_center
+from clusterframe.operators.assign import assign
 from clusterframe.operators.centers import (
     center_shift_table,
     centers_table,
@@ -103,24 +103,6 @@ def nearest_center(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned_points(spark, data_dir).select("line_id", "cluster", "sq_dist")
 
 
-def distance_to_own_center(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance of each point to the center of its given label
-    (``line_id mod 7``); label 6 has no center and drops out."""
-    valid = points(spark, data_dir).valid
-    centers = centers_table(spark, test_centers(valid))
-    labelled = valid.withColumn("cluster", F.pmod(F.col("line_id"), F.lit(7)).cast("int"))
-    return distance_to_center(labelled, centers, d=POINTS_DIM).select(
-        "line_id", "cluster", "sq_dist"
-    )
-
-
-def update_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One update from the test centers plus a far, empty seventh center."""
-    valid = points(spark, data_dir).valid
-    start = test_centers(valid) + [[1000.0] * POINTS_DIM]
-    return update_table(spark, valid, start)
-
-
 def wcss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost of the valid points against the test centers: ``wcss, n``."""
     valid = points(spark, data_dir).valid
@@ -264,34 +246,16 @@ def sweep_k_points(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     )
 
 
-def probe_vectors(valid: DataFrame, d: int) -> list[list[float]]:
-    """Default probes: the first five valid points (as seen in training),
-    their coordinate-wise mean and a point beyond the data's maxima."""
-    first = first_points(valid, 5)
-    f = F.col("features")
-    row = valid.agg(
-        *[F.avg(f[i]).alias(f"a{i}") for i in range(d)],
-        *[F.max(f[i]).alias(f"x{i}") for i in range(d)],
-    ).first()
-    extra = []
-    if row is not None and row["a0"] is not None:
-        extra.append([float(row[f"a{i}"]) for i in range(d)])
-        extra.append([float(row[f"x{i}"]) + 1.0 for i in range(d)])
-    return first + extra
-
-
-def fit_and_probe(spark: SparkSession, data_dir: str, k: int = 6, max_iter: int = 20, seed: int = DEFAULT_SEED, probes: list[list[float]] | None = None) -> DataFrame:
-    """Fit k-means, label the probe vectors and report the training cost:
-    ``probe_id, features, cluster, sq_dist, train_wcss``."""
-    valid = points(spark, data_dir).valid
+def fit_and_probe(spark: SparkSession, valid: DataFrame, probes: DataFrame, k: int = 6, max_iter: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Fit k-means on ``valid`` points, label each probe vector and report the
+    training cost: ``probe_id, features, cluster, sq_dist, train_wcss``.
+
+    ``probes`` holds ``probe_id, features``. The training cost is the summed
+    squared distance of every training point to its nearest fitted center.
+    """
     centers = kmeans(valid, k, max_iter, seed)
-    probes = probes if probes is not None else probe_vectors(valid, POINTS_DIM)
     train_wcss = float(cost_table(valid, centers).first()["wcss"])
-    probe_df = spark.createDataFrame(
-        [(i, [float(x) for x in p]) for i, p in enumerate(probes)],
-        "probe_id INT, features ARRAY<DOUBLE>",
-    )
-    return assign(probe_df, centers).select(
+    return assign(probes, centers).select(
         "probe_id", "features", "cluster", "sq_dist", F.lit(train_wcss).alias("train_wcss")
     )
 
