@@ -59,3 +59,19 @@ def people_kmeans(spark: SparkSession, data_dir: str, k: int = 3, max_iter: int
     )
     centers = kmeans(persons, k, max_iter, seed)
     return assign(persons, centers).select("person_id", "age", "height", "gender", "cluster")
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+AVERAGE_AGE_SQL = """
+SELECT CAST(sum(age) AS BIGINT) AS total, count(age) AS n,
+       CASE WHEN count(age) > 0 THEN CAST(sum(age) AS DOUBLE) / count(age) END AS mean
+FROM ages
+"""
+
+MEAN_HEIGHT_BY_GENDER_SQL = """
+SELECT upper(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) AS gender,
+       count(height) AS n, CAST(sum(height) AS BIGINT) AS total,
+       CASE WHEN count(height) > 0 THEN CAST(sum(height) AS DOUBLE) / count(height) END AS mean
+FROM people GROUP BY 1
+"""

@@ -326,3 +326,166 @@ def write_points(spark: SparkSession, data_dir: str, path: str | None = None, mo
     out = path or new_run_dir(spark, "write_points")
     write_plain(valid, out, mode, single_file)
     return read_points(spark, out)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Plain SQL statements of what the deterministic point jobs return, over the
+# raw tables registered as views. The tests compare the jobs with them.
+
+_DECIMAL_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _sq_sql(a: str, b: str, d: int) -> str:
+    return " + ".join(f"({a}[{i}] - {b}[{i}]) * ({a}[{i}] - {b}[{i}])" for i in range(1, d + 1))
+
+
+VALID_POINTS_SQL = f"""
+WITH src AS (
+  SELECT line_id, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS body
+  FROM raw_lines WHERE file = 'points.tsv'
+), f AS (
+  SELECT line_id, string_split(body, chr(9)) AS fields FROM src WHERE body <> ''
+)
+SELECT line_id, list_transform(fields, lambda x: TRY_CAST(x AS DOUBLE)) AS features
+FROM f
+WHERE len(fields) = {POINTS_DIM}
+  AND list_bool_and(list_transform(fields, lambda x: regexp_full_match(x, '{_DECIMAL_RE}')))
+  AND list_bool_and(list_transform(fields, lambda x: isfinite(TRY_CAST(x AS DOUBLE))))
+"""
+
+_NEAREST_CTES = f"""
+WITH valid AS ({VALID_POINTS_SQL}),
+centers AS (
+  SELECT CAST(row_number() OVER (ORDER BY line_id) - 1 AS INTEGER) AS cluster, features AS center
+  FROM (SELECT * FROM valid ORDER BY line_id LIMIT {N_TEST_CENTERS})
+),
+dist AS (
+  SELECT v.line_id, v.features, c.cluster, {_sq_sql('v.features', 'c.center', POINTS_DIM)} AS sq_dist
+  FROM valid v, centers c
+),
+nearest AS (
+  SELECT line_id, features, cluster, sq_dist FROM (
+    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY sq_dist, cluster) AS rn FROM dist
+  ) WHERE rn = 1
+)
+"""
+
+PARSE_POINT_LINES_SQL = VALID_POINTS_SQL
+
+NEAREST_CENTER_SQL = _NEAREST_CTES + "SELECT line_id, cluster, sq_dist FROM nearest"
+
+WCSS_SQL = _NEAREST_CTES + "SELECT coalesce(sum(sq_dist), 0.0) AS wcss, count(*) AS n FROM nearest"
+
+CLUSTER_SIZES_AND_COSTS_SQL = _NEAREST_CTES + """
+SELECT c.cluster, count(n.line_id) AS size, coalesce(sum(n.sq_dist), 0.0) AS wcss, max(n.sq_dist) AS max_sq_dist
+FROM centers c LEFT JOIN nearest n ON n.cluster = c.cluster
+GROUP BY c.cluster
+"""
+
+TOP_PER_CLUSTER_SQL = _NEAREST_CTES + """
+SELECT cluster, CAST(rank AS INTEGER) AS rank, line_id, sq_dist FROM (
+  SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY sq_dist, line_id) AS rank FROM nearest
+) WHERE rank <= 20
+"""
+
+WRITE_ASSIGNMENTS_SQL = _NEAREST_CTES + "SELECT cluster, features FROM nearest"
+
+WRITE_POINTS_SQL = f"SELECT features FROM ({VALID_POINTS_SQL})"
+
+COLUMN_STATS_SQL = f"""
+WITH valid AS ({VALID_POINTS_SQL}),
+cells AS (
+  SELECT CAST(i - 1 AS INTEGER) AS dim, features[i] AS x
+  FROM valid, range(1, {POINTS_DIM} + 1) t(i)
+)
+SELECT dim, avg(x) AS mean,
+       CASE WHEN count(*) = 1 THEN 0.0 ELSE var_samp(x) END AS variance,
+       count(*) AS n
+FROM cells GROUP BY dim
+"""
+
+_UPDATE_CTES = _NEAREST_CTES + f""",
+moved AS (
+  SELECT c.cluster,
+         CASE WHEN count(n.line_id) = 0 THEN c.center
+              ELSE [{", ".join(f"avg(n.features[{i}])" for i in range(1, POINTS_DIM + 1))}] END AS center,
+         count(n.line_id) AS size,
+         coalesce(sum(n.sq_dist), 0.0) AS cost
+  FROM centers c LEFT JOIN nearest n ON n.cluster = c.cluster
+  GROUP BY c.cluster, c.center
+)
+"""
+
+CENTER_SHIFT_SQL = _UPDATE_CTES + f"""
+SELECT coalesce(sum(sqrt({_sq_sql('o.center', 'm.center', POINTS_DIM)})), 0.0) AS shift,
+       count(*) AS n_centers
+FROM centers o JOIN moved m ON o.cluster = m.cluster
+"""
+
+
+def _three_rounds_sql() -> str:
+    """Three assign-and-update rounds from the test centers, unrolled."""
+    parts = [f"WITH valid AS ({VALID_POINTS_SQL}),"]
+    parts.append(
+        f"c0 AS (SELECT CAST(row_number() OVER (ORDER BY line_id) - 1 AS INTEGER) AS cluster, features AS center "
+        f"FROM (SELECT * FROM valid ORDER BY line_id LIMIT {N_TEST_CENTERS})),"
+    )
+    means = ", ".join(f"avg(n.features[{i}])" for i in range(1, POINTS_DIM + 1))
+    for r in range(1, 4):
+        prev = f"c{r - 1}"
+        parts.append(
+            f"n{r} AS (SELECT line_id, features, cluster FROM ("
+            f"SELECT v.line_id, v.features, c.cluster, row_number() OVER (PARTITION BY v.line_id "
+            f"ORDER BY {_sq_sql('v.features', 'c.center', POINTS_DIM)}, c.cluster) AS rn "
+            f"FROM valid v, {prev} c) WHERE rn = 1),"
+        )
+        parts.append(
+            f"c{r} AS (SELECT c.cluster, CASE WHEN count(n.line_id) = 0 THEN c.center ELSE [{means}] END AS center "
+            f"FROM {prev} c LEFT JOIN n{r} n ON n.cluster = c.cluster GROUP BY c.cluster, c.center),"
+        )
+    parts.append(
+        f"final AS (SELECT line_id, features, cluster, sq_dist FROM ("
+        f"SELECT v.line_id, v.features, c.cluster, {_sq_sql('v.features', 'c.center', POINTS_DIM)} AS sq_dist, "
+        f"row_number() OVER (PARTITION BY v.line_id ORDER BY {_sq_sql('v.features', 'c.center', POINTS_DIM)}, c.cluster) AS rn "
+        f"FROM valid v, c3 c) WHERE rn = 1)"
+    )
+    parts.append(
+        "SELECT cluster, CAST(rank AS INTEGER) AS rank, line_id, features, sq_dist FROM ("
+        "SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY sq_dist, line_id) AS rank FROM final"
+        ") WHERE rank <= 20"
+    )
+    return "\n".join(parts)
+
+
+REPRESENTATIVE_POINTS_SQL = _three_rounds_sql()
+
+PARSE_COORDINATE_POINTS_SQL = f"""
+WITH f AS (
+  SELECT line_id, string_split(line, ',') AS fields FROM raw_lines WHERE file = 'coords.csv'
+), xy AS (
+  SELECT line_id,
+         regexp_replace(fields[2], '^\\s+|\\s+$', '', 'g') AS x,
+         regexp_replace(fields[3], '^\\s+|\\s+$', '', 'g') AS y
+  FROM f WHERE len(fields) >= 3
+)
+SELECT line_id, [CAST(x AS DOUBLE), CAST(y AS DOUBLE)] AS features FROM xy
+WHERE regexp_full_match(x, '{_DECIMAL_RE}') AND regexp_full_match(y, '{_DECIMAL_RE}')
+  AND isfinite(TRY_CAST(x AS DOUBLE)) AND isfinite(TRY_CAST(y AS DOUBLE))
+"""
+
+PARSE_CSV_VECTORS_SQL = f"""
+WITH f AS (
+  SELECT line_id, file,
+         list_filter(list_transform(string_split(line, ','),
+                                    lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')),
+                     lambda x: x <> '') AS fields
+  FROM raw_lines
+  WHERE file IN ('spend_train.csv', 'spend_test.csv') AND NOT contains(line, 'Channel')
+)
+SELECT line_id, file, list_transform(fields, lambda x: TRY_CAST(x AS DOUBLE)) AS features,
+       CAST(len(fields) AS INTEGER) AS length
+FROM f
+WHERE len(fields) > 0
+  AND list_bool_and(list_transform(fields, lambda x: regexp_full_match(x, '{_DECIMAL_RE}')))
+  AND list_bool_and(list_transform(fields, lambda x: isfinite(TRY_CAST(x AS DOUBLE))))
+"""

@@ -196,3 +196,91 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str, lg_config_k: int
         .groupBy("item_id")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("n_users_est"))
     )
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Plain SQL statements of what the rating jobs return, over the raw tables
+# registered as views. The tests compare the jobs with them.
+
+USABLE_RATINGS_SQL = """
+SELECT user_id, item_id, rating, rated_at FROM ratings
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL
+  AND rated_at IS NOT NULL AND isfinite(rating)
+"""
+
+INGEST_RATINGS_SQL = f"SELECT DISTINCT * FROM ({USABLE_RATINGS_SQL})"
+
+LATEST_RATINGS_SQL = f"""
+SELECT user_id, item_id, rating, rated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating DESC) AS rn
+  FROM ({USABLE_RATINGS_SQL})
+) WHERE rn = 1
+"""
+
+MOST_RATED_ITEMS_SQL = f"""
+WITH cur AS ({LATEST_RATINGS_SQL}),
+per_item AS (SELECT item_id, count(*) AS n_users, avg(rating) AS mean_rating FROM cur GROUP BY item_id),
+ranked AS (SELECT *, row_number() OVER (ORDER BY n_users DESC, item_id) AS rank FROM per_item),
+titles AS (SELECT item_id, min(title) AS title FROM movies GROUP BY item_id)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.item_id, t.title, r.n_users, r.mean_rating
+FROM ranked r LEFT JOIN titles t ON t.item_id = r.item_id
+WHERE r.rank <= 20
+"""
+
+ITEM_RATING_SUMMARY_SQL = f"""
+WITH ev AS (SELECT item_id, count(*) AS n_events FROM ({INGEST_RATINGS_SQL}) GROUP BY item_id),
+cur AS (
+  SELECT item_id, count(*) AS n_users, avg(rating) AS mean_rating, min(rating) AS min_rating, max(rating) AS max_rating
+  FROM ({LATEST_RATINGS_SQL}) GROUP BY item_id
+)
+SELECT ev.item_id, ev.n_events, cur.n_users, cur.mean_rating, cur.min_rating, cur.max_rating
+FROM ev JOIN cur ON ev.item_id = cur.item_id
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+WITH span AS (SELECT user_id, min(rated_at) AS first_at, max(rated_at) AS last_at FROM ({USABLE_RATINGS_SQL}) GROUP BY user_id),
+cur AS (SELECT user_id, count(*) AS n_items, avg(rating) AS mean_rating FROM ({LATEST_RATINGS_SQL}) GROUP BY user_id)
+SELECT cur.user_id, cur.n_items, cur.mean_rating, span.first_at, span.last_at
+FROM cur JOIN span ON cur.user_id = span.user_id
+"""
+
+RATING_MATRIX_SUMMARY_SQL = f"""
+WITH cur AS ({LATEST_RATINGS_SQL}),
+s AS (SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items,
+             count(*) AS n_pairs, avg(rating) AS mean_rating FROM cur)
+SELECT n_users, n_items, n_pairs,
+       CASE WHEN n_pairs > 0 THEN CAST(n_pairs AS DOUBLE) / (CAST(n_users AS DOUBLE) * n_items) END AS density,
+       mean_rating
+FROM s
+"""
+
+RATING_DISTRIBUTION_SQL = f"""
+WITH c AS (SELECT rating, count(*) AS n FROM ({LATEST_RATINGS_SQL}) GROUP BY rating)
+SELECT rating, n, n / sum(n) OVER () AS share FROM c
+"""
+
+_UTC_DAY_SQL = "CAST(DATE '1970-01-01' + CAST(floor(epoch_us(rated_at) / 86400000000) AS INTEGER) AS DATE)"
+
+DAILY_RATING_COUNTS_SQL = f"""
+SELECT {_UTC_DAY_SQL} AS day, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT item_id) AS n_items, avg(rating) AS mean_rating
+FROM ({INGEST_RATINGS_SQL}) GROUP BY 1
+"""
+
+DAILY_ITEM_COUNTS_SQL = f"""
+SELECT item_id, {_UTC_DAY_SQL} AS day, count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM ({INGEST_RATINGS_SQL}) GROUP BY 1, 2
+"""
+
+ORPHAN_RATINGS_SQL = f"""
+SELECT item_id, count(*) AS n_rows, count(DISTINCT user_id) AS n_users
+FROM ({INGEST_RATINGS_SQL}) e
+WHERE NOT EXISTS (SELECT 1 FROM movies m WHERE m.item_id = e.item_id)
+GROUP BY item_id
+"""
+
+UNRATED_ITEMS_SQL = f"""
+SELECT item_id, min(title) AS title FROM movies m
+WHERE NOT EXISTS (SELECT 1 FROM ({USABLE_RATINGS_SQL}) u WHERE u.item_id = m.item_id)
+GROUP BY item_id
+"""
