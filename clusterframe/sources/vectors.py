@@ -39,6 +39,18 @@ class Parsed:
     quarantine: DataFrame
 
 
+def _settle(df: DataFrame, keep: list[str], computed: dict[str, str]) -> DataFrame:
+    """Evaluate ``computed`` columns once per row.
+
+    The columns are produced by a generator over a one-element array. A
+    filter on them cannot be pushed below the generator, so the optimizer
+    never copies the expensive parsing expressions into the filter once per
+    reference; each row is split and checked exactly once.
+    """
+    fields = [f"'{c}', `{c}`" for c in keep] + [f"'{c}', {e}" for c, e in computed.items()]
+    return df.selectExpr(f"inline(array(named_struct({', '.join(fields)})))")
+
+
 def _split(parsed: DataFrame, keep: list[str]) -> Parsed:
     valid = parsed.where("reason IS NULL").select(*keep)
     quarantine = parsed.where("reason IS NOT NULL").select("line_id", "line", "reason")
@@ -56,7 +68,7 @@ def parse_point_lines(lines: DataFrame, sep: str = "\t", d: int = 8) -> Parsed:
     texts_ok = " AND ".join(is_decimal_sql(f"get(fields, {i})") for i in range(d))
     values = ", ".join(f"try_cast(get(fields, {i}) AS DOUBLE)" for i in range(d))
     finite = " AND ".join(is_finite_sql(f"features[{i}]") for i in range(d))
-    parsed = lines.selectExpr(
+    split = lines.selectExpr(
         "line_id",
         "line",
         f"{strip_edges_sql('line')} AS body",
@@ -65,20 +77,17 @@ def parse_point_lines(lines: DataFrame, sep: str = "\t", d: int = 8) -> Parsed:
         "line",
         "body",
         f"split(body, {sql_string(regex_quote(sep))}, -1) AS fields",
-    ).selectExpr(
-        "line_id",
-        "line",
-        "body",
-        "fields",
-        f"array({values}) AS features",
-    ).selectExpr(
-        "line_id",
-        "line",
-        "features",
-        "CASE WHEN line IS NULL OR body = '' THEN 'blank' "
-        f"WHEN size(fields) != {d} THEN 'field count' "
-        f"WHEN NOT ({texts_ok}) THEN 'not a number' "
-        f"WHEN NOT ({finite}) THEN 'not finite' END AS reason",
+    )
+    typed = _settle(split, ["line_id", "line", "body", "fields"], {"features": f"array({values})"})
+    parsed = _settle(
+        typed,
+        ["line_id", "line", "features"],
+        {
+            "reason": "CASE WHEN line IS NULL OR body = '' THEN 'blank' "
+            f"WHEN size(fields) != {d} THEN 'field count' "
+            f"WHEN NOT ({texts_ok}) THEN 'not a number' "
+            f"WHEN NOT ({finite}) THEN 'not finite' END"
+        },
     )
     return _split(parsed, ["line_id", "features"])
 
@@ -102,26 +111,25 @@ def parse_csv_vectors(lines: DataFrame, header_token: str | None = "Channel") ->
         is_header = "false"
     headers = lines.where(is_header)
     body = lines.where(f"NOT {is_header}")
-    parsed = body.selectExpr(
-        *extra,
-        "line_id",
-        "line",
-        f"filter(transform(split(line, ',', -1), x -> {strip_edges_sql('x')}), x -> x != '') AS fields",
-    ).selectExpr(
-        *extra,
-        "line_id",
-        "line",
-        "fields",
-        f"transform(fields, x -> {finite_double_sql('x')}) AS features",
-    ).selectExpr(
-        *extra,
-        "line_id",
-        "line",
-        "features",
-        "size(features) AS length",
-        "CASE WHEN line IS NULL OR size(fields) = 0 THEN 'blank' "
-        f"WHEN exists(fields, x -> NOT {is_decimal_sql('x')}) THEN 'not a number' "
-        "WHEN exists(features, x -> x IS NULL) THEN 'not finite' END AS reason",
+    fields = _settle(
+        body,
+        [*extra, "line_id", "line"],
+        {"fields": f"filter(transform(split(line, ',', -1), x -> {strip_edges_sql('x')}), x -> x != '')"},
+    )
+    typed = _settle(
+        fields,
+        [*extra, "line_id", "line", "fields"],
+        {"features": f"transform(fields, x -> {finite_double_sql('x')})"},
+    )
+    parsed = _settle(
+        typed,
+        [*extra, "line_id", "line", "features"],
+        {
+            "length": "size(features)",
+            "reason": "CASE WHEN line IS NULL OR size(fields) = 0 THEN 'blank' "
+            f"WHEN exists(fields, x -> NOT {is_decimal_sql('x')}) THEN 'not a number' "
+            "WHEN exists(features, x -> x IS NULL) THEN 'not finite' END",
+        },
     )
     return _split(parsed, ["line_id", *extra, "features", "length"]), headers
 
@@ -133,17 +141,18 @@ def parse_coordinate_points(lines: DataFrame, columns: tuple[int, int] = (1, 2),
     and must be finite numbers; other fields are ignored.
     """
     xs = [finite_double_sql(strip_edges_sql(f"get(fields, {i})")) for i in columns]
-    parsed = lines.selectExpr(
+    split = lines.selectExpr(
         "line_id", "line", f"split(line, {sql_string(regex_quote(sep))}, -1) AS fields"
-    ).selectExpr(
-        "line_id", "line", "fields", f"array({', '.join(xs)}) AS features"
-    ).selectExpr(
-        "line_id",
-        "line",
-        "features",
-        "CASE WHEN line IS NULL THEN 'blank' "
-        f"WHEN size(fields) <= {max(columns)} THEN 'field count' "
-        "WHEN exists(features, x -> x IS NULL) THEN 'not a finite number' END AS reason",
+    )
+    typed = _settle(split, ["line_id", "line", "fields"], {"features": f"array({', '.join(xs)})"})
+    parsed = _settle(
+        typed,
+        ["line_id", "line", "features"],
+        {
+            "reason": "CASE WHEN line IS NULL THEN 'blank' "
+            f"WHEN size(fields) <= {max(columns)} THEN 'field count' "
+            "WHEN exists(features, x -> x IS NULL) THEN 'not a finite number' END"
+        },
     )
     return _split(parsed, ["line_id", "features"])
 
