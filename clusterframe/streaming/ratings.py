@@ -81,7 +81,7 @@ def _merge_updates(root: str, keys: list[str]):
         if versioned.exists(spark, root):
             old = versioned.read(spark, root)
             both = old.unionByName(updates.select(*old.columns))
-            cols = [c for c in old.columns if c not in keys]
+            cols = [c for c in old.columns if c not in keys and c != "_batch"]
             packed = F.struct(*[F.col(c) for c in ["_batch", *cols]])
             merged = both.groupBy(*keys).agg(F.max(packed).alias("_w")).select(
                 *keys, *[F.col(f"_w.{c}").alias(c) for c in ["_batch", *cols]]
