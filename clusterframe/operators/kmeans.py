@@ -57,17 +57,21 @@ class BestOf:
         return self.runs[self.chosen]
 
 
-def kmeans_best_of(points: DataFrame, k: int, max_iter: int = 10, runs: int = 3, seed: int = 1, features: str = "features", cost_points: DataFrame | None = None) -> BestOf:
+def kmeans_best_of(points: DataFrame, k: int, max_iter: int = 10, runs: int = 3, seed: int = 1, features: str = "features", cost_points: DataFrame | None = None, trainer: str = "kmeans") -> BestOf:
     """Fit ``runs`` restarts with seeds derived from ``seed`` and keep the one
     with the lowest cost (earliest run on a tie).
 
     Costs are the summed squared distance of every row of ``cost_points``
     (default: the training rows) to the run's nearest center; all runs are
-    costed in one scan.
+    costed in one scan. ``trainer`` is ``"kmeans"`` (k-means|| seeding) or
+    ``"lloyd"`` (Lloyd rounds from k seeded distinct points).
     """
+    if trainer not in ("kmeans", "lloyd"):
+        raise ValueError("trainer must be 'kmeans' or 'lloyd'")
     data = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
+    fit = kmeans if trainer == "kmeans" else lloyd_trainer
     try:
-        fitted = [kmeans(data, k, max_iter, derive_seed(seed, r), features) for r in range(runs)]
+        fitted = [fit(data, k, max_iter, derive_seed(seed, r), features) for r in range(runs)]
         costs = wcss_many(cost_points if cost_points is not None else data, fitted, features)
     finally:
         data.unpersist()
@@ -75,7 +79,7 @@ def kmeans_best_of(points: DataFrame, k: int, max_iter: int = 10, runs: int = 3,
     return BestOf(fitted, costs, chosen)
 
 
-def sweep_k(points: DataFrame, id_col: str, ks: Sequence[int] = (2, 3, 4, 5, 10, 20), max_iter: int = 10, runs: int = 3, seed: int = 1, split_seed: int = 123, weights: Sequence[float] = (0.6, 0.4), features: str = "features") -> list[dict]:
+def sweep_k(points: DataFrame, id_col: str, ks: Sequence[int] = (2, 3, 4, 5, 10, 20), max_iter: int = 10, runs: int = 3, seed: int = 1, split_seed: int = 123, weights: Sequence[float] = (0.6, 0.4), features: str = "features", trainer: str = "kmeans") -> list[dict]:
     """Hold-out cost for each k: fit the best of ``runs`` on fold 0 and cost
     it on fold 1. Reports every k and picks none.
 
@@ -87,7 +91,7 @@ def sweep_k(points: DataFrame, id_col: str, ks: Sequence[int] = (2, 3, 4, 5, 10,
     test = folded.where(F.col("fold") == 1).select(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train, n_test = train.count(), test.count()
-        models = [kmeans_best_of(train, k, max_iter, runs, seed, features).centers for k in ks]
+        models = [kmeans_best_of(train, k, max_iter, runs, seed, features, trainer=trainer).centers for k in ks]
         costs = wcss_many(test, models, features)
     finally:
         train.unpersist()
@@ -98,6 +102,17 @@ def sweep_k(points: DataFrame, id_col: str, ks: Sequence[int] = (2, 3, 4, 5, 10,
     ]
 
 
+def lloyd_trainer(points: DataFrame, k: int, max_iter: int, seed: int, features: str = "features") -> list[list[float]]:
+    """Lloyd rounds (cost rule) from k distinct points drawn by the seed."""
+    from clusterframe.operators.centers import collect_centers, sample_centers
+    from clusterframe.operators.lloyd import lloyd
+
+    start = collect_centers(sample_centers(points, k, seed, features))
+    if not start:
+        return []
+    return lloyd(points, start, stop="cost", max_iter=max_iter, features=features).centers
+
+
 def _mean(points: DataFrame, features: str) -> list[list[float]]:
     first = points.select(F.size(features).alias("d")).first()
     if first is None:

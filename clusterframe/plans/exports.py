@@ -21,10 +21,13 @@ from clusterframe.sources.sinks import write_assignments, write_points
 
 @dataclass
 class ExportResult:
+    """Labelled rows, final centers, the fit history and the export folder."""
+
     labelled: DataFrame
     centers: DataFrame
     fit: LloydResult
     path: str
+    quarantine: DataFrame | None = None
 
 
 def cluster_and_export(spark: SparkSession, valid: DataFrame, k: int, seed: int, path: str, mode: str = "error", max_iter: int = 100) -> ExportResult:

@@ -21,6 +21,13 @@ def average_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_and_mean(load_table(spark, data_dir, "ages"), "age")
 
 
+def average_age_file(spark: SparkSession, path: str) -> DataFrame:
+    """``total, n, mean`` of the ages in a space-separated ``id age`` file."""
+    from clusterframe.sources.text import read_ages
+
+    return total_and_mean(read_ages(spark, path), "age")
+
+
 def mean_height_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalized gender: ``gender, n, total, mean`` of the heights."""
     people = load_table(spark, data_dir, "people").selectExpr(

@@ -13,6 +13,8 @@ start that any reader of the file can reproduce.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -203,9 +205,11 @@ def kmeans_text_export(spark: SparkSession, data_dir: str, k: int = 6, seed: int
     folder. Returns ``line_id, features, cluster``."""
     from clusterframe.plans.exports import cluster_and_export
 
-    valid = points(spark, data_dir).valid
+    parsed = points(spark, data_dir)
     out = path or new_run_dir(spark, "kmeans_text_export")
-    return cluster_and_export(spark, valid, k, seed, out).labelled
+    result = cluster_and_export(spark, parsed.valid, k, seed, out)
+    parsed.quarantine.write.parquet(out + "-quarantine")
+    return result.labelled
 
 
 def kmeans_2d_columns(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED, path: str | None = None) -> DataFrame:
@@ -213,9 +217,11 @@ def kmeans_2d_columns(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     moving; export the points as text. Returns ``cluster, center, size``."""
     from clusterframe.plans.exports import cluster_columns
 
-    valid = parse_coords(file_lines(spark, data_dir, COORDS_FILE)).valid
+    parsed = parse_coords(file_lines(spark, data_dir, COORDS_FILE))
     out = path or new_run_dir(spark, "kmeans_2d_columns")
-    return cluster_columns(spark, valid, k, seed, out).centers
+    result = cluster_columns(spark, parsed.valid, k, seed, out)
+    parsed.quarantine.write.parquet(out + "-quarantine")
+    return result.centers
 
 
 # ------------------------------------------------------ Spark ML k-means
@@ -246,36 +252,59 @@ def sweep_k_points(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     )
 
 
-def fit_and_probe(spark: SparkSession, valid: DataFrame, probes: DataFrame, k: int = 6, max_iter: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fit k-means on ``valid`` points, label each probe vector and report the
-    training cost: ``probe_id, features, cluster, sq_dist, train_wcss``.
+@dataclass
+class FitReport:
+    """A fitted model with its labelled rows and training cost."""
+
+    labels: DataFrame
+    centers: DataFrame
+    wcss: float
 
-    ``probes`` holds ``probe_id, features``. The training cost is the summed
-    squared distance of every training point to its nearest fitted center.
-    """
+
+def probe_report(spark: SparkSession, valid: DataFrame, probes: DataFrame, k: int = 6, max_iter: int = 20, seed: int = DEFAULT_SEED) -> FitReport:
+    """Fit k-means on ``valid`` points and label the probe vectors
+    (``probe_id, features``); the report carries the fitted centers and the
+    training cost (summed squared distance to the nearest center)."""
     centers = kmeans(valid, k, max_iter, seed)
     train_wcss = float(cost_table(valid, centers).first()["wcss"])
-    return assign(probes, centers).select(
+    labels = assign(probes, centers).select(
         "probe_id", "features", "cluster", "sq_dist", F.lit(train_wcss).alias("train_wcss")
     )
+    return FitReport(labels, centers_table(spark, centers), train_wcss)
+
+
+def fit_and_probe(spark: SparkSession, valid: DataFrame, probes: DataFrame, k: int = 6, max_iter: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Probe labels and training cost:
+    ``probe_id, features, cluster, sq_dist, train_wcss``."""
+    return probe_report(spark, valid, probes, k, max_iter, seed).labels
+
+
+def tier_rows(spark: SparkSession, valid: DataFrame, k: int = 3, max_iter: int = 50, seed: int = DEFAULT_SEED) -> FitReport:
+    """Unscaled k-means tiers of score vectors: labels, centers and cost."""
+    centers = kmeans(valid, k, max_iter, seed)
+    labels = assign(valid, centers).select("line_id", "features", "cluster", "sq_dist")
+    cost = float(cost_table(valid, centers).first()["wcss"])
+    return FitReport(labels, centers_table(spark, centers), cost)
 
 
 def team_tiers(spark: SparkSession, data_dir: str, k: int = 3, max_iter: int = 50, seed: int = DEFAULT_SEED) -> DataFrame:
     """Three unscaled tiers of team score lines:
     ``line_id, features, cluster, sq_dist``."""
     valid = parse_points(file_lines(spark, data_dir, SCORES_FILE), " ", 3).valid
-    centers = kmeans(valid, k, max_iter, seed)
-    return assign(valid, centers).select("line_id", "features", "cluster", "sq_dist")
+    return tier_rows(spark, valid, k, max_iter, seed).labels
 
 
-def spend_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Valid length-8 training and test spend vectors."""
-    lines = (
+def _spend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (
         spark.read.parquet(f"{data_dir.rstrip('/')}/raw_lines.parquet")
         .where(F.col("file").isin(*SPEND_FILES))
         .select("line_id", "file", "line")
     )
-    parsed, _headers = parse_csv(lines, "Channel")
+
+
+def spend_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Valid length-8 training and test spend vectors."""
+    parsed, _headers = parse_csv(_spend_lines(spark, data_dir), "Channel")
     valid = fixed_length(parsed, SPEND_DIM).valid
     train = valid.where(F.col("file") == SPEND_FILES[0]).select("line_id", "features")
     test = valid.where(F.col("file") == SPEND_FILES[1]).select("line_id", "features")
@@ -287,12 +316,33 @@ def spend_model(train: DataFrame, k: int, max_iter: int, seed: int) -> list[list
     return kmeans_best_of(train, k, max_iter, 3, seed).centers
 
 
+@dataclass
+class SpendScore:
+    """The kept spend model, its restarts and the labelled test rows."""
+
+    labels: DataFrame
+    centers: DataFrame
+    n_centers: int
+    run_costs: list[float]
+    quarantine: DataFrame
+
+
+def score_spend(spark: SparkSession, lines: DataFrame, k: int = 4, max_iter: int = 20, seed: int = DEFAULT_SEED) -> SpendScore:
+    """Parse both spend files (``line_id, file, line``), fit the cheapest of
+    three runs on the training file and label every valid test line."""
+    parsed, _headers = parse_csv(lines, "Channel")
+    fixed = fixed_length(parsed, SPEND_DIM)
+    train = fixed.valid.where(F.col("file") == SPEND_FILES[0]).select("line_id", "features")
+    test = fixed.valid.where(F.col("file") == SPEND_FILES[1]).select("line_id", "features")
+    best = kmeans_best_of(train, k, max_iter, 3, seed)
+    labels = assign(test, best.centers).select("line_id", "features", "cluster")
+    return SpendScore(labels, centers_table(spark, best.centers), len(best.centers), best.costs, fixed.quarantine)
+
+
 def train_and_score(spark: SparkSession, data_dir: str, k: int = 4, max_iter: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """Label every valid test spend line with the kept training model:
     ``line_id, features, cluster``."""
-    train, test = spend_vectors(spark, data_dir)
-    centers = spend_model(train, k, max_iter, seed)
-    return assign(test, centers).select("line_id", "features", "cluster")
+    return score_spend(spark, _spend_lines(spark, data_dir), k, max_iter, seed).labels
 
 
 def spend_holdout_wcss(spark: SparkSession, data_dir: str, k: int = 4, max_iter: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
