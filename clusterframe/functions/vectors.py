@@ -20,9 +20,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Above this many center coordinates the unrolled form would generate
-# methods too large to compile, so the array-literal form is used instead.
-UNROLL_LIMIT = 4096
+# Up to this many center coordinates (k x d) the distances are unrolled into
+# one generated expression; larger center sets are scored in Arrow batches
+# (see ``operators.wide``), because the generated code would outgrow a JVM
+# method and take seconds to compile for every new set of centers.
+UNROLL_LIMIT = 200
+
+
+def unrolled(centers: Sequence[Sequence[float]]) -> bool:
+    """True when a center set is small enough for the unrolled expression."""
+    return bool(centers) and len(centers) * len(centers[0]) <= UNROLL_LIMIT
 
 
 def ident(name: str) -> str:
@@ -82,7 +89,7 @@ def nearest_center_sql(features: str, centers: Sequence[Sequence[float]]) -> str
     k, d = len(centers), len(centers[0])
     if any(len(c) != d for c in centers):
         raise ValueError("centers differ in length")
-    if k * d <= UNROLL_LIMIT:
+    if k * d <= UNROLL_LIMIT or k == 1:
         parts = [
             f"named_struct('sq_dist', {squared_distance_sql(features, c)}, 'cluster', {j})"
             for j, c in enumerate(centers)
@@ -104,8 +111,12 @@ def nearest_center(features: str, centers: Sequence[Sequence[float]]) -> Column:
 
     Centers are numbered by position. Structs compare field by field, so the
     smallest squared distance wins and an exact tie goes to the lowest
-    cluster number.
+    cluster number. Large center sets are scored in Arrow batches.
     """
+    if not unrolled(centers):
+        from clusterframe.operators.wide import nearest_center_udf
+
+        return nearest_center_udf(features, centers)
     return F.expr(nearest_center_sql(features, centers))
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterframe.functions.hashing import keyed_uniform
-from clusterframe.functions.vectors import nearest_center
+from clusterframe.functions.vectors import UNROLL_LIMIT, nearest_center
+from clusterframe.operators.wide import costs_of_models
 from clusterframe.operators.assign import assign
 
 
@@ -31,6 +32,9 @@ def wcss_many(points: DataFrame, models: Sequence[Sequence[Sequence[float]]], fe
     """Costs of several center sets over the same rows, in one scan."""
     if not models:
         return []
+    total = sum(len(m) * len(m[0]) for m in models if m)
+    if total > UNROLL_LIMIT:
+        return costs_of_models(points, models, features)
     cols = [
         F.coalesce(F.sum(nearest_center(features, m)["sq_dist"]), F.lit(0.0)).alias(f"c{i}")
         for i, m in enumerate(models)

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterframe.functions.vectors import coordinate_sums, nearest_center
+from clusterframe.functions.vectors import coordinate_sums, nearest_center, unrolled
+from clusterframe.operators.wide import partial_sums
 
 
 @dataclass
@@ -35,15 +36,18 @@ def update_step(points: DataFrame, centers: Sequence[Sequence[float]], features:
     true mean of its members. A center without members stays where it is
     with size 0 and cost 0. Costs are measured against the old centers."""
     k, d = len(centers), len(centers[0])
-    scored = points.select(
-        nearest_center(features, centers).alias("_n"), F.col(features).alias("_f")
-    )
-    sums = coordinate_sums("_f", d)
-    rows = (
-        scored.groupBy(F.col("_n.cluster").alias("cluster"))
-        .agg(F.count(F.lit(1)).alias("size"), F.sum("_n.sq_dist").alias("cost"), *sums)
-        .collect()
-    )
+    if unrolled(centers):
+        scored = points.select(
+            nearest_center(features, centers).alias("_n"), F.col(features).alias("_f")
+        )
+        sums = coordinate_sums("_f", d)
+        rows = (
+            scored.groupBy(F.col("_n.cluster").alias("cluster"))
+            .agg(F.count(F.lit(1)).alias("size"), F.sum("_n.sq_dist").alias("cost"), *sums)
+            .collect()
+        )
+    else:
+        rows = partial_sums(points, centers, features).collect()
     new = [list(map(float, c)) for c in centers]
     sizes = [0] * k
     costs = [0.0] * k
