@@ -11,13 +11,14 @@ re-ratings, late rows and missing fields. The operators here
 The current rating of a pair is the row with the latest ``rated_at``; among
 rows sharing that time the highest rating wins. That rule is a maximum over
 ``(rated_at, rating)``, so it is associative, commutative and idempotent:
-Spark combines it map-side, batches can be merged in any split and order,
-and replaying a batch changes nothing.
+batches can be merged in any split and order, and replaying a batch
+changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
 
@@ -61,16 +62,20 @@ def ingest(ratings: DataFrame) -> DataFrame:
 def latest(rows: DataFrame) -> DataFrame:
     """Current rating per (user_id, item_id): latest time, then highest rating.
 
-    Input rows are assumed usable. The aggregation keeps one partial row per
-    pair and partition before the shuffle, so copies and re-ratings never
-    pile up in one task.
+    Input rows are assumed usable. Rows are hash-partitioned by the pair
+    once; within each partition the highest rating per (pair, time) and then
+    the rating at the latest time (``max_by``) are two hash aggregations
+    with no further shuffle. A pair holds few rows, so the pair key cannot
+    be hot even when an item or a user is.
     """
-    return (
-        rows.selectExpr("user_id", "item_id", "named_struct('t', rated_at, 'r', rating) AS w")
-        .groupBy("user_id", "item_id")
-        .agg({"w": "max"})
-        .withColumnRenamed("max(w)", "w")
-        .selectExpr("user_id", "item_id", "w.r AS rating", "w.t AS rated_at")
+    per_time = (
+        rows.select("user_id", "item_id", "rating", "rated_at")
+        .repartition("user_id", "item_id")
+        .groupBy("user_id", "item_id", "rated_at")
+        .agg(F.max("rating").alias("rating"))
+    )
+    return per_time.groupBy("user_id", "item_id").agg(
+        F.max_by("rating", "rated_at").alias("rating"), F.max("rated_at").alias("rated_at")
     )
 
 

@@ -31,12 +31,9 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``item_id, title`` with catalog copies collapsed to one row per item."""
-    return (
-        load_table(spark, data_dir, "movies")
-        .select("item_id", "title")
-        .groupBy("item_id")
-        .agg(F.first("title").alias("title"))
-    )
+    # Catalog rows equal in item_id are copies, so a hash-based distinct
+    # over the two columns leaves one row per item.
+    return load_table(spark, data_dir, "movies").select("item_id", "title").distinct()
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
