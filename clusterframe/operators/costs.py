@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from clusterframe.functions.hashing import keyed_uniform
 from clusterframe.functions.vectors import UNROLL_LIMIT, nearest_center
 from clusterframe.operators.wide import costs_of_models
-from clusterframe.operators.assign import assign
 
 
 def wcss(points: DataFrame, centers: Sequence[Sequence[float]], features: str = "features") -> DataFrame:
@@ -99,7 +98,3 @@ def distance_quantiles(assigned: DataFrame, probabilities: Sequence[float] = (0.
         "cluster", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]
     )
 
-
-def assign_and_measure(points: DataFrame, centers: Sequence[Sequence[float]]) -> DataFrame:
-    """``assign`` keeping only the key-free result columns the reports use."""
-    return assign(points, centers)

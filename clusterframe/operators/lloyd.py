@@ -19,7 +19,6 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clusterframe.operators.centers import center_shift
 from clusterframe.operators.update import update_step

@@ -68,7 +68,7 @@ def people_kmeans(spark: SparkSession, data_dir: str, k: int = 3, max_iter: int
     return assign(persons, centers).select("person_id", "age", "height", "gender", "cluster")
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------ SQL statements (DuckDB)
 
 AVERAGE_AGE_SQL = """
 SELECT CAST(sum(age) AS BIGINT) AS total, count(age) AS n,

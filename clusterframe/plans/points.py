@@ -22,7 +22,6 @@ from clusterframe.operators.assign import assign
 from clusterframe.operators.centers import (
     center_shift_table,
     centers_table,
-    collect_centers,
     first_points,
     sample_centers as draw_centers,
 )
@@ -378,7 +377,7 @@ def write_points(spark: SparkSession, data_dir: str, path: str | None = None, mo
     return read_points(spark, out)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------ SQL statements (DuckDB)
 # Plain SQL statements of what the deterministic point jobs return, over the
 # raw tables registered as views. The tests compare the jobs with them.
 

@@ -195,7 +195,7 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str, lg_config_k: int
     )
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------ SQL statements (DuckDB)
 # Plain SQL statements of what the rating jobs return, over the raw tables
 # registered as views. The tests compare the jobs with them.
 

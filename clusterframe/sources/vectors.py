@@ -45,7 +45,7 @@ def _settle(df: DataFrame, keep: list[str], computed: dict[str, str]) -> DataFra
     The columns are produced by a generator over a one-element array. A
     filter on them cannot be pushed below the generator, so the optimizer
     never copies the expensive parsing expressions into the filter once per
-    reference; each row is split and checked exactly once.
+    use; each row is split and checked exactly once.
     """
     fields = [f"'{c}', `{c}`" for c in keep] + [f"'{c}', {e}" for c, e in computed.items()]
     return df.selectExpr(f"inline(array(named_struct({', '.join(fields)})))")

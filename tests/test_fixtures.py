@@ -4,7 +4,6 @@ tie-breaking, empty clusters, exports, catalog decoding and totals."""
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from clusterframe.operators.assign import assign
 from clusterframe.operators.centers import center_shift, sample_centers
