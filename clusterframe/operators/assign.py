@@ -40,3 +40,8 @@ def distance_to_center(labelled: DataFrame, centers: DataFrame, features: str =
     return joined.withColumn(
         "sq_dist", squared_distance_arrays(features, "_center", d)
     ).drop("_center")
+
+
+def predict(centers: Sequence[Sequence[float]], points: DataFrame, features: str = "features") -> DataFrame:
+    """Label rows with a fitted model's nearest center (``cluster`` only)."""
+    return assign(points, centers, features).drop("sq_dist")

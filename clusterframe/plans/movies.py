@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from clusterframe.operators.assign import assign
 from clusterframe.operators.costs import wcss_many
 from clusterframe.operators.factors import Factors, factorize
+from clusterframe.operators.factors import attach_catalog as join_catalog
 from clusterframe.operators.kmeans import kmeans_best_of, sweep_k
 from clusterframe.operators.ranking import top_per_cluster
 from clusterframe.operators.stats import column_stats
@@ -107,19 +108,10 @@ def user_factor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _attach(f: Factors, catalog: DataFrame) -> DataFrame:
-    return f.items.select(F.col("id").alias("item_id"), "features").join(
-        catalog.select("item_id", "title", "tag_text"), "item_id"
-    )
-
-
 def attach_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item factors with catalog title and genres:
     ``item_id, title, tag_text, features``."""
-    f = factors(spark, data_dir)
-    return _attach(f, read_movie_catalog(spark, data_dir)).select(
-        "item_id", "title", "tag_text", "features"
-    )
+    return join_catalog(factors(spark, data_dir), read_movie_catalog(spark, data_dir))
 
 
 def _top_items(c: Clusterings, catalog: DataFrame, n: int = 20) -> DataFrame:
