@@ -62,15 +62,15 @@ def ingest(ratings: DataFrame) -> DataFrame:
 def latest(rows: DataFrame) -> DataFrame:
     """Current rating per (user_id, item_id): latest time, then highest rating.
 
-    Input rows are assumed usable. Rows are hash-partitioned by the pair
-    once; within each partition the highest rating per (pair, time) and then
-    the rating at the latest time (``max_by``) are two hash aggregations
-    with no further shuffle. A pair holds few rows, so the pair key cannot
-    be hot even when an item or a user is.
+    Two hash aggregations, each combined map-side before its shuffle: the
+    highest rating per (pair, time), which collapses re-sent copies in the
+    partition where they are read, then the rating at the latest time per
+    pair (``max_by`` over a unique time). A group of copies holding a large
+    share of the feed is therefore reduced to one row per partition before
+    anything is shuffled.
     """
     per_time = (
         rows.select("user_id", "item_id", "rating", "rated_at")
-        .repartition("user_id", "item_id")
         .groupBy("user_id", "item_id", "rated_at")
         .agg(F.max("rating").alias("rating"))
     )

@@ -23,3 +23,24 @@ def test_top_per_cluster_limits_before_shuffle(spark, sf001):
     ranked = top_per_cluster(assign(valid, P.test_centers(valid)), "line_id", 20)
     text = ranked._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text or "RankLimit" in text
+
+
+def _exchanges_are_combined(text):
+    lines = [line.strip(" :+-*()0123456789") for line in text.split("\n")]
+    for i, line in enumerate(lines):
+        if line.startswith("Exchange hashpartitioning"):
+            below = next(x for x in lines[i + 1:] if x)
+            assert "HashAggregate" in below, below
+
+
+def test_rating_reductions_combine_before_shuffles(spark, sf001):
+    from clusterframe.operators import ratings as R
+    from clusterframe.sources.tables import load_table
+
+    feed = load_table(spark, sf001, "ratings")
+    for df in (R.latest(R.usable(feed)), R.ingest(feed)):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            _exchanges_are_combined(plan(df))
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
