@@ -68,16 +68,36 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current(spark, data_dir)
 
 
-def merge_into(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+# Deltas a current-ratings table may collect before a merge compacts them.
+COMPACT_EVERY = 8
+
+
+def merge_into(spark: SparkSession, root: str, batch: DataFrame, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Merge a batch of feed rows into the current-ratings table at ``root``
-    (created when absent) and commit the result as a new version."""
-    rows = R.usable(batch)
-    if versioned.exists(spark, root):
-        merged = R.merge_latest(versioned.read(spark, root), rows)
+    (created when absent) and return the merged table.
+
+    The current rating is a maximum over (time, rating), so a merge only
+    appends the batch, reduced to one row per pair, as a delta: its cost
+    grows with the batch, not with the table. Reading reduces the base and
+    the deltas with the same rule. Every ``compact_every`` deltas the table
+    is folded into a new base. Merging the same batch twice, or batches in
+    any order and split, gives the same table.
+    """
+    reduced = R.latest(R.usable(batch))
+    if not versioned.exists(spark, root):
+        versioned.commit(spark, reduced, root)
     else:
-        merged = R.latest(rows)
-    versioned.commit(spark, merged, root)
-    return versioned.read(spark, root)
+        versioned.append(spark, reduced, root)
+        if len(versioned.layout(spark, root).deltas) >= compact_every:
+            versioned.commit(spark, read_current(spark, root), root)
+    return read_current(spark, root)
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current-ratings table at ``root``: base and deltas reduced."""
+    parts = versioned.layout(spark, root)
+    table = versioned.read(spark, root).select(*R.RATING_COLUMNS)
+    return table if not parts.deltas else R.latest(table)
 
 
 # ----------------------------------------------------------------- reports

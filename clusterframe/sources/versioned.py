@@ -8,13 +8,20 @@ one, never a half-written folder, and two writers cannot both commit the
 same version. Earlier data folders are left in place for readers that
 still use them.
 
+A commit names either one data folder, or a base folder plus appended delta
+folders (``append``): tables whose rows reduce with an associative rule can
+take small batches by appending them and fold the deltas into a new base
+now and then (``compact``).
+
 All file-system calls go through Hadoop's ``FileSystem`` API, so the same
 code works for local, HDFS and other Hadoop-supported paths.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,25 +62,61 @@ def exists(spark: SparkSession, root: str) -> bool:
     return current_version(spark, root)[0] > 0
 
 
-def read(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of the table."""
-    version, folder = current_version(spark, root)
+@dataclass
+class Layout:
+    """The folders of one committed version: a base and appended deltas."""
+
+    base: str | None
+    deltas: list[str] = field(default_factory=list)
+
+    def folders(self) -> list[str]:
+        return ([self.base] if self.base else []) + list(self.deltas)
+
+
+def layout(spark: SparkSession, root: str) -> Layout:
+    """Folders of the current version (empty when nothing is committed)."""
+    version, content = current_version(spark, root)
     if version == 0:
+        return Layout(None, [])
+    if content.startswith("{"):
+        doc = json.loads(content)
+        return Layout(doc.get("base"), list(doc.get("deltas", [])))
+    return Layout(content, [])
+
+
+def read(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of the table (all its folders)."""
+    parts = layout(spark, root).folders()
+    if not parts:
         raise FileNotFoundError(f"no committed table at {root}")
-    return spark.read.parquet(f"{root}/{folder}")
+    return spark.read.parquet(*[f"{root}/{p}" for p in parts])
 
 
-def commit(spark: SparkSession, df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version of the table and return its number."""
-    version, _ = current_version(spark, root)
-    folder = f"data-{uuid.uuid4().hex}"
-    df.write.parquet(f"{root}/{folder}")
+def _commit_text(spark: SparkSession, root: str, version: int, text: str) -> int:
     fs, _ = _fs(spark, root)
     jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(f"{root}/{COMMITS}/{version + 1:08d}")
+    target = jvm.org.apache.hadoop.fs.Path(f"{root}/{COMMITS}/{version:08d}")
     out = fs.create(target, False)
     try:
-        out.write(bytearray(folder.encode("utf-8")))
+        out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return version + 1
+    return version
+
+
+def commit(spark: SparkSession, df: DataFrame, root: str) -> int:
+    """Write ``df`` as the next version of the table and return its number."""
+    version, _ = current_version(spark, root)
+    folder = f"data-{uuid.uuid4().hex}"
+    df.write.parquet(f"{root}/{folder}")
+    return _commit_text(spark, root, version + 1, folder)
+
+
+def append(spark: SparkSession, df: DataFrame, root: str) -> int:
+    """Write ``df`` as a new delta on top of the current version."""
+    version, _ = current_version(spark, root)
+    current = layout(spark, root)
+    folder = f"delta-{uuid.uuid4().hex}"
+    df.write.parquet(f"{root}/{folder}")
+    doc = {"base": current.base, "deltas": current.deltas + [folder]}
+    return _commit_text(spark, root, version + 1, json.dumps(doc))

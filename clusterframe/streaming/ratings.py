@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterframe.operators import ratings as R
-from clusterframe.plans.ratings import UTC_DAY
+from clusterframe.plans.ratings import UTC_DAY, merge_into, read_current
 from clusterframe.sources import versioned
 from clusterframe.streaming.common import StreamPaths, run_available, use_rocksdb_state
 
@@ -49,19 +49,17 @@ def ingest_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFram
 
 def _merge_latest_batch(root: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        reduced = R.latest(batch)
-        if versioned.exists(spark, root):
-            merged = R.merge_latest(versioned.read(spark, root), reduced)
-        else:
-            merged = reduced
-        versioned.commit(spark, merged, root)
+        merge_into(batch.sparkSession, root, batch)
 
     return merge
 
 
 def latest_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
-    """Keep the current rating per pair up to date; return the target."""
+    """Keep the current rating per pair up to date; return the target.
+
+    Each micro-batch is appended to the target as a reduced delta (see
+    ``merge_into``); a replayed batch appends rows that change nothing.
+    """
     paths = StreamPaths.under(root)
     q = (
         R.usable(source)
@@ -71,7 +69,7 @@ def latest_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFram
         .start()
     )
     run_available(q)
-    return versioned.read(spark, paths.output)
+    return read_current(spark, paths.output)
 
 
 def _merge_updates(root: str, keys: list[str]):

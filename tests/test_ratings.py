@@ -78,3 +78,20 @@ def test_versioned_commits(spark, feed, scratch):
     assert rows(versioned.read(spark, root)) == first
     versioned.commit(spark, R.latest(R.usable(feed)), root)
     assert len(rows(versioned.read(spark, root))) == 3
+
+
+def test_merge_into_appends_and_compacts(spark, feed, scratch):
+    from clusterframe.plans.ratings import merge_into, read_current
+
+    root = scratch + "/current"
+    usable_rows = rows(R.latest(R.usable(feed)))
+    merge_into(spark, root, feed.where("rated_at < TIMESTAMP '2025-01-03 00:00:00'"), compact_every=3)
+    assert versioned.layout(spark, root).deltas == []
+    merge_into(spark, root, feed, compact_every=3)
+    assert len(versioned.layout(spark, root).deltas) == 1
+    assert rows(read_current(spark, root)) == usable_rows
+    merge_into(spark, root, feed, compact_every=3)
+    out = merge_into(spark, root, feed, compact_every=3)
+    parts = versioned.layout(spark, root)
+    assert parts.deltas == [] and parts.base is not None
+    assert rows(out) == usable_rows
