@@ -47,23 +47,38 @@ def first_points(points: DataFrame, k: int, order_col: str = "line_id", features
 def sample_centers(points: DataFrame, k: int, seed: int, features: str = "features") -> DataFrame:
     """Draw k distinct vectors without replacement, each equally likely.
 
-    Distinct vectors are ranked by a seeded hash of the vector itself, so the
-    draw depends on the seed and the data only, never on partitioning. The
-    first k in that order are kept (a bounded top-k) and numbered 0..k-1.
-    Fewer rows come back only when there are fewer distinct vectors.
+    Every vector is ranked by a seeded hash of its own text, so copies share
+    a rank and the draw depends on the seed and the data only, never on
+    partitioning. The k distinct vectors of smallest rank are kept and
+    numbered 0..k-1. Each task first keeps only its own k smallest distinct
+    vectors, so the shuffle carries at most k rows per task however many
+    points or copies there are. Fewer rows come back only when there are
+    fewer distinct vectors.
     """
-    distinct = points.select(F.col(features).alias("center")).distinct()
-    ranked = distinct.withColumn(
-        "_draw", keyed_rank(seed, "sample_centers", F.col("center").cast("string"))
+    ranked = points.select(
+        keyed_rank(seed, "sample_centers", F.col(features).cast("string")).alias("_draw"),
+        F.col(features).cast("string").alias("_text"),
+        F.col(features).alias("center"),
     )
-    picked = ranked.orderBy("_draw", F.col("center").cast("string")).limit(k)
+
+    def smallest(batches):
+        import pandas as pd
+
+        kept = None
+        for batch in batches:
+            both = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
+            both = both.drop_duplicates(subset=["_draw", "_text"])
+            kept = both.sort_values(["_draw", "_text"], kind="mergesort").head(k)
+        if kept is not None and len(kept):
+            yield kept
+
+    local = ranked.mapInPandas(smallest, ranked.schema)
+    picked = local.dropDuplicates(["_draw", "_text"]).orderBy("_draw", "_text").limit(k)
     from pyspark.sql.window import Window
 
     # k rows at most: numbering them in one partition is bounded work.
-    w = Window.orderBy("_draw", F.col("center").cast("string"))
-    return picked.select(
-        (F.row_number().over(w) - 1).cast("int").alias("cluster"), "center"
-    )
+    w = Window.orderBy("_draw", "_text")
+    return picked.select((F.row_number().over(w) - 1).cast("int").alias("cluster"), "center")
 
 
 def center_shift(old: Sequence[Sequence[float]], new: Sequence[Sequence[float]]) -> float:

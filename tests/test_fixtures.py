@@ -4,6 +4,7 @@ tie-breaking, empty clusters, exports, catalog decoding and totals."""
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from clusterframe.operators.assign import assign
 from clusterframe.operators.centers import center_shift, sample_centers
@@ -203,3 +204,20 @@ def test_sample_centers_distinct_and_stable(spark, teams):
 def test_center_shift_matches_by_position():
     assert center_shift([[0.0, 0.0], [1.0, 1.0]], [[3.0, 4.0], [1.0, 1.0]]) == 5.0
     assert math.isclose(center_shift([[1.0]], [[1.0]]), 0.0)
+
+
+def test_sample_centers_equals_a_full_distinct_draw(spark):
+    from clusterframe.functions.hashing import keyed_rank
+
+    # Made-up points: one vector copied 300 times next to 600 others.
+    rows = [([1.0, 2.0],)] * 300 + [([float(i), float(i % 7)],) for i in range(600)]
+    df = spark.createDataFrame(rows, "features ARRAY<DOUBLE>").repartition(6)
+    got = [tuple(r["center"]) for r in sample_centers(df, 10, seed=5).orderBy("cluster").collect()]
+    full = (
+        df.select(F.col("features").alias("center")).distinct()
+        .withColumn("_t", F.col("center").cast("string"))
+        .withColumn("_d", keyed_rank(5, "sample_centers", F.col("_t")))
+        .orderBy("_d", "_t").limit(10).collect()
+    )
+    assert got == [tuple(r["center"]) for r in full]
+    assert len(set(got)) == 10
