@@ -83,6 +83,11 @@ def sweep_k(points: DataFrame, id_col: str, ks: Sequence[int] = (2, 3, 4, 5, 10,
     """Hold-out cost for each k: fit the best of ``runs`` on fold 0 and cost
     it on fold 1. Reports every k and picks none.
 
+    ``trainer`` is ``"kmeans"`` (Spark ML k-means|| per fit), ``"lloyd"``
+    (Lloyd per fit) or ``"together"``: every (k, restart) model fitted by
+    Lloyd iterations in one scan per iteration (``operators.multi``), which
+    reads the data once per iteration instead of once per model.
+
     Both folds are persisted once for the whole sweep; the hold-out costs
     of all k are measured in one scan of fold 1.
     """
@@ -91,7 +96,13 @@ def sweep_k(points: DataFrame, id_col: str, ks: Sequence[int] = (2, 3, 4, 5, 10,
     test = folded.where(F.col("fold") == 1).select(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train, n_test = train.count(), test.count()
-        models = [kmeans_best_of(train, k, max_iter, runs, seed, features, trainer=trainer).centers for k in ks]
+        if trainer == "together":
+            from clusterframe.operators.multi import best_of_many
+
+            kept = best_of_many(train, ks, runs, max_iter, seed, derive_seed, features)
+            models = [kept[int(k)][0] for k in ks]
+        else:
+            models = [kmeans_best_of(train, k, max_iter, runs, seed, features, trainer=trainer).centers for k in ks]
         costs = wcss_many(test, models, features)
     finally:
         train.unpersist()

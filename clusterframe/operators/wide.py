@@ -131,3 +131,53 @@ def costs_of_models(points: DataFrame, models: Sequence[Sequence[Sequence[float]
         *[F.expr(f"sum(c{i}) AS c{i}") for i in range(m)]
     ).first()
     return [float(row[f"c{i}"] or 0.0) for i in range(m)]
+
+
+def partial_sums_many(points: DataFrame, models: Sequence[Sequence[Sequence[float]]], features: str = "features") -> DataFrame:
+    """``partial_sums`` for several models in one scan: rows of
+    ``model, cluster, size, cost, s0..s{d-1}``."""
+    mats = [np.asarray(m, dtype=np.float64) for m in models]
+    d = mats[0].shape[1]
+    matrix, nearest = _kernels(d)
+    schema = "model INT, cluster INT, size BIGINT, cost DOUBLE, " + ", ".join(f"s{i} DOUBLE" for i in range(d))
+
+    def fold(batches):
+        import pandas as pd
+
+        size = [np.zeros(c.shape[0], dtype=np.int64) for c in mats]
+        cost = [np.zeros(c.shape[0]) for c in mats]
+        sums = [np.zeros(c.shape) for c in mats]
+        for batch in batches:
+            x = matrix(batch[features])
+            if x.shape[0] == 0:
+                continue
+            for m, c in enumerate(mats):
+                best, which = nearest(x, c)
+                size[m] += np.bincount(which, minlength=c.shape[0])
+                cost[m] += np.bincount(which, weights=best, minlength=c.shape[0])
+                np.add.at(sums[m], which, x)
+        frames = []
+        for m, c in enumerate(mats):
+            keep = size[m] > 0
+            if not keep.any():
+                continue
+            out = pd.DataFrame(
+                {
+                    "model": np.full(int(keep.sum()), m, dtype=np.int32),
+                    "cluster": np.arange(c.shape[0], dtype=np.int32)[keep],
+                    "size": size[m][keep],
+                    "cost": cost[m][keep],
+                }
+            )
+            for i in range(d):
+                out[f"s{i}"] = sums[m][keep, i]
+            frames.append(out)
+        if frames:
+            yield pd.concat(frames, ignore_index=True)
+
+    partial = points.select(features).mapInPandas(fold, schema)
+    return partial.groupBy("model", "cluster").agg(
+        F.sum("size").alias("size"),
+        F.sum("cost").alias("cost"),
+        *[F.expr(f"sum(s{i}) AS s{i}") for i in range(d)],
+    )

@@ -150,7 +150,7 @@ def factor_wcss(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sweep_rows(f: Factors, seed: int) -> list[tuple]:
     rows = []
     for side, vectors in (("item", f.items), ("user", f.users)):
-        for r in sweep_k(vectors, "id", SWEEP_KS, KMEANS_ITERATIONS, RUNS, seed):
+        for r in sweep_k(vectors, "id", SWEEP_KS, KMEANS_ITERATIONS, RUNS, seed, trainer="together"):
             rows.append((side, r["k"], r["test_wcss"], r["n_test"]))
     return rows
 

@@ -243,8 +243,9 @@ def kmeans_best_of_runs(spark: SparkSession, data_dir: str, k: int = 6, max_iter
 
 def sweep_k_points(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Hold-out cost for k in 2, 3, 4, 5, 10, 20:
-    ``k, test_wcss, n_train, n_test``."""
-    rows = sweep_k(points(spark, data_dir).valid, "line_id", seed=seed)
+    ``k, test_wcss, n_train, n_test``. All 18 models (6 k x 3 restarts)
+    are fitted together, one scan of the training fold per iteration."""
+    rows = sweep_k(points(spark, data_dir).valid, "line_id", seed=seed, trainer="together")
     return spark.createDataFrame(
         [(r["k"], r["test_wcss"], r["n_train"], r["n_test"]) for r in rows],
         "k INT, test_wcss DOUBLE, n_train BIGINT, n_test BIGINT",
