@@ -6,13 +6,15 @@ regularization 0.01) -> per-side factor statistics -> k-means with k = 5
 joined to the decoded catalog -> the 20 most central titles per cluster,
 genre profile, costs, and a hold-out sweep over k.
 
-Factors are written once per run to the shared work folder and read back,
-which fixes their values for every later step and cuts the ALS lineage, so
-a lost executor never triggers a refit.
+Factors are committed once per rating input to the shared work folder and
+read back, which fixes their values for every later step and job, cuts the
+ALS lineage (a lost executor never triggers a refit) and lets the
+clustering jobs share one fit.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,8 @@ from clusterframe.operators.ranking import top_per_cluster
 from clusterframe.operators.stats import column_stats
 from clusterframe.plans.catalog import read_movie_catalog
 from clusterframe.plans.ratings import current
-from clusterframe.session import new_run_dir
+from clusterframe.session import work_dir
+from clusterframe.sources import versioned
 
 RANK = 50
 ALS_ITERATIONS = 10
@@ -39,12 +42,39 @@ SWEEP_KS = (2, 3, 4, 5, 10, 20)
 DEFAULT_SEED = 42
 
 
+def _input_key(spark: SparkSession, data_dir: str, seed: int) -> str:
+    """Identity of the rating input and the ALS parameters: the table's
+    path, byte length and modification time, so a changed table gets new
+    factors."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/ratings.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    qualified = fs.makeQualified(path)
+    status = fs.getFileStatus(qualified)
+    length = fs.getContentSummary(qualified).getLength()
+    text = f"{qualified.toString()}|{length}|{status.getModificationTime()}|{RANK}|{ALS_ITERATIONS}|{REGULARIZATION}|{seed}"
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:24]
+
+
 def factors(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> Factors:
-    """Fit ALS on the current ratings and keep both factor tables."""
-    fitted = factorize(spark, current(spark, data_dir), RANK, ALS_ITERATIONS, REGULARIZATION, seed)
-    path = new_run_dir(spark, "factors")
-    fitted.table().write.parquet(path)
-    kept = spark.read.parquet(path)
+    """ALS factors of the current ratings, kept for the later jobs.
+
+    The factor table is committed atomically in the shared work folder under
+    a key of the rating input and the ALS parameters. A later job on the
+    same input reads it back instead of refitting; a changed input or
+    different parameters get a new key. Reading the written table also cuts
+    the ALS lineage.
+    """
+    root = f"{work_dir(spark)}/factors-{_input_key(spark, data_dir, seed)}"
+    if not versioned.exists(spark, root):
+        fitted = factorize(spark, current(spark, data_dir), RANK, ALS_ITERATIONS, REGULARIZATION, seed)
+        try:
+            versioned.commit(spark, fitted.table(), root)
+        except Exception:
+            # Another job committed the same factors first: use those.
+            if not versioned.exists(spark, root):
+                raise
+    kept = versioned.read(spark, root)
     return Factors(
         kept.where("side = 'user'").select("id", "features"),
         kept.where("side = 'item'").select("id", "features"),
