@@ -7,8 +7,9 @@
   and merged into a current-ratings table; the merge rule is a maximum, so a
   replayed batch changes nothing and batch boundaries do not matter.
 * ``daily_item_stream``: running count and mean per item and UTC day, with
-  exact copies counted once; late rows update their own day, and updated
-  groups are merged into the result table.
+  exact copies counted once; late rows update their own day, and each
+  batch's updated groups are appended to the result table, whose newest row
+  per group wins on reading.
 """
 
 from __future__ import annotations
@@ -72,21 +73,32 @@ def latest_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFram
     return read_current(spark, paths.output)
 
 
-def _merge_updates(root: str, keys: list[str]):
+# Deltas the running-count table may collect before a batch compacts them.
+COMPACT_EVERY = 8
+
+
+def _newest(table: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Per key, the values written by the latest batch (hash aggregation)."""
+    return table.groupBy(*keys).agg(
+        *[F.max_by(v, "_batch").alias(v) for v in values], F.max("_batch").alias("_batch")
+    )
+
+
+def _append_updates(root: str, keys: list[str], values: list[str]):
+    """Append each batch of updated groups as a delta; every
+    ``COMPACT_EVERY`` deltas fold them into a new base. A group's newest
+    row is the one from the latest batch, so replaying a batch writes rows
+    that change nothing."""
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.withColumn("_batch", F.lit(batch_id))
-        if versioned.exists(spark, root):
-            old = versioned.read(spark, root)
-            both = old.unionByName(updates.select(*old.columns))
-            cols = [c for c in old.columns if c not in keys and c != "_batch"]
-            packed = F.struct(*[F.col(c) for c in ["_batch", *cols]])
-            merged = both.groupBy(*keys).agg(F.max(packed).alias("_w")).select(
-                *keys, *[F.col(f"_w.{c}").alias(c) for c in ["_batch", *cols]]
-            )
-        else:
-            merged = updates
-        versioned.commit(spark, merged, root)
+        rows = batch.select(*keys, *values).withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
+        if not versioned.exists(spark, root):
+            versioned.commit(spark, rows, root)
+            return
+        versioned.append(spark, rows, root)
+        if len(versioned.layout(spark, root).deltas) >= COMPACT_EVERY:
+            versioned.commit(spark, _newest(versioned.read(spark, root), keys, values), root)
 
     return merge
 
@@ -103,12 +115,13 @@ def daily_item_stream(spark: SparkSession, source: DataFrame, root: str) -> Data
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("_sum"))
         .selectExpr("item_id", "day", "n_ratings", "_sum / n_ratings AS mean_rating")
     )
+    keys, values = ["item_id", "day"], ["n_ratings", "mean_rating"]
     q = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_merge_updates(paths.output, ["item_id", "day"]))
+        .foreachBatch(_append_updates(paths.output, keys, values))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_available(q)
-    return versioned.read(spark, paths.output).drop("_batch")
+    return _newest(versioned.read(spark, paths.output), keys, values).drop("_batch")
