@@ -50,3 +50,75 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------ SQL statements (DuckDB)
+
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _separated_reasons_sql(file: str, sep_sql: str, d: int) -> str:
+    return f"""
+SELECT '{file}' AS source, reason FROM (
+  SELECT CASE
+    WHEN body = '' THEN 'blank'
+    WHEN len(fields) <> {d} THEN 'field count'
+    WHEN NOT list_bool_and(list_transform(fields, lambda x: regexp_full_match(x, '{_DECIMAL}'))) THEN 'not a number'
+    WHEN NOT list_bool_and(list_transform(fields, lambda x: isfinite(TRY_CAST(x AS DOUBLE)))) THEN 'not finite'
+  END AS reason
+  FROM (
+    SELECT regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS body,
+           string_split(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), {sep_sql}) AS fields
+    FROM raw_lines WHERE file = '{file}'
+  )
+) WHERE reason IS NOT NULL
+"""
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH reasons AS (
+  {_separated_reasons_sql('points.tsv', 'chr(9)', 8)}
+  UNION ALL
+  {_separated_reasons_sql('scores.txt', "' '", 3)}
+  UNION ALL
+  SELECT 'coords.csv', reason FROM (
+    SELECT CASE
+      WHEN len(f) <= 2 THEN 'field count'
+      WHEN NOT (regexp_full_match(regexp_replace(f[2], '^\\s+|\\s+$', '', 'g'), '{_DECIMAL}')
+                AND regexp_full_match(regexp_replace(f[3], '^\\s+|\\s+$', '', 'g'), '{_DECIMAL}')
+                AND isfinite(TRY_CAST(regexp_replace(f[2], '^\\s+|\\s+$', '', 'g') AS DOUBLE))
+                AND isfinite(TRY_CAST(regexp_replace(f[3], '^\\s+|\\s+$', '', 'g') AS DOUBLE)))
+        THEN 'not a finite number'
+    END AS reason
+    FROM (SELECT string_split(line, ',') AS f FROM raw_lines WHERE file = 'coords.csv')
+  ) WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT 'spend files', reason FROM (
+    SELECT CASE
+      WHEN len(fields) = 0 THEN 'blank'
+      WHEN NOT list_bool_and(list_transform(fields, lambda x: regexp_full_match(x, '{_DECIMAL}'))) THEN 'not a number'
+      WHEN NOT list_bool_and(list_transform(fields, lambda x: isfinite(TRY_CAST(x AS DOUBLE)))) THEN 'not finite'
+      WHEN len(fields) <> 8 THEN 'ragged'
+    END AS reason
+    FROM (
+      SELECT list_filter(list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')),
+                         lambda x: x <> '') AS fields
+      FROM raw_lines
+      WHERE file IN ('spend_train.csv', 'spend_test.csv') AND NOT contains(line, 'Channel')
+    )
+  ) WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT 'spend files', 'header line' FROM raw_lines
+  WHERE file IN ('spend_train.csv', 'spend_test.csv') AND contains(line, 'Channel')
+  UNION ALL
+  SELECT 'ratings', CASE
+    WHEN user_id IS NULL THEN 'missing user_id'
+    WHEN item_id IS NULL THEN 'missing item_id'
+    WHEN rating IS NULL THEN 'missing rating'
+    WHEN rated_at IS NULL THEN 'missing rated_at'
+    ELSE 'rating not finite' END
+  FROM ratings
+  WHERE user_id IS NULL OR item_id IS NULL OR rating IS NULL OR rated_at IS NULL OR NOT isfinite(rating)
+)
+SELECT source, reason, count(*) AS n FROM reasons GROUP BY source, reason
+"""
