@@ -48,12 +48,16 @@ def double_literal(x: float) -> str:
     return f"({text}D)"
 
 
-def squared_distance_sql(features: str, center: Sequence[float]) -> str:
-    """SQL text of the squared distance from column ``features`` to a point."""
-    f = ident(features)
+def _coordinate(features: str, i: int, columns: Sequence[str] | None) -> str:
+    return ident(columns[i]) if columns is not None else f"{ident(features)}[{i}]"
+
+
+def squared_distance_sql(features: str, center: Sequence[float], columns: Sequence[str] | None = None) -> str:
+    """SQL text of the squared distance from column ``features`` (or from
+    one double column per coordinate, ``columns``) to a point."""
     terms = []
     for i, x in enumerate(center):
-        diff = f"({f}[{i}] - {double_literal(x)})"
+        diff = f"({_coordinate(features, i, columns)} - {double_literal(x)})"
         terms.append(f"{diff} * {diff}")
     return " + ".join(terms) if terms else "0.0D"
 
@@ -81,8 +85,9 @@ def squared_distance_arrays(a: str, b: str, d: int | None = None) -> Column:
     )
 
 
-def nearest_center_sql(features: str, centers: Sequence[Sequence[float]]) -> str:
-    """SQL text of ``nearest_center``."""
+def nearest_center_sql(features: str, centers: Sequence[Sequence[float]], columns: Sequence[str] | None = None) -> str:
+    """SQL text of ``nearest_center`` (coordinates from ``columns`` when
+    given)."""
     centers = [list(map(float, c)) for c in centers]
     if not centers:
         raise ValueError("at least one center is needed")
@@ -91,11 +96,11 @@ def nearest_center_sql(features: str, centers: Sequence[Sequence[float]]) -> str
         raise ValueError("centers differ in length")
     if k * d <= UNROLL_LIMIT or k == 1:
         parts = [
-            f"named_struct('sq_dist', {squared_distance_sql(features, c)}, 'cluster', {j})"
+            f"named_struct('sq_dist', {squared_distance_sql(features, c, columns)}, 'cluster', {j})"
             for j, c in enumerate(centers)
         ]
         return parts[0] if k == 1 else "least(" + ", ".join(parts) + ")"
-    f = ident(features)
+    f = ident(features) if columns is None else "array(" + ", ".join(ident(c) for c in columns) + ")"
     literal = "array(" + ", ".join(
         "array(" + ", ".join(double_literal(x) for x in c) + ")" for c in centers
     ) + ")"

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from clusterframe.functions.vectors import ident, unrolled
 from clusterframe.operators.centers import center_shift
 from clusterframe.operators.update import update_step
 
@@ -67,10 +68,18 @@ def lloyd(
     if tol is None:
         tol = 0.1 if stop == "cost" else 1e-7
     centers = [list(map(float, c)) for c in init]
-    data = points.select(features)
-    persisted = not data.storageLevel.useMemory and not data.storageLevel.useDisk
-    if persisted:
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    d = len(centers[0])
+    columns = None
+    if unrolled(centers):
+        # Small center sets read one double column per coordinate: the
+        # cache stores them as primitive columns, scanned without decoding
+        # an array per row.
+        columns = [f"_x{i}" for i in range(d)]
+        data = points.selectExpr(*[f"{ident(features)}[{i}] AS _x{i}" for i in range(d)])
+    else:
+        data = points.select(features)
+    persisted = True
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     history: list[dict] = []
     previous = math.inf
     converged = False
@@ -78,7 +87,7 @@ def lloyd(
     limit = fixed_rounds if fixed_rounds is not None else max_iter
     try:
         for r in range(1, limit + 1):
-            step = update_step(data, centers, features)
+            step = update_step(data, centers, features, columns)
             shift = center_shift(centers, step.centers)
             cost = step.cost
             delta = abs(cost - previous) if math.isfinite(previous) else None

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterframe.functions.vectors import coordinate_sums, nearest_center, unrolled
+from clusterframe.functions.vectors import coordinate_sums, nearest_center, nearest_center_sql, unrolled
 from clusterframe.operators.wide import partial_sums
 
 
@@ -31,12 +31,27 @@ class ClusterUpdate:
         return float(sum(self.costs))
 
 
-def update_step(points: DataFrame, centers: Sequence[Sequence[float]], features: str = "features") -> ClusterUpdate:
+def update_step(points: DataFrame, centers: Sequence[Sequence[float]], features: str = "features", columns: Sequence[str] | None = None) -> ClusterUpdate:
     """Assign every row to its nearest center and move each center to the
     true mean of its members. A center without members stays where it is
-    with size 0 and cost 0. Costs are measured against the old centers."""
+    with size 0 and cost 0. Costs are measured against the old centers.
+
+    ``columns`` names one double column per coordinate to read instead of
+    the array column (small center sets only)."""
     k, d = len(centers), len(centers[0])
-    if unrolled(centers):
+    if columns is not None and unrolled(centers):
+        nearest = F.expr(nearest_center_sql(features, centers, columns))
+        rows = (
+            points.select(nearest.alias("_n"), *columns)
+            .groupBy(F.col("_n.cluster").alias("cluster"))
+            .agg(
+                F.count(F.lit(1)).alias("size"),
+                F.sum("_n.sq_dist").alias("cost"),
+                *[F.expr(f"sum(`{c}`) AS s{i}") for i, c in enumerate(columns)],
+            )
+            .collect()
+        )
+    elif unrolled(centers):
         scored = points.select(
             nearest_center(features, centers).alias("_n"), F.col(features).alias("_f")
         )
