@@ -127,7 +127,7 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], unlisted: s
     spark = pages.sparkSession
     keyed = rule_keys(url_host(F.col(url)), url_path(F.col(url)))
     universe = stored(pages.select(F.explode(keyed).alias("key")).distinct(), "url-keys")
-    table = lambda rules: spark.createDataFrame([(r,) for r in sorted(set(rules))], "key string")
+    table = lambda rules: spark.range(1).select(F.explode(F.split(F.lit("\n".join(sorted(set(rules)))), "\n")).alias("key")).where("key != ''")
     allowed, blocked = (build_cascade(table(rules), universe.union(table([*allow, *block])).distinct()) for rules in (allow, block))
     parts = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     fits = F.filter(
