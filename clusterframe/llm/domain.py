@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clusterframe.llm.bloom import bloom_filter, filter_bits, might_hold
 from clusterframe.llm.shared import shared
 from clusterframe.llm.stored import stored
 from clusterframe.llm.words import mix
@@ -97,33 +98,36 @@ def score_domain(docs: DataFrame, target: DataFrame, key: str = "doc_id", text:
     Both models share the corpus's ``vocabulary`` most frequent words; all
     others are one unknown word. They count every whole document. A document's own words are taken
     out of the counts it is scored with, so texts in the target get no
-    advantage. Counts are summed per task before the shuffle. What is
-    broadcast has a fixed number of slots.
+    advantage. Counts are summed per task before the shuffle; the only texts
+    that move are those that a Bloom filter of the target's keys lets through.
+    What is broadcast has a fixed number of slots.
     """
     session = docs.sparkSession
-    wanted = target.select(F.col(key).alias("key")).where("key is not null").distinct().withColumn("target", F.lit(True))
+    wanted = stored(target.select(F.col(key).alias("key")).where("key is not null").distinct(), "target-keys")
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
+    bits = filter_bits(wanted.count())
+    shown = texts.where(might_hold(bloom_filter(wanted, "key", bits), F.col("key"), bits)).join(wanted, "key", "left_semi")
     frequent = texts.select("text").mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = Vocabulary([bytes(r["word"]) for r in frequent.orderBy(F.desc("n"), "word").limit(vocabulary).collect()])
     known = shared(session, words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = known()
-        seen = np.zeros((2, vocabulary.slots), np.int64)
+        seen = np.zeros(vocabulary.slots, np.int64)
         for batch in batches:
-            for text, wanted in zip(batch["text"].to_pylist(), batch["target"].to_pylist()):
+            for text in batch["text"].to_pylist():
                 for slots in vocabulary.encode(text):
-                    np.add.at(seen[0], slots, 1)
-                    if wanted:
-                        np.add.at(seen[1], slots, 1)
-        at = np.flatnonzero(seen[0])
-        yield pa.RecordBatch.from_pydict({"slot": at, "corpus": seen[0][at], "target": seen[1][at]})
-
-    counted = texts.join(wanted, "key", "left").select("text", "target").mapInArrow(count, "slot long, corpus long, target long")
-    table = stored(counted.groupBy("slot").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")), "word-pairs").toArrow()
-    counts = np.zeros((2, words.slots), np.int64)
-    counts[0, table["slot"].to_numpy()], counts[1, table["slot"].to_numpy()] = table["corpus"].to_numpy(), table["target"].to_numpy()
-    models = shared(session, DomainModels(words, *counts))
+                    np.add.at(seen, slots, 1)
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"slot": at, "n": seen[at]})
+
+    def counts(texts: DataFrame) -> np.ndarray:
+        summed = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+        table = np.zeros(words.slots, np.int64)
+        table[summed["slot"].to_numpy()] = summed["n"].to_numpy()
+        return table
+
+    models = shared(session, DomainModels(words, counts(texts), counts(shown)))
 
     @F.pandas_udf("n_words long, corpus double, outside double, inside double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -132,6 +136,6 @@ def score_domain(docs: DataFrame, target: DataFrame, key: str = "doc_id", text:
             found = [vocabulary.encode(value) for value in batch]
             yield pd.DataFrame([(len(w), *fitted.losses(w, p)) for w, p in found], columns=["n_words", "corpus", "outside", "inside"])
 
-    scored = texts.select("key", score("text").alias("s")).select("key", "s.*").join(wanted, "key", "left")
+    scored = texts.select("key", score("text").alias("s")).select("key", "s.*").join(wanted.withColumn("target", F.lit(True)), "key", "left")
     loss = F.when(F.col("target"), F.col("inside")).otherwise(F.col("outside"))
     return scored.select(F.col("key").alias(key), "n_words", loss.alias("loss_target"), F.col("corpus").alias("loss_corpus"), (loss - F.col("corpus")).alias("score"))
