@@ -146,7 +146,8 @@ def match_items(docs: DataFrame, items: DataFrame, window: int = 10, text: str =
                 rows.append((len(words), hit, sorted(n for n in names if n is not None), clean))
             yield pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "clean_text"])
 
-    found = docs.withColumn("_match", match(F.col(text).cast("binary")))
+    # Marked so that a later filter on the answer doesn't compute it twice.
+    found = docs.withColumn("_match", match.asNondeterministic()(F.col(text).cast("binary")))
     columns = {c: F.col("_match")[c] for c in ("n_words", "n_hit", "items")}
     return found.withColumns(columns | {"clean_text": F.col("_match")["clean_text"].cast("string")}).drop("_match")
 

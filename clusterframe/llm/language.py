@@ -154,5 +154,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
             names, share = known.score([t if isinstance(t, str) else None for t in batch])
             yield pd.DataFrame({"lang_pred": names, "score": share})
 
-    found = docs.withColumn("_language", predict(F.col(text)))
+    # Marked so that a later filter on the answer doesn't compute it twice.
+    found = docs.withColumn("_language", predict.asNondeterministic()(F.col(text)))
     return found.withColumns({c: F.col("_language")[c] for c in ("lang_pred", "score")}).drop("_language")
