@@ -16,7 +16,7 @@ from clusterframe.llm.shared import shared
 
 ORDERS = 3
 #: Longest piece of text, in characters, that is held as n-grams at once.
-PIECE = 1 << 20
+PIECE = 1 << 18
 UNKNOWN = "und"
 
 
