@@ -6,7 +6,6 @@ from clusterframe.functions.hashing import keyed_uniform
 from clusterframe.functions.numbers import DECIMAL_PATTERN, finite_double, is_decimal
 from clusterframe.functions.vectors import (
     nearest_center,
-    squared_distance,
     squared_distance_arrays,
 )
 
@@ -16,6 +15,5 @@ __all__ = [
     "is_decimal",
     "keyed_uniform",
     "nearest_center",
-    "squared_distance",
     "squared_distance_arrays",
 ]

@@ -3,9 +3,8 @@
 Centers are small (k x d numbers), so they travel inside the expression as
 literals and no join or shuffle is needed to score a row. For moderate k x d
 the arithmetic is unrolled into plain additions and multiplications, which
-whole-stage code generation compiles; very large center sets fall back to a
-higher-order function over one array literal so the generated code stays
-within the JVM's method size limit.
+whole-stage code generation compiles; larger center sets are scored in Arrow
+batches, so the generated code stays within the JVM's method size limit.
 
 Expressions are written as SQL text and parsed once by Spark: a wide
 expression assembled operator by operator through the Python API costs
@@ -26,6 +25,8 @@ from pyspark.sql import functions as F
 # method and take seconds to compile for every new set of centers.
 UNROLL_LIMIT = 200
 
+_REFUSED = "raise_error('a vector is missing, has another length than the centers or is not finite')"
+
 
 def unrolled(centers: Sequence[Sequence[float]]) -> bool:
     """True when a center set is small enough for the unrolled expression."""
@@ -62,9 +63,12 @@ def squared_distance_sql(features: str, center: Sequence[float], columns: Sequen
     return " + ".join(terms) if terms else "0.0D"
 
 
-def squared_distance(features: str, center: Sequence[float]) -> Column:
-    """Squared Euclidean distance from an array column to one fixed point."""
-    return F.expr(squared_distance_sql(features, center))
+def checked_vector_sql(features: str, d: int) -> str:
+    """SQL text of a vector that fails the job unless it has ``d`` finite coordinates."""
+    f = ident(features)
+    # x - x is 0 for a finite x, NaN for NaN and the infinities, NULL for NULL.
+    finite = " + ".join(f"({f}[{i}] - {f}[{i}])" for i in range(d)) or "0.0D"
+    return f"CASE WHEN size({f}) = {d} THEN CASE WHEN {finite} = 0.0D THEN {f} ELSE {_REFUSED} END ELSE {_REFUSED} END"
 
 
 def squared_distance_arrays(a: str, b: str, d: int | None = None) -> Column:
@@ -94,21 +98,14 @@ def nearest_center_sql(features: str, centers: Sequence[Sequence[float]], column
     k, d = len(centers), len(centers[0])
     if any(len(c) != d for c in centers):
         raise ValueError("centers differ in length")
-    if k * d <= UNROLL_LIMIT or k == 1:
-        parts = [
-            f"named_struct('sq_dist', {squared_distance_sql(features, c, columns)}, 'cluster', {j})"
-            for j, c in enumerate(centers)
-        ]
-        return parts[0] if k == 1 else "least(" + ", ".join(parts) + ")"
-    f = ident(features) if columns is None else "array(" + ", ".join(ident(c) for c in columns) + ")"
-    literal = "array(" + ", ".join(
-        "array(" + ", ".join(double_literal(x) for x in c) + ")" for c in centers
-    ) + ")"
-    return (
-        f"array_min(transform({literal}, (c, i) -> named_struct('sq_dist', "
-        f"aggregate(zip_with({f}, c, (p, q) -> (p - q) * (p - q)), 0.0D, (acc, v) -> acc + v), "
-        f"'cluster', i)))"
-    )
+    parts = [
+        f"named_struct('sq_dist', {squared_distance_sql(features, c, columns)}, 'cluster', {j})"
+        for j, c in enumerate(centers)
+    ]
+    nearest = parts[0] if k == 1 else "least(" + ", ".join(parts) + ")"
+    if columns is not None:
+        return nearest
+    return f"CASE WHEN isnotnull({checked_vector_sql(features, d)}) THEN {nearest} END"
 
 
 def nearest_center(features: str, centers: Sequence[Sequence[float]]) -> Column:
@@ -116,7 +113,8 @@ def nearest_center(features: str, centers: Sequence[Sequence[float]]) -> Column:
 
     Centers are numbered by position. Structs compare field by field, so the
     smallest squared distance wins and an exact tie goes to the lowest
-    cluster number. Large center sets are scored in Arrow batches.
+    cluster number. Large center sets are scored in Arrow batches. A vector
+    that is null, of another length or not finite fails the job either way.
     """
     if not unrolled(centers):
         from clusterframe.operators.wide import nearest_center_udf

@@ -17,7 +17,9 @@ from clusterframe.functions.vectors import nearest_center, squared_distance_arra
 
 def assign(points: DataFrame, centers: Sequence[Sequence[float]], features: str = "features") -> DataFrame:
     """Add ``cluster INT`` and ``sq_dist DOUBLE`` (nearest center, lowest
-    cluster number on an exact tie)."""
+    cluster number on an exact tie). Without centers no row is left."""
+    if not centers:
+        return points.where("false").selectExpr("*", "CAST(NULL AS INT) AS cluster", "CAST(NULL AS DOUBLE) AS sq_dist")
     nearest = nearest_center(features, centers)
     return (
         points.withColumn("_nearest", nearest)
@@ -41,7 +43,3 @@ def distance_to_center(labelled: DataFrame, centers: DataFrame, features: str =
         "sq_dist", squared_distance_arrays(features, "_center", d)
     ).drop("_center")
 
-
-def predict(centers: Sequence[Sequence[float]], points: DataFrame, features: str = "features") -> DataFrame:
-    """Label rows with a fitted model's nearest center (``cluster`` only)."""
-    return assign(points, centers, features).drop("sq_dist")

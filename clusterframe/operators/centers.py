@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterframe.functions.hashing import keyed_rank
+from clusterframe.functions.hashing import keyed_rank, keyed_uniform
+from clusterframe.functions.vectors import nearest_center
 
 CENTERS_SCHEMA = "cluster INT, center ARRAY<DOUBLE>"
 
@@ -55,6 +56,8 @@ def sample_centers(points: DataFrame, k: int, seed: int, features: str = "featur
     points or copies there are. Fewer rows come back only when there are
     fewer distinct vectors.
     """
+    # Adding 0.0 turns -0.0 into 0.0, so equal vectors have equal text.
+    points = points.select(F.transform(features, lambda x: x + F.lit(0.0)).alias(features))
     ranked = points.select(
         keyed_rank(seed, "sample_centers", F.col(features).cast("string")).alias("_draw"),
         F.col(features).cast("string").alias("_text"),
@@ -81,6 +84,30 @@ def sample_centers(points: DataFrame, k: int, seed: int, features: str = "featur
     return picked.select((F.row_number().over(w) - 1).cast("int").alias("cluster"), "center")
 
 
+def spread_centers(points: DataFrame, k: int, seed: int, features: str = "features") -> list[list[float]]:
+    """Starting centers far from each other, in the manner of k-means++.
+
+    Each next center is a distinct vector drawn with a weight of its squared
+    distance to the centers so far, one scan per center. Draws are hashes of
+    the vector's text, so they depend on seed and data only. Fewer than k
+    come back only when there are fewer distinct vectors.
+    """
+    centers = collect_centers(sample_centers(points, 1, seed, features))
+    while centers and len(centers) < k:
+        text = F.transform(features, lambda x: x + F.lit(0.0)).cast("string")
+        wait = -F.log1p(-keyed_uniform(seed, f"center {len(centers)}", text))
+        scored = points.select(F.col(features).alias("v"), text.alias("t"), wait.alias("w"), nearest_center(features, centers)["sq_dist"].alias("d"))
+        drawn = scored.where("d > 0").agg(F.min_by("v", F.struct(F.col("w") / F.col("d"), "t")).alias("v")).first()["v"]
+        if drawn is None:
+            break
+        centers.append([float(x) + 0.0 for x in drawn])
+    if centers and len(centers) < k:
+        # Distances of the rest are too small to square: take any distinct ones.
+        more = collect_centers(sample_centers(points, k, seed, features))
+        centers += [c for c in more if c not in centers][: k - len(centers)]
+    return centers
+
+
 def center_shift(old: Sequence[Sequence[float]], new: Sequence[Sequence[float]]) -> float:
     """Sum of the plain Euclidean distances each center moved (by position)."""
     return sum(

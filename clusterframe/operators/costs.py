@@ -31,6 +31,8 @@ def wcss_many(points: DataFrame, models: Sequence[Sequence[Sequence[float]]], fe
     """Costs of several center sets over the same rows, in one scan."""
     if not models:
         return []
+    if not any(models):
+        return [0.0] * len(models)
     total = sum(len(m) * len(m[0]) for m in models if m)
     if total > UNROLL_LIMIT:
         return costs_of_models(points, models, features)

@@ -1,9 +1,8 @@
 """k-means fitting with k-means++-style seeding, restarts and a k sweep.
 
-Fitting uses Spark ML's ``KMeans`` (k-means|| initialization, Euclidean
-distance, row solver). Models are returned as plain center lists, so the
-same scoring, costing and reporting operators serve both this trainer and
-the Lloyd loop. Restarts are ranked by their true cost over the data,
+Starting centers are hash-based draws, so a fit depends on seed and data and
+not on how the rows are partitioned. Restarts advance together, one scan per
+iteration. Restarts are ranked by their true cost over the data,
 measured for all runs in a single scan.
 """
 
@@ -13,12 +12,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clusterframe.operators.caching import cached
+from clusterframe.operators.centers import collect_centers, sample_centers, spread_centers
 from clusterframe.operators.costs import wcss_many
+from clusterframe.operators.lloyd import lloyd
+from clusterframe.operators.multi import MOVE_TOL, best_of_many, lloyd_many
 from clusterframe.operators.split import holdout_split
 
 
@@ -35,13 +36,10 @@ def kmeans(points: DataFrame, k: int, max_iter: int = 20, seed: int = 1, feature
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    if k == 1:
-        return _mean(points, features)
-    vec = points.select(array_to_vector(F.col(features)).alias("_v"))
-    model = KMeans(
-        k=k, maxIter=max_iter, seed=int(seed), featuresCol="_v", solver="row"
-    ).fit(vec)
-    return [[float(x) for x in c] for c in model.clusterCenters()]
+    start = spread_centers(points, k, seed, features)
+    if not start:
+        return []
+    return lloyd(points, start, stop="shift", tol=MOVE_TOL, max_iter=max_iter, features=features).centers
 
 
 @dataclass
@@ -63,18 +61,18 @@ def kmeans_best_of(points: DataFrame, k: int, max_iter: int = 10, runs: int = 3,
 
     Costs are the summed squared distance of every row of ``cost_points``
     (default: the training rows) to the run's nearest center; all runs are
-    costed in one scan. ``trainer`` is ``"kmeans"`` (k-means|| seeding) or
+    costed in one scan. ``trainer`` is ``"kmeans"`` (k-means++-style seeding) or
     ``"lloyd"`` (Lloyd rounds from k seeded distinct points).
     """
     if trainer not in ("kmeans", "lloyd"):
         raise ValueError("trainer must be 'kmeans' or 'lloyd'")
-    data = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
-    fit = kmeans if trainer == "kmeans" else lloyd_trainer
-    try:
-        fitted = [fit(data, k, max_iter, derive_seed(seed, r), features) for r in range(runs)]
+    with cached(points.select(features)) as data:
+        seeds = [derive_seed(seed, r) for r in range(runs)]
+        if trainer == "kmeans":
+            fitted = lloyd_many(data, [spread_centers(data, k, s, features) for s in seeds], max_iter, features)
+        else:
+            fitted = [lloyd_trainer(data, k, max_iter, s, features) for s in seeds]
         costs = wcss_many(cost_points if cost_points is not None else data, fitted, features)
-    finally:
-        data.unpersist()
     chosen = min(range(runs), key=lambda r: (costs[r], r))
     return BestOf(fitted, costs, chosen)
 
@@ -83,7 +81,7 @@ def sweep_k(points: DataFrame, id_col: str, ks: Sequence[int] = (2, 3, 4, 5, 10,
     """Hold-out cost for each k: fit the best of ``runs`` on fold 0 and cost
     it on fold 1. Reports every k and picks none.
 
-    ``trainer`` is ``"kmeans"`` (Spark ML k-means|| per fit), ``"lloyd"``
+    ``trainer`` is ``"kmeans"`` (k-means++-style seeding), ``"lloyd"``
     (Lloyd per fit) or ``"together"``: every (k, restart) model fitted by
     Lloyd iterations in one scan per iteration (``operators.multi``), which
     reads the data once per iteration instead of once per model.
@@ -97,8 +95,6 @@ def sweep_k(points: DataFrame, id_col: str, ks: Sequence[int] = (2, 3, 4, 5, 10,
     try:
         n_train, n_test = train.count(), test.count()
         if trainer == "together":
-            from clusterframe.operators.multi import best_of_many
-
             kept = best_of_many(train, ks, runs, max_iter, seed, derive_seed, features)
             models = [kept[int(k)][0] for k in ks]
         else:
@@ -115,20 +111,8 @@ def sweep_k(points: DataFrame, id_col: str, ks: Sequence[int] = (2, 3, 4, 5, 10,
 
 def lloyd_trainer(points: DataFrame, k: int, max_iter: int, seed: int, features: str = "features") -> list[list[float]]:
     """Lloyd rounds (cost rule) from k distinct points drawn by the seed."""
-    from clusterframe.operators.centers import collect_centers, sample_centers
-    from clusterframe.operators.lloyd import lloyd
-
     start = collect_centers(sample_centers(points, k, seed, features))
     if not start:
         return []
     return lloyd(points, start, stop="cost", max_iter=max_iter, features=features).centers
 
-
-def _mean(points: DataFrame, features: str) -> list[list[float]]:
-    first = points.select(F.size(features).alias("d")).first()
-    if first is None:
-        return []
-    d = int(first["d"])
-    f = F.col(features)
-    row = points.agg(*[F.avg(f[i]).alias(f"m{i}") for i in range(d)]).first()
-    return [[float(row[f"m{i}"]) for i in range(d)]]

@@ -7,7 +7,7 @@
   at most ``tol`` (plain Euclidean distance, matched by cluster number).
 
 Each round is one distributed scan of the persisted points and brings back
-k x d sums. The points are persisted for the fit and released afterwards;
+k x d sums. The points are persisted for the fit, unless they are already, and released;
 if an executor is lost its partitions are recomputed from the short lineage.
 """
 
@@ -17,10 +17,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from clusterframe.functions.vectors import ident, unrolled
+from clusterframe.functions.vectors import checked_vector_sql, unrolled
+from clusterframe.operators.caching import cached, is_cached
 from clusterframe.operators.centers import center_shift
 from clusterframe.operators.update import update_step
 
@@ -70,22 +70,23 @@ def lloyd(
     centers = [list(map(float, c)) for c in init]
     d = len(centers[0])
     columns = None
-    if unrolled(centers):
+    if is_cached(points):
+        data = points
+    elif unrolled(centers):
         # Small center sets read one double column per coordinate: the
         # cache stores them as primitive columns, scanned without decoding
         # an array per row.
         columns = [f"_x{i}" for i in range(d)]
-        data = points.selectExpr(*[f"{ident(features)}[{i}] AS _x{i}" for i in range(d)])
+        checked = points.selectExpr(f"{checked_vector_sql(features, d)} AS _f")
+        data = checked.selectExpr(*[f"_f[{i}] AS _x{i}" for i in range(d)])
     else:
         data = points.select(features)
-    persisted = True
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     history: list[dict] = []
     previous = math.inf
     converged = False
     rounds = 0
     limit = fixed_rounds if fixed_rounds is not None else max_iter
-    try:
+    with cached(data):
         for r in range(1, limit + 1):
             step = update_step(data, centers, features, columns)
             shift = center_shift(centers, step.centers)
@@ -110,7 +111,4 @@ def lloyd(
                     converged = True
                     break
             previous = cost
-    finally:
-        if persisted:
-            data.unpersist()
     return LloydResult(centers, rounds, converged, history)

@@ -17,9 +17,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from clusterframe.operators.caching import cached
 from clusterframe.operators.centers import collect_centers, sample_centers
 from clusterframe.operators.costs import wcss_many
 from clusterframe.operators.wide import partial_sums_many
@@ -67,14 +67,11 @@ def best_of_many(points: DataFrame, ks: Sequence[int], runs: int, max_iter: int,
     """For each k: the cheapest of ``runs`` restarts (earliest on a tie) and
     the training costs of all its runs. All models are fitted together and
     costed in one scan."""
-    data = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with cached(points.select(features)) as data:
         starts = seeded_starts(data, ks, runs, seed, derive, features)
         flat = [starts[r][j] for j in range(len(ks)) for r in range(runs)]
         fitted = lloyd_many(data, flat, max_iter, features)
         costs = wcss_many(data, fitted, features)
-    finally:
-        data.unpersist()
     result = {}
     for j, k in enumerate(ks):
         run_costs = [costs[j * runs + r] for r in range(runs)]

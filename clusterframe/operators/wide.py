@@ -30,9 +30,11 @@ def _kernels(d: int):
     def matrix(series):
         if len(series) == 0:
             return np.zeros((0, d))
+        if any(v is None or len(v) != d for v in series):
+            raise ValueError("a vector is missing or has another length than the centers")
         x = np.stack(series.to_numpy()).astype(np.float64, copy=False)
-        if x.ndim != 2 or x.shape[1] != d:
-            raise ValueError("vectors of different lengths")
+        if not np.isfinite(x).all():
+            raise ValueError("a vector is not finite")
         return x
 
     def nearest(x, centers):

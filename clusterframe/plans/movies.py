@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterframe.operators.assign import assign
+from clusterframe.operators.centers import centers_table, collect_centers
 from clusterframe.operators.costs import wcss_many
 from clusterframe.operators.factors import Factors, factorize
 from clusterframe.operators.factors import attach_catalog as join_catalog
@@ -56,6 +57,10 @@ def _input_key(spark: SparkSession, data_dir: str, seed: int) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:24]
 
 
+def _factor_root(spark: SparkSession, data_dir: str, seed: int) -> str:
+    return f"{work_dir(spark)}/factors-{_input_key(spark, data_dir, seed)}"
+
+
 def factors(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> Factors:
     """ALS factors of the current ratings, kept for the later jobs.
 
@@ -65,15 +70,13 @@ def factors(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> Fac
     different parameters get a new key. Reading the written table also cuts
     the ALS lineage.
     """
-    root = f"{work_dir(spark)}/factors-{_input_key(spark, data_dir, seed)}"
+    root = _factor_root(spark, data_dir, seed)
     if not versioned.exists(spark, root):
         fitted = factorize(spark, current(spark, data_dir), RANK, ALS_ITERATIONS, REGULARIZATION, seed)
         try:
-            versioned.commit(spark, fitted.table(), root)
-        except Exception:
-            # Another job committed the same factors first: use those.
-            if not versioned.exists(spark, root):
-                raise
+            versioned.commit(spark, fitted.table(), root, 0)
+        except versioned.Conflict:
+            pass  # another job was first: use its factors
     kept = versioned.read(spark, root)
     return Factors(
         kept.where("side = 'user'").select("id", "features"),
@@ -81,9 +84,19 @@ def factors(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> Fac
     )
 
 
-def side_model(vectors: DataFrame, seed: int) -> list[list[float]]:
-    """The kept k = 5 model of one side (best of three runs)."""
-    return kmeans_best_of(vectors, N_CLUSTERS, KMEANS_ITERATIONS, RUNS, seed).centers
+def side_model(spark: SparkSession, data_dir: str, side: str, vectors: DataFrame, seed: int = DEFAULT_SEED) -> list[list[float]]:
+    """The kept k = 5 model of one side (best of three runs).
+
+    It is stored beside the factors, so that all reports use the same centers.
+    """
+    root = f"{_factor_root(spark, data_dir, seed)}-{side}-centers"
+    if not versioned.exists(spark, root):
+        best = kmeans_best_of(vectors, N_CLUSTERS, KMEANS_ITERATIONS, RUNS, seed)
+        try:
+            versioned.commit(spark, centers_table(spark, best.centers), root, 0)
+        except versioned.Conflict:
+            pass  # another job was first: use its centers
+    return collect_centers(versioned.read(spark, root))
 
 
 @dataclass
@@ -105,7 +118,7 @@ class Clusterings:
 
 def clusterings(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> Clusterings:
     f = factors(spark, data_dir, seed)
-    return Clusterings(f, side_model(f.items, seed), side_model(f.users, seed))
+    return Clusterings(f, side_model(spark, data_dir, "item", f.items, seed), side_model(spark, data_dir, "user", f.users, seed))
 
 
 # -------------------------------------------------------------- the jobs
@@ -125,7 +138,7 @@ def factor_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_factor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item clusters (k = 5): ``item_id, cluster, sq_dist``."""
     f = factors(spark, data_dir)
-    return assign(f.items, side_model(f.items, DEFAULT_SEED)).select(
+    return assign(f.items, side_model(spark, data_dir, "item", f.items)).select(
         F.col("id").alias("item_id"), "cluster", "sq_dist"
     )
 
@@ -133,7 +146,7 @@ def item_factor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_factor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """User clusters (k = 5): ``user_id, cluster, sq_dist``."""
     f = factors(spark, data_dir)
-    return assign(f.users, side_model(f.users, DEFAULT_SEED)).select(
+    return assign(f.users, side_model(spark, data_dir, "user", f.users)).select(
         F.col("id").alias("user_id"), "cluster", "sq_dist"
     )
 
@@ -155,7 +168,7 @@ def top_items_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 catalogued items nearest each item-cluster center:
     ``cluster, rank, item_id, title, tag_text, sq_dist``."""
     f = factors(spark, data_dir)
-    c = Clusterings(f, side_model(f.items, DEFAULT_SEED), [])
+    c = Clusterings(f, side_model(spark, data_dir, "item", f.items), [])
     return _top_items(c, read_movie_catalog(spark, data_dir)).orderBy("cluster", "rank")
 
 
@@ -194,7 +207,7 @@ def holdout_sweep_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items of each genre per item cluster: ``cluster, tag, n_items, share``."""
     f = factors(spark, data_dir)
-    c = Clusterings(f, side_model(f.items, DEFAULT_SEED), [])
+    c = Clusterings(f, side_model(spark, data_dir, "item", f.items), [])
     labelled = c.items().join(read_movie_catalog(spark, data_dir).select("item_id", "tags"), "item_id")
     sizes = labelled.groupBy("cluster").agg(F.countDistinct("item_id").alias("_size"))
     per_tag = (

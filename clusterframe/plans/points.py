@@ -223,10 +223,10 @@ def kmeans_2d_columns(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     return result.centers
 
 
-# ------------------------------------------------------ Spark ML k-means
+# ---------------------------------------------------------- k-means fits
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 6, max_iter: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
-    """k-means|| fit of the valid points: ``cluster, center, size``."""
+    """Seeded k-means fit of the valid points: ``cluster, center, size``."""
     valid = points(spark, data_dir).valid
     centers = kmeans(valid, k, max_iter, seed)
     sizes = sizes_and_costs(spark, assign(valid, centers), len(centers))
@@ -368,11 +368,11 @@ def write_assignments(spark: SparkSession, data_dir: str, path: str | None = Non
 
 
 def write_points(spark: SparkSession, data_dir: str, path: str | None = None, mode: str = "error", single_file: bool = False) -> DataFrame:
-    """Write the valid points without labels as tab-separated lines and
-    read them back: ``features``."""
+    """Write the valid points of ``coords.csv`` as tab-separated lines without
+    labels and read them back: ``features``."""
     from clusterframe.sources.sinks import read_points
 
-    valid = points(spark, data_dir).valid.select("features")
+    valid = parse_coordinate_points(spark, data_dir).select("features")
     out = path or new_run_dir(spark, "write_points")
     write_plain(valid, out, mode, single_file)
     return read_points(spark, out)
@@ -440,8 +440,6 @@ SELECT cluster, CAST(rank AS INTEGER) AS rank, line_id, sq_dist FROM (
 
 WRITE_ASSIGNMENTS_SQL = _NEAREST_CTES + "SELECT cluster, features FROM nearest"
 
-WRITE_POINTS_SQL = f"SELECT features FROM ({VALID_POINTS_SQL})"
-
 COLUMN_STATS_SQL = f"""
 WITH valid AS ({VALID_POINTS_SQL}),
 cells AS (
@@ -523,6 +521,8 @@ WHERE regexp_full_match(x, '{_DECIMAL_RE}') AND regexp_full_match(y, '{_DECIMAL_
   AND isfinite(TRY_CAST(x AS DOUBLE)) AND isfinite(TRY_CAST(y AS DOUBLE))
 """
 
+WRITE_POINTS_SQL = f"SELECT features FROM ({PARSE_COORDINATE_POINTS_SQL})"
+
 PARSE_CSV_VECTORS_SQL = f"""
 WITH f AS (
   SELECT line_id, file,

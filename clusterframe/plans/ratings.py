@@ -83,21 +83,16 @@ def merge_into(spark: SparkSession, root: str, batch: DataFrame, compact_every:
     is folded into a new base. Merging the same batch twice, or batches in
     any order and split, gives the same table.
     """
-    reduced = R.latest(R.usable(batch))
-    if not versioned.exists(spark, root):
-        versioned.commit(spark, reduced, root)
-    else:
-        versioned.append(spark, reduced, root)
-        if len(versioned.layout(spark, root).deltas) >= compact_every:
-            versioned.commit(spark, read_current(spark, root), root)
+    versioned.append(spark, R.latest(R.usable(batch)), root)
+    versioned.compact(spark, root, lambda table: R.latest(table.select(*R.RATING_COLUMNS)), compact_every)
     return read_current(spark, root)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The current-ratings table at ``root``: base and deltas reduced."""
     parts = versioned.layout(spark, root)
-    table = versioned.read(spark, root).select(*R.RATING_COLUMNS)
-    return table if not parts.deltas else R.latest(table)
+    table = versioned.read(spark, root, parts).select(*R.RATING_COLUMNS)
+    return table if len(parts.folders()) == 1 else R.latest(table)
 
 
 # ----------------------------------------------------------------- reports
@@ -108,42 +103,43 @@ def most_rated_items(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
     per_item = current(spark, data_dir).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_users"), F.avg("rating").alias("mean_rating")
     )
-    top = per_item.orderBy(F.col("n_users").desc(), F.col("item_id").asc()).limit(n)
-    # The top-n side is bounded by n rows, so it is broadcast to the catalog.
-    joined = catalog_titles(spark, data_dir).join(F.broadcast(top), "item_id", "right")
-    return joined.selectExpr(
-        "CAST(row_number() OVER (ORDER BY n_users DESC, item_id ASC) AS INT) AS rank",
-        "item_id",
-        "title",
-        "n_users",
-        "mean_rating",
+    # At most n rows: held by the Spark driver, so that the feed is read once
+    # and the catalog scan only looks for their ids.
+    top = per_item.orderBy(F.col("n_users").desc(), F.col("item_id").asc()).limit(n).collect()
+    ranked = spark.createDataFrame(
+        [(i, r["item_id"], r["n_users"], r["mean_rating"]) for i, r in enumerate(top, 1)],
+        "rank INT, item_id BIGINT, n_users BIGINT, mean_rating DOUBLE",
     )
+    titles = catalog_titles(spark, data_dir).where(F.col("item_id").isin([r["item_id"] for r in top]))
+    return ranked.join(titles, "item_id", "left").select("rank", "item_id", "title", "n_users", "mean_rating")
 
 
 def item_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: ``n_events, n_users, mean_rating, min_rating, max_rating``."""
-    n_events = events(spark, data_dir).groupBy("item_id").agg(F.count(F.lit(1)).alias("n_events"))
-    now = current(spark, data_dir).groupBy("item_id").agg(
+    per_time = events(spark, data_dir).groupBy("user_id", "item_id", "rated_at").agg(
+        F.max("rating").alias("rating"), F.count(F.lit(1)).alias("n")
+    )
+    per_pair = per_time.groupBy("user_id", "item_id").agg(
+        F.max_by("rating", "rated_at").alias("rating"), F.sum("n").alias("n")
+    )
+    return per_pair.groupBy("item_id").agg(
+        F.sum("n").alias("n_events"),
         F.count(F.lit(1)).alias("n_users"),
         F.avg("rating").alias("mean_rating"),
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
     )
-    return n_events.join(now, "item_id").select(
-        "item_id", "n_events", "n_users", "mean_rating", "min_rating", "max_rating"
-    )
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: ``n_items, mean_rating, first_at, last_at``."""
-    span = R.usable(feed(spark, data_dir)).groupBy("user_id").agg(
-        F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at")
-    )
-    now = current(spark, data_dir).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_items"), F.avg("rating").alias("mean_rating")
+    per_time = R.usable(feed(spark, data_dir)).groupBy("user_id", "item_id", "rated_at").agg(F.max("rating").alias("rating"))
+    per_pair = per_time.groupBy("user_id", "item_id").agg(
+        F.max_by("rating", "rated_at").alias("rating"), F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at")
     )
-    return now.join(span, "user_id").select(
-        "user_id", "n_items", "mean_rating", "first_at", "last_at"
+    return per_pair.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_items"), F.avg("rating").alias("mean_rating"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
     )
 
 
@@ -188,15 +184,15 @@ def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated items missing from the catalog: ``item_id, n_rows, n_users``."""
     known = load_table(spark, data_dir, "movies").select("item_id")
-    orphans = events(spark, data_dir).join(known, "item_id", "left_anti")
-    return orphans.groupBy("item_id").agg(
+    per_item = events(spark, data_dir).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("user_id").alias("n_users")
     )
+    return per_item.join(known, "item_id", "left_anti")
 
 
 def unrated_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog items no usable rating names: ``item_id, title``."""
-    rated = R.usable(feed(spark, data_dir)).select("item_id")
+    rated = R.usable(feed(spark, data_dir)).select("item_id").distinct()
     return catalog_titles(spark, data_dir).join(rated, "item_id", "left_anti")
 
 

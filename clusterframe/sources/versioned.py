@@ -1,11 +1,11 @@
 """Atomically replaced Parquet tables.
 
 A table lives in a root folder. Each write goes to a new data folder; the
-write becomes visible only when a numbered commit file naming that folder is
-created in ``_commits``. Creating a file that must not exist yet is atomic
-on HDFS and POSIX file systems, so readers see the old table or the new
-one, never a half-written folder, and two writers cannot both commit the
-same version. Earlier data folders are left in place for readers that
+write becomes visible only when a numbered commit file naming that folder
+appears in ``_commits``. That file is written under another name and then
+renamed, which never replaces an existing file, so readers see the old table
+or the new one, never a half-written commit, and of two writers that started
+from the same version one gets a ``Conflict``. Earlier data folders are left in place for readers that
 still use them.
 
 A commit names either one data folder, or a base folder plus appended delta
@@ -21,13 +21,19 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
 
 
+class Conflict(RuntimeError):
+    """Another writer has committed since this one read the table."""
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -73,50 +79,90 @@ class Layout:
         return ([self.base] if self.base else []) + list(self.deltas)
 
 
-def layout(spark: SparkSession, root: str) -> Layout:
-    """Folders of the current version (empty when nothing is committed)."""
+def snapshot(spark: SparkSession, root: str) -> tuple[int, Layout]:
+    """The current version and its folders (0 and none when nothing is committed)."""
     version, content = current_version(spark, root)
     if version == 0:
-        return Layout(None, [])
+        return 0, Layout(None, [])
     if content.startswith("{"):
         doc = json.loads(content)
-        return Layout(doc.get("base"), list(doc.get("deltas", [])))
-    return Layout(content, [])
+        return version, Layout(doc.get("base"), list(doc.get("deltas", [])))
+    return version, Layout(content, [])
+
+
+def layout(spark: SparkSession, root: str) -> Layout:
+    """Folders of the current version (empty when nothing is committed)."""
+    return snapshot(spark, root)[1]
 
 
-def read(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of the table (all its folders)."""
-    parts = layout(spark, root).folders()
-    if not parts:
+def read(spark: SparkSession, root: str, parts: Layout | None = None) -> DataFrame:
+    """The current version of the table, or the one with the given folders."""
+    folders = (parts or layout(spark, root)).folders()
+    if not folders:
         raise FileNotFoundError(f"no committed table at {root}")
-    return spark.read.parquet(*[f"{root}/{p}" for p in parts])
+    return spark.read.parquet(*[f"{root}/{p}" for p in folders])
 
 
-def _commit_text(spark: SparkSession, root: str, version: int, text: str) -> int:
+def _publish(spark: SparkSession, root: str, version: int, text: str) -> int:
     fs, _ = _fs(spark, root)
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(f"{root}/{COMMITS}/{version:08d}")
-    out = fs.create(target, False)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = fs.makeQualified(hadoop.Path(f"{root}/{COMMITS}/{version:08d}"))
+    draft = fs.makeQualified(hadoop.Path(f"{root}/{COMMITS}/draft-{uuid.uuid4().hex}"))
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    kind = getattr(hadoop, "Options$Rename")
+    never_replace = spark.sparkContext._gateway.new_array(kind, 1)
+    never_replace[0] = kind.NONE
+    try:
+        hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(draft, target, never_replace)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if fs.exists(target):
+            raise Conflict(f"version {version} of {root} exists already") from error
+        raise
     return version
 
 
-def commit(spark: SparkSession, df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version of the table and return its number."""
-    version, _ = current_version(spark, root)
+def commit(spark: SparkSession, df: DataFrame, root: str, read_version: int | None = None) -> int:
+    """Write ``df`` as the next version of the table and return its number.
+
+    ``read_version`` is the version that ``df`` was made from, by default the
+    current one. When the table has moved on since, nothing changes and
+    ``Conflict`` is raised.
+    """
+    version = current_version(spark, root)[0] if read_version is None else read_version
     folder = f"data-{uuid.uuid4().hex}"
     df.write.parquet(f"{root}/{folder}")
-    return _commit_text(spark, root, version + 1, folder)
+    return _publish(spark, root, version + 1, folder)
 
 
 def append(spark: SparkSession, df: DataFrame, root: str) -> int:
-    """Write ``df`` as a new delta on top of the current version."""
-    version, _ = current_version(spark, root)
-    current = layout(spark, root)
+    """Write ``df`` as a new delta on top of whatever version is current."""
     folder = f"delta-{uuid.uuid4().hex}"
     df.write.parquet(f"{root}/{folder}")
-    doc = {"base": current.base, "deltas": current.deltas + [folder]}
-    return _commit_text(spark, root, version + 1, json.dumps(doc))
+    while True:
+        version, current = snapshot(spark, root)
+        doc = {"base": current.base, "deltas": current.deltas + [folder]}
+        try:
+            return _publish(spark, root, version + 1, json.dumps(doc))
+        except Conflict:
+            continue
+
+
+def compact(spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame], every: int) -> bool:
+    """Fold base and deltas into a new base once there are ``every`` deltas.
+
+    If a batch arrives meanwhile the table stays as it is, so none is lost;
+    a later call compacts.
+    """
+    version, parts = snapshot(spark, root)
+    if len(parts.deltas) < every:
+        return False
+    try:
+        commit(spark, reduce(read(spark, root, parts)), root, version)
+    except Conflict:
+        return False
+    return True

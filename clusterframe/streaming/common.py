@@ -22,17 +22,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files ``<name>*.parquet`` arriving in ``folder``.
+    """Stream a table's Parquet files as they arrive in ``folder``.
 
-    The schema is taken from the files already there, so the stream reads
-    exactly the table's columns.
+    The table is ``<name>.parquet``, one file or a folder of files, or numbered
+    files ``<name>-0.parquet`` and so on. The schema is taken from what is
+    already there, so the stream reads exactly the table's columns.
     """
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    path = f"{folder.rstrip('/')}/{name}{{,-[0-9]*}}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 @dataclass

@@ -78,7 +78,7 @@ def average_age_stream(spark: SparkSession, ages: DataFrame, root: str) -> DataF
     )
 
 
-MODEL_SCHEMA = "cluster INT, center ARRAY<DOUBLE>, weight DOUBLE"
+MODEL_SCHEMA = "cluster INT, center ARRAY<DOUBLE>, weight DOUBLE, batch BIGINT"
 
 
 def _update_model(root: str, start: Sequence[Sequence[float]], decay: float):
@@ -88,6 +88,8 @@ def _update_model(root: str, start: Sequence[Sequence[float]], decay: float):
         spark = batch.sparkSession
         if versioned.exists(spark, root):
             rows = versioned.read(spark, root).orderBy("cluster").collect()
+            if rows[0]["batch"] >= batch_id:
+                return  # a batch that comes again after a failure is in the model already
             centers = [list(r["center"]) for r in rows]
             weights = [float(r["weight"]) for r in rows]
         else:
@@ -110,7 +112,7 @@ def _update_model(root: str, start: Sequence[Sequence[float]], decay: float):
             ]
             new_weights[j] = total
         model = spark.createDataFrame(
-            [(j, new_centers[j], new_weights[j]) for j in range(k)], MODEL_SCHEMA
+            [(j, new_centers[j], new_weights[j], batch_id) for j in range(k)], MODEL_SCHEMA
         )
         versioned.commit(spark, model, root)
 
@@ -139,6 +141,6 @@ def streaming_kmeans(spark: SparkSession, points: DataFrame, start: Sequence[Seq
     run_available(q)
     if not versioned.exists(spark, paths.output):
         return spark.createDataFrame(
-            [(j, list(map(float, c)), 0.0) for j, c in enumerate(start)], MODEL_SCHEMA
-        )
-    return versioned.read(spark, paths.output)
+            [(j, list(map(float, c)), 0.0, None) for j, c in enumerate(start)], MODEL_SCHEMA
+        ).drop("batch")
+    return versioned.read(spark, paths.output).drop("batch")

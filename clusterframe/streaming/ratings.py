@@ -93,12 +93,8 @@ def _append_updates(root: str, keys: list[str], values: list[str]):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*keys, *values).withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
-        if not versioned.exists(spark, root):
-            versioned.commit(spark, rows, root)
-            return
         versioned.append(spark, rows, root)
-        if len(versioned.layout(spark, root).deltas) >= COMPACT_EVERY:
-            versioned.commit(spark, _newest(versioned.read(spark, root), keys, values), root)
+        versioned.compact(spark, root, lambda table: _newest(table, keys, values), COMPACT_EVERY)
 
     return merge
 

@@ -3,6 +3,7 @@ tie-breaking, empty clusters, exports, catalog decoding and totals."""
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,12 +17,25 @@ from clusterframe.sources.catalog import movie_catalog
 from clusterframe.sources.sinks import read_assignments, write_assignments
 from clusterframe.sources.vectors import fixed_length, parse_coordinate_points, parse_csv_vectors, parse_point_lines
 
+# Made-up scores of twelve teams in three rounds: three loose groups, two repeated rows.
 TEAM_SCORES = [
-    "50 50 9", "28 09 4", "17 15 3", "25 40 5", "28 40 2", "50 50 1", "50 40 9", "50 40 9",
-    "40 40 5", "50 50 9", "50 50 5", "50 50 9", "40 40 9", "40 32 17", "50 50 9",
+    "12 71 3", "14 69 2", "11 75 4", "12 71 3", "63 08 21", "60 11 19", "66 05 24", "63 08 21",
+    "35 36 90", "31 40 88", "38 33 95", "36 38 91",
 ]
 
 
+def plain_lloyd(x, centers, rounds):
+    """Costs and center movements per round, and the last centers, in NumPy."""
+    x, centers, costs, shifts = np.array(x), np.array(centers), [], []
+    for _ in range(rounds):
+        d = ((x[:, None] - centers[None]) ** 2).sum(axis=2)
+        costs.append(d.min(axis=1).sum())
+        moved = np.array([x[d.argmin(axis=1) == j].mean(axis=0) for j in range(len(centers))])
+        shifts.append(np.sqrt(((moved - centers) ** 2).sum(axis=1)).sum())
+        centers = moved
+    return costs, shifts, centers
+
+
 def lines_df(spark, lines, start=0):
     return spark.createDataFrame(
         [(start + i, line) for i, line in enumerate(lines)], "line_id BIGINT, line STRING"
@@ -38,31 +52,31 @@ def teams(spark):
 
 
 def test_team_scores_parse_and_stats(spark, teams):
-    assert teams.count() == 15
-    assert vectors(teams)[1] == [28.0, 9.0, 4.0]
+    assert teams.count() == 12
+    assert vectors(teams)[4] == [63.0, 8.0, 21.0]
+    x = np.array(vectors(teams))
     stats = {r["dim"]: r for r in column_stats(teams, 3).collect()}
-    assert [round(stats[i]["mean"], 6) for i in range(3)] == [41.2, 39.733333, 7.0]
-    assert [round(stats[i]["variance"], 6) for i in range(3)] == [130.028571, 160.638095, 16.142857]
+    assert np.allclose([stats[i]["mean"] for i in range(3)], x.mean(axis=0))
+    assert np.allclose([stats[i]["variance"] for i in range(3)], x.var(axis=0, ddof=1))
 
 
 def test_lloyd_traces_reach_the_optimum(spark, teams):
     rows = vectors(teams)
-    start = [rows[0], rows[1], rows[3]]
+    start = [rows[0], rows[1], rows[8]]
     by_cost = lloyd(teams, start, stop="cost", tol=0.1)
-    costs = [round(h["cost"], 6) for h in by_cost.history]
-    assert costs == [1305.0, 821.968889, 700.6, 700.6]
-    assert by_cost.rounds == 4 and by_cost.converged
-    shifts = [round(h["shift"], 6) for h in by_cost.history]
-    assert shifts[:3] == [18.253442, 6.277946, 0.0]
+    costs, shifts, centers = plain_lloyd(rows, start, by_cost.rounds)
+    assert by_cost.converged and by_cost.rounds >= 3
+    assert np.allclose([h["cost"] for h in by_cost.history], costs)
+    assert np.allclose([h["shift"] for h in by_cost.history], shifts)
+    assert np.allclose(by_cost.centers, centers)
     by_shift = lloyd(teams, start, stop="shift", tol=1e-7)
-    assert by_shift.rounds == 3 and by_shift.converged
-    centers = sorted([round(x, 6) for x in c] for c in by_shift.centers)
-    assert centers == [[22.5, 12.0, 3.5], [34.6, 38.4, 7.6], [50.0, 47.5, 7.5]]
+    assert by_shift.converged and by_shift.history[-1]["shift"] <= 1e-7
+    assert np.allclose(by_shift.centers, centers)
 
 
 def test_lloyd_cost_never_rises(spark, teams):
     rows = vectors(teams)
-    fit = lloyd(teams, [rows[2], rows[5], rows[13]], stop="cost", tol=0.0, max_iter=20)
+    fit = lloyd(teams, [rows[2], rows[5], rows[10]], stop="cost", tol=0.0, max_iter=20)
     costs = [h["cost"] for h in fit.history]
     assert all(b <= a + 1e-9 for a, b in zip(costs, costs[1:]))
 
@@ -80,18 +94,15 @@ def test_best_of_runs_is_cheapest(spark, teams):
 
 
 def test_probe_vectors(spark):
-    train = parse_point_lines(
-        lines_df(spark, ["1.0 2.1 3.8", "5.6 7.6 8.9", "3.2 3.3 6.6", "8.1 9.2 9.3", "6.2 6.5 7.3"]), " ", 3
-    ).valid
-    fit = lloyd(train, [[1.0, 2.1, 3.8], [5.6, 7.6, 8.9]], stop="cost")
-    assert [[round(x, 6) for x in c] for c in fit.centers] == [[2.1, 2.7, 5.2], [6.633333, 7.766667, 8.5]]
+    # Made-up training points around (1, 2, 3) and (20, 0, 5).
+    train = parse_point_lines(lines_df(spark, ["1 2 3", "2 3 3", "0 1 3", "20 0 4", "20 0 6"]), " ", 3).valid
+    fit = lloyd(train, [[1.0, 2.0, 3.0], [20.0, 0.0, 4.0]], stop="cost")
+    assert fit.centers == [[1.0, 2.0, 3.0], [20.0, 0.0, 5.0]]
     probes = spark.createDataFrame(
-        [(0, [1.1, 2.2, 3.9]), (1, [5.5, 7.5, 8.8])], "probe_id INT, features ARRAY<DOUBLE>"
+        [(0, [18.0, 0.0, 5.0]), (1, [1.0, 2.0, 6.0])], "probe_id INT, features ARRAY<DOUBLE>"
     )
-    labels = {r["probe_id"]: r["cluster"] for r in assign(probes, fit.centers).collect()}
-    assert labels == {0: 0, 1: 1}
-    cost = sum(r["sq_dist"] for r in assign(train, fit.centers).collect())
-    assert round(cost, 6) == 16.393333
+    labels = {r["probe_id"]: (r["cluster"], r["sq_dist"]) for r in assign(probes, fit.centers).collect()}
+    assert labels == {0: (1, 4.0), 1: (0, 9.0)}
 
 
 def test_tab_points_ties_empty_cluster_and_export(spark, scratch):
@@ -160,10 +171,10 @@ def test_point_line_quarantine_reasons(spark):
 
 
 def test_catalog_decoding(spark):
-    # A made-up catalog row in the pipe-separated layout, with an invented dictionary.
-    flags = "0|0|0|1|1|1|0|0|0|0|0|0|0|0|0|0|0|0|0"
+    # Made-up films with an invented dictionary of genres g0 to g18.
+    flags = "|".join("1" if i in (2, 7, 18) else "0" for i in range(19))
     movies = spark.createDataFrame(
-        [(1, "Toy (1995)", "01-Jan-1995", "", "u", flags), (1, "Toy (1995)", "01-Jan-1995", "", "u", flags),
+        [(1, "Harbour Lights (2031)", "09-Sep-2031", "", "u", flags), (1, "Harbour Lights (2031)", "09-Sep-2031", "", "u", flags),
          (2, "None", "", "", "u", "0|0"), (3, "Null", None, "", "u", None), (4, "Short", "", "", "u", "1|0|1")],
         "item_id BIGINT, title STRING, release_date STRING, video_release_date STRING, url STRING, genre_flags STRING",
     )
@@ -172,7 +183,7 @@ def test_catalog_decoding(spark):
     )
     rows = {r["item_id"]: r for r in movie_catalog(movies, genres).collect()}
     assert len(rows) == 4
-    assert rows[1]["tags"] == ["g3", "g4", "g5"] and rows[1]["tag_text"] == "g3 g4 g5"
+    assert rows[1]["tags"] == ["g2", "g7", "g18"] and rows[1]["tag_text"] == "g2 g7 g18"
     assert rows[2]["tags"] == [] and rows[2]["tag_text"] == ""
     assert rows[3]["tags"] == [] and rows[4]["tags"] == ["g0", "g2"]
     small = genres.where("tag_id < 3")
@@ -198,7 +209,7 @@ def test_sample_centers_distinct_and_stable(spark, teams):
     b = sample_centers(teams.repartition(5), 3, seed=7).collect()
     assert [tuple(r["center"]) for r in a] == [tuple(r["center"]) for r in b]
     assert len({tuple(r["center"]) for r in a}) == 3
-    assert sample_centers(teams, 50, seed=7).count() == 11
+    assert sample_centers(teams, 50, seed=7).count() == 10
 
 
 def test_center_shift_matches_by_position():
