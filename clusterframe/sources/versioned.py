@@ -140,12 +140,14 @@ def commit(spark: SparkSession, df: DataFrame, root: str, read_version: int | No
 
 
 def append(spark: SparkSession, df: DataFrame, root: str) -> int:
-    """Write ``df`` as a new delta on top of whatever version is current."""
+    """Write ``df`` as a new delta on top of whatever version is current; the
+    first one becomes the base."""
     folder = f"delta-{uuid.uuid4().hex}"
     df.write.parquet(f"{root}/{folder}")
     while True:
         version, current = snapshot(spark, root)
-        doc = {"base": current.base, "deltas": current.deltas + [folder]}
+        deltas = [*current.deltas, folder] if current.base else []
+        doc = {"base": current.base or folder, "deltas": deltas}
         try:
             return _publish(spark, root, version + 1, json.dumps(doc))
         except Conflict:

@@ -19,7 +19,7 @@ def test_append_during_compaction_is_kept(spark, scratch):
         versioned.append(spark, spark.range(5, 7), root)
         return table
 
-    assert not versioned.compact(spark, root, reduce, 2)
+    assert not versioned.compact(spark, root, reduce, 1)
     assert ids(versioned.read(spark, root)) == list(range(7))
     assert versioned.compact(spark, root, lambda table: table, 2)
     assert versioned.layout(spark, root).deltas == []
