@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clusterframe.llm.bloom import bloom_filter, filter_bits, might_hold
 from clusterframe.llm.components import components
 from clusterframe.llm.stored import stored
-from clusterframe.llm.words import WordHashes, mix, spaced_words
+from clusterframe.llm.words import WordHashes, mix, small_batches, spaced_words
 
 #: Parts beyond those that differences can reach, so empty parts need no signature.
 SPARE = 2
@@ -118,7 +118,7 @@ def _search(texts: DataFrame, group: list[str], n: int, percent: int) -> DataFra
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        rows = (row for batch in small_batches(batches) for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, members in groupby(rows, key=lambda row: row[:-2]):
             sets = {row[-2]: shingle_set(hashes.of(spaced_words(row[-1])), n) for row in members}
             if links := find_links(list(sets), list(sets.values()), percent):
@@ -158,7 +158,7 @@ def link_similar(docs: DataFrame, percent: int = 90, n: int = 3, key: str = "doc
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, signatures = WordHashes(), Signatures(percent)
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, digests, signs = [], [], []
             for value in batch["text"].to_pylist():
                 shingles = shingle_set(hashes.of(spaced_words(value)), n)
