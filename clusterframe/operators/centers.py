@@ -96,8 +96,9 @@ def spread_centers(points: DataFrame, k: int, seed: int, features: str = "featur
     while centers and len(centers) < k:
         text = F.transform(features, lambda x: x + F.lit(0.0)).cast("string")
         wait = -F.log1p(-keyed_uniform(seed, f"center {len(centers)}", text))
-        scored = points.select(F.col(features).alias("v"), text.alias("t"), wait.alias("w"), nearest_center(features, centers)["sq_dist"].alias("d"))
-        drawn = scored.where("d > 0").agg(F.min_by("v", F.struct(F.col("w") / F.col("d"), "t")).alias("v")).first()["v"]
+        # The logarithm of a zero distance is null, which leaves the row out.
+        turn = F.log(wait) - F.log(nearest_center(features, centers)["sq_dist"])
+        drawn = points.agg(F.min_by(features, turn).alias("v")).first()["v"]
         if drawn is None:
             break
         centers.append([float(x) + 0.0 for x in drawn])
