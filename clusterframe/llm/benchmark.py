@@ -5,12 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.llm.shared import shared
-from clusterframe.llm.words import letter_words
+from clusterframe.llm.words import letter_words, small_batches
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
@@ -133,18 +133,20 @@ def match_items(docs: DataFrame, items: DataFrame, window: int = 10, text: str =
     automaton = PassageAutomaton([(r["name"], letter_words(r["text"])) for r in listed.collect()], window)
     sent = shared(docs.sparkSession, automaton)
 
-    @F.pandas_udf("n_words long, n_hit long, items array<string>, clean_text binary")
-    def match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    fields = {"n_words": pa.int64(), "n_hit": pa.int64(), "items": pa.list_(pa.string()), "clean_text": pa.binary()}
+
+    @F.arrow_udf("n_words long, n_hit long, items array<string>, clean_text binary")
+    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         find = sent().find
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
-            for value in batch:
+            for value in batch.to_pylist():
                 words = letter_words(value)
                 runs, names = find(words)
                 hit = sum(end - start for start, end in runs)
                 clean = _cut(value, runs) if hit else value
                 rows.append((len(words), hit, sorted(n for n in names if n is not None), clean))
-            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "clean_text"])
+            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), fields.values())], list(fields))
 
     # Marked so that a later filter on the answer doesn't compute it twice.
     found = docs.withColumn("_match", match.asNondeterministic()(F.col(text).cast("binary")))

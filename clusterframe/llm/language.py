@@ -6,13 +6,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.functions.hashing import keyed_uniform
 from clusterframe.llm.shared import shared
+from clusterframe.llm.words import small_batches
 
 ORDERS = 3
 #: Longest piece of text, in characters, that is held as n-grams at once.
@@ -113,7 +113,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", slots
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
         docs_of: dict[str, int] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             table = batch.to_pandas()
             for name, group in table.groupby("lang"):
                 counts = seen.setdefault(name, np.zeros(slots + 1, np.int64))
@@ -147,12 +147,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """
     sent = shared(docs.sparkSession, model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = sent()
-        for batch in batches:
-            names, share = known.score([t if isinstance(t, str) else None for t in batch])
-            yield pd.DataFrame({"lang_pred": names, "score": share})
+        for batch in small_batches(batches):
+            names, share = known.score(batch.to_pylist())
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(share)], ["lang_pred", "score"])
 
     # Marked so that a later filter on the answer doesn't compute it twice.
     found = docs.withColumn("_language", predict.asNondeterministic()(F.col(text)))

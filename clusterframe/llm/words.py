@@ -25,10 +25,10 @@ def spaced_words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+def small_batches[B: (pa.RecordBatch, pa.Array)](batches: Iterator[B], rows: int = 256) -> Iterator[B]:
     """The same rows in smaller batches, so that few texts are Python objects at once."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
+        for at in range(0, len(batch), rows):
             yield batch.slice(at, rows)
 
 
