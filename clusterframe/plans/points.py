@@ -198,28 +198,36 @@ def representative_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("cluster", "rank", "line_id", "features", "sq_dist")
 
 
+def keep_report(path: str, **tables: DataFrame) -> None:
+    """Write what a job reports beside its result, each table to ``<path>-<name>``."""
+    for name, table in tables.items():
+        table.write.parquet(f"{path}-{name}")
+
+
 def kmeans_text_export(spark: SparkSession, data_dir: str, k: int = 6, seed: int = DEFAULT_SEED, path: str | None = None) -> DataFrame:
     """Lloyd k-means from k seeded random points, stopping on a cost change
     of at most 0.1, then export ``cluster<TAB>values`` text lines to a new
-    folder. Returns ``line_id, features, cluster``."""
+    folder ``path``. Keeps centers, history and quarantine beside it. Returns
+    ``line_id, features, cluster``."""
     from clusterframe.plans.exports import cluster_and_export
 
     parsed = points(spark, data_dir)
     out = path or new_run_dir(spark, "kmeans_text_export")
     result = cluster_and_export(spark, parsed.valid, k, seed, out)
-    parsed.quarantine.write.parquet(out + "-quarantine")
+    keep_report(out, centers=result.centers, history=result.fit.history_table(spark), quarantine=parsed.quarantine)
     return result.labelled
 
 
 def kmeans_2d_columns(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED, path: str | None = None) -> DataFrame:
     """Cluster the (x, y) points of ``coords.csv`` until the centers stop
-    moving; export the points as text. Returns ``cluster, center, size``."""
+    moving; export the points as text to a new folder ``path``. Keeps history
+    and quarantine beside it. Returns ``cluster, center, size``."""
     from clusterframe.plans.exports import cluster_columns
 
     parsed = parse_coords(file_lines(spark, data_dir, COORDS_FILE))
     out = path or new_run_dir(spark, "kmeans_2d_columns")
     result = cluster_columns(spark, parsed.valid, k, seed, out)
-    parsed.quarantine.write.parquet(out + "-quarantine")
+    keep_report(out, history=result.fit.history_table(spark), quarantine=parsed.quarantine)
     return result.centers
 
 
@@ -287,11 +295,17 @@ def tier_rows(spark: SparkSession, valid: DataFrame, k: int = 3, max_iter: int =
     return FitReport(labels, centers_table(spark, centers), cost)
 
 
-def team_tiers(spark: SparkSession, data_dir: str, k: int = 3, max_iter: int = 50, seed: int = DEFAULT_SEED) -> DataFrame:
+def team_tiers(spark: SparkSession, data_dir: str, k: int = 3, max_iter: int = 50, seed: int = DEFAULT_SEED, path: str | None = None) -> DataFrame:
     """Three unscaled tiers of team score lines:
-    ``line_id, features, cluster, sq_dist``."""
-    valid = parse_points(file_lines(spark, data_dir, SCORES_FILE), " ", 3).valid
-    return tier_rows(spark, valid, k, max_iter, seed).labels
+    ``line_id, features, cluster, sq_dist``.
+
+    Centers with the total cost, and the quarantine, are kept at ``<path>-centers``
+    and ``<path>-quarantine`` (default: in the work folder)."""
+    parsed = parse_points(file_lines(spark, data_dir, SCORES_FILE), " ", 3)
+    fit = tier_rows(spark, parsed.valid, k, max_iter, seed)
+    centers = fit.centers.withColumn("total_wcss", F.lit(fit.wcss))
+    keep_report(path or new_run_dir(spark, "team_tiers"), centers=centers, quarantine=parsed.quarantine)
+    return fit.labels
 
 
 def _spend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,10 +353,15 @@ def score_spend(spark: SparkSession, lines: DataFrame, k: int = 4, max_iter: int
     return SpendScore(labels, centers_table(spark, best.centers), len(best.centers), best.costs, fixed.quarantine)
 
 
-def train_and_score(spark: SparkSession, data_dir: str, k: int = 4, max_iter: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_and_score(spark: SparkSession, data_dir: str, k: int = 4, max_iter: int = 20, seed: int = DEFAULT_SEED, path: str | None = None) -> DataFrame:
     """Label every valid test spend line with the kept training model:
-    ``line_id, features, cluster``."""
-    return score_spend(spark, _spend_lines(spark, data_dir), k, max_iter, seed).labels
+    ``line_id, features, cluster``.
+
+    Its centers and the quarantine are kept at ``<path>-centers`` and
+    ``<path>-quarantine`` (default: in the work folder)."""
+    score = score_spend(spark, _spend_lines(spark, data_dir), k, max_iter, seed)
+    keep_report(path or new_run_dir(spark, "train_and_score"), centers=score.centers, quarantine=score.quarantine)
+    return score.labels
 
 
 def spend_holdout_wcss(spark: SparkSession, data_dir: str, k: int = 4, max_iter: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
