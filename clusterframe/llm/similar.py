@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import groupby
@@ -17,10 +18,6 @@ from clusterframe.llm.components import components
 from clusterframe.llm.stored import stored
 from clusterframe.llm.words import WordHashes, mix, small_batches, spaced_words
 
-#: Parts beyond those that differences can reach, so empty parts need no signature.
-SPARE = 2
-
-
 def shingle_set(hashes: np.ndarray, n: int) -> np.ndarray:
     """Distinct hashed runs of ``n`` words; a shorter text is one run."""
     if not len(hashes):
@@ -37,7 +34,8 @@ class Signatures:
 
     Sizes fall into classes so wide that similar sets are in the same class or
     in neighbouring ones. For each class pair, sets are dealt into more parts
-    than similar sets can have differences; so some part is equal.
+    than similar sets can have differences; so some part is equal. Parts are
+    ranges of hash values.
     """
 
     def __init__(self, percent: int):
@@ -48,26 +46,39 @@ class Signatures:
             self.bounds.append(self.bounds[-1] * 100 // self.percent + 1)
         return int(np.searchsorted(self.bounds, size, "right")) - 1
 
-    def of(self, shingles: np.ndarray) -> list[np.ndarray]:
-        out = []
+    def _parts(self, scheme: int) -> tuple[int, int]:
+        """Number of parts for sets of classes ``scheme - 1`` and ``scheme``, and how many may be empty.
+
+        An empty part is equal in unrelated sets too. With as many parts more
+        as are likely to be empty, these need no signature.
+        """
+        while len(self.bounds) <= scheme + 1:
+            self.bounds.append(self.bounds[-1] * 100 // self.percent + 1)
+        largest = self.bounds[scheme] + self.bounds[scheme + 1] - 2
+        differences = largest * (100 - self.percent) // (100 + self.percent)
+        if not differences:
+            return 0, 0
+        empty = (differences + 3) * math.exp(-self.bounds[max(scheme - 1, 0)] / (differences + 3))
+        spare = 2 + math.ceil(1.5 * empty + 4 * math.sqrt(empty))
+        return differences + 1 + spare, spare
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """Signatures of a set of sorted hashes."""
+        out = [np.zeros(0, np.uint64)]
         if not len(shingles):
-            return out
+            return out[0]
         own = self._class(len(shingles))
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles), dtype=np.uint64)])
         for scheme in (own, own + 1):
-            while len(self.bounds) <= scheme + 1:
-                self.bounds.append(self.bounds[-1] * 100 // self.percent + 1)
-            largest = self.bounds[scheme + 1] - 1
-            differences = 2 * largest * (100 - self.percent) // (100 + self.percent)
-            if not differences:
+            parts, spare = self._parts(scheme)
+            if not parts:
                 continue
-            parts = differences + 1 + SPARE
-            part = (shingles % np.uint64(parts)).astype(np.int64)
-            sums = np.zeros(parts, np.uint64)
-            np.add.at(sums, part, mix(shingles))
-            signs = mix(sums + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(scheme + 1))
-            filled = np.bincount(part, minlength=parts) > 0
-            out.append(signs[filled] if parts - filled.sum() <= SPARE else signs)
-        return out
+            number = np.arange(parts, dtype=np.uint64)
+            ends = np.append(np.searchsorted(shingles, number * np.uint64(2**64 // parts)), len(shingles))
+            signs = mix(sums[ends[1:]] - sums[ends[:-1]] + number * np.uint64(0x9E3779B97F4A7C15) + np.uint64(scheme + 1))
+            filled = ends[1:] > ends[:-1]
+            out.append(signs[filled] if parts - filled.sum() <= spare else signs)
+        return np.concatenate(out)
 
 
 def find_links(keys: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -157,26 +168,33 @@ def link_similar(docs: DataFrame, percent: int = 90, n: int = 3, key: str = "doc
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, signatures = WordHashes(), Signatures(percent)
+        hashes = WordHashes()
         for batch in small_batches(batches):
-            sizes, digests, signs = [], [], []
+            sizes, digests = [], []
             for value in batch["text"].to_pylist():
                 shingles = shingle_set(hashes.of(spaced_words(value)), n)
-                found = signatures.of(shingles)
                 sizes.append(len(shingles))
                 digests.append(blake2b(shingles.tobytes(), digest_size=16).digest())
-                signs.append(np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signs, pa.list_(pa.int64()))],
-                ["key", "size", "digest", "signs"],
-            )
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())], ["key", "size", "digest"])
 
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
-    sets = stored(texts.mapInArrow(describe, "key long, size long, digest binary, signs array<long>"), "shingle-sets")
-    unique = stored(sets.where("size > 0").groupBy("digest").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("signs").alias("signs")), "distinct-sets")
-    signs = unique.where("key is not null").select("key", F.explode("signs").alias("sign"))
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, signatures = WordHashes(), Signatures(percent)
+        for batch in small_batches(batches):
+            found = [signatures.of(shingle_set(hashes.of(spaced_words(value)), n)) for value in batch["text"].to_pylist()]
+            keys = np.repeat(batch["key"].to_numpy(), [len(signs) for signs in found])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate(found).view(np.int64))], ["key", "sign"])
 
-    clusters = stored(components(_candidates(signs, "key")).withColumnRenamed("node", "key"), "clusters")
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
+    sets = stored(texts.mapInArrow(describe, "key long, size long, digest binary"), "shingle-sets")
+    unique = stored(sets.where("size > 0").groupBy("digest").agg(F.min("key").alias("key"), F.first("size").alias("size")), "distinct-sets")
+    # Signatures take more room than the texts, so they are made again when needed. The filter
+    # lets few copies of a set through; those have no candidates of their own.
+    bits = filter_bits(unique.count())
+    first = might_hold(bloom_filter(unique, "key", bits), F.col("key"), bits)
+    signs = texts.where(F.col("key").isNotNull() & first).mapInArrow(sign, "key long, sign long")
+
+    found = _candidates(signs, "key").distinct().join(unique.select(F.col("key").alias("a")), "a", "left_semi")
+    clusters = stored(components(found).withColumnRenamed("node", "key"), "clusters")
     links, cut = _search_clusters(texts, unique, clusters, n, percent, block, pairs=False)
     if cut:
         groups = components(links)
