@@ -29,8 +29,11 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    linked = link_similar(docs)
+    """Keep the document with the smallest id of every group of near copies.
+
+    Near copies share at least 80% of their runs of five words.
+    """
+    linked = link_similar(docs, percent=80, n=5)
     dropped = linked.where("doc_id != component_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 

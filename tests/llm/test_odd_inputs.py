@@ -16,7 +16,7 @@ from clusterframe.llm.language import fit_languages, identify_language
 from clusterframe.llm.licenses import scan_licenses
 from clusterframe.llm.mixing import mix_sources
 from clusterframe.llm.shards import pack, shard_documents
-from clusterframe.llm.similar import find_links, link_similar
+from clusterframe.llm.similar import Signatures, find_links, link_similar
 from clusterframe.llm.tokens import PieceCounter, count_tokens
 from clusterframe.llm.urls import judge_urls
 
@@ -126,6 +126,30 @@ def test_links_equal_all_pairs():
         assert found == root
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_signature(percent):
+    draw, signatures, compared = np.random.default_rng(3), Signatures(percent), 0
+    for size in np.exp(draw.uniform(1, 8, 1500)).astype(int):
+        whole = np.unique(draw.integers(0, 2**64, size, dtype=np.uint64))
+        kept = draw.permutation(whole)[draw.integers(0, size * (100 - percent) // 100 + 1):]
+        added = draw.integers(0, 2**64, max(0, len(kept) * 100 // percent - size), dtype=np.uint64)
+        other = np.unique(np.concatenate([kept, added]))
+        if 100 * len(kept) >= percent * (len(whole) + len(added)) and len(other) + len(whole) > 2 * len(kept):
+            compared += 1
+            assert len(np.intersect1d(signatures.of(whole), signatures.of(other)))
+    assert compared > 500
+
+
+def test_near_copies_leave_the_pipeline(spark, data_root):
+    words = [f"w{i}" for i in range(100)]
+    near, far = words.copy(), words.copy()
+    near[30] = near[60] = "other"
+    far[20] = far[50] = far[80] = "other"
+    rows = [(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far)), (4, None), (5, None)]
+    kept = corpus_pipeline.one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), data_root)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4, 5]
+
+
 def test_large_clusters_are_searched_in_parts(spark):
     words = [f"w{i}" for i in range(60)]
     rows = [(i, " ".join([*words, f"end{i}"])) for i in range(40)] + [(99, " ".join(words[::-1]))]
