@@ -94,7 +94,8 @@ def find_links(keys: list[int], sets: list[np.ndarray], percent: int) -> list[tu
     sets, keys = [sets[i] for i in order], [keys[i] for i in order]
     sizes = np.array([len(s) for s in sets])
     values, ids = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)[np.argsort(ids, kind="stable")]
+    ids = ids.astype(np.int32)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[np.argsort(ids, kind="stable")]
     ends = np.cumsum(np.bincount(ids, minlength=len(values)))
     lengths = np.diff(ends, prepend=0)
     places = np.split(ids, np.cumsum(sizes)[:-1])
@@ -198,7 +199,7 @@ def link_similar(docs: DataFrame, percent: int = 90, n: int = 3, key: str = "doc
     links, cut = _search_clusters(texts, unique, clusters, n, percent, block, pairs=False)
     if cut:
         groups = components(links)
-        open_ = clusters.join(cut_roots(unique, clusters, block), "root", "left_semi")
+        open_ = clusters.join(cut_roots(unique, clusters, block, block), "root", "left_semi")
         label = F.coalesce(F.col("g"), F.col("key"))
         named = open_.join(groups.select(F.col("node").alias("key"), F.col("root").alias("g")), "key", "left").select("key", label.alias("label"))
         again = components(_candidates(signs.join(named, "key"), "label")).withColumnRenamed("node", "key")
@@ -212,10 +213,10 @@ def link_similar(docs: DataFrame, percent: int = 90, n: int = 3, key: str = "doc
     )
 
 
-def cut_roots(unique: DataFrame, clusters: DataFrame, block: int) -> DataFrame:
-    """Clusters with more than ``block`` shingles, and into how many parts they go."""
+def cut_roots(unique: DataFrame, clusters: DataFrame, block: int, part: int) -> DataFrame:
+    """Clusters with more than ``block`` shingles, and into how many parts of about ``part`` they go."""
     weights = clusters.join(unique.select("key", "size"), "key").groupBy("root").agg(F.sum("size").alias("weight"))
-    return weights.where(F.col("weight") > block).select("root", F.ceil(F.col("weight") / block).cast("int").alias("parts"))
+    return weights.where(F.col("weight") > block).select("root", F.ceil(F.col("weight") / part).cast("int").alias("parts"))
 
 
 def _search_clusters(texts: DataFrame, unique: DataFrame, clusters: DataFrame, n: int, percent: int, block: int, pairs: bool) -> tuple[DataFrame, bool]:
@@ -223,8 +224,9 @@ def _search_clusters(texts: DataFrame, unique: DataFrame, clusters: DataFrame, n
 
     A large cluster goes into parts. With ``pairs`` every two parts are
     searched together; otherwise each part with the cluster's first document.
+    Either way a search holds about ``block`` shingles.
     """
-    large = stored(cut_roots(unique, clusters, block), "large-clusters")
+    large = stored(cut_roots(unique, clusters, block, max(1, block // 2) if pairs else block), "large-clusters")
     placed = clusters.join(large, "root", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     own = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     every = F.sequence(F.lit(0), F.col("parts") - 1)
