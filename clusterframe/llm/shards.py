@@ -99,23 +99,19 @@ def pack(sizes: list[int], shards: int) -> list[int]:
 def shard_documents(docs: DataFrame, shards: int = 24, key: str = "doc_id", text: str = "text", bundles: int = 4096) -> DataFrame:
     """Give every row a shard, equal texts the same one, and a place in it.
 
-    Returns ``key`` with ``size`` (UTF-8 bytes plus 8), ``text_crc32``,
-    ``shard`` and ``slot``. A null text counts as an empty one. Repeated rows
-    get slots of their own.
+    Adds ``size`` (UTF-8 bytes plus 8), ``text_crc32``, ``shard`` and ``slot``
+    to the columns of ``docs``; columns of these names are replaced. A null
+    text counts as an empty one. Repeated rows get slots of their own.
 
     Groups of equal texts are indivisible. Groups of at least a 256th of a
     shard are packed one by one, at most 256 a shard; smaller groups are first
     bundled by their hash. So the packer sees a bounded list however
-    many documents there are, and only small rows are shuffled.
+    many documents there are. It works on small rows; the texts move once, to
+    their place in a shard, and not at all if they are not selected.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = stored(
-        docs.select(
-            F.col(key), (F.octet_length(whole) + F.lit(8)).cast("long").alias("size"),
-            F.crc32(whole).alias("text_crc32"), F.xxhash64(whole).alias("_group"),
-        ),
-        "shard-rows",
-    )
+    size, group = (F.octet_length(whole) + F.lit(8)).cast("long").alias("size"), F.xxhash64(whole).alias("_group")
+    rows = stored(docs.select(F.col(key), size, group), "shard-rows")
     bundle = F.pmod(F.col("_group"), F.lit(bundles))
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     groups = stored(rows.groupBy("_group").agg(F.sum("size").alias("size")), "shard-groups")
@@ -128,26 +124,32 @@ def shard_documents(docs: DataFrame, shards: int = 24, key: str = "doc_id", text
     single = spark.createDataFrame([(k, s) for (k, _), s in zip(sorted(alone), shard_of)], "_group long, _alone int")
     bundled = [(b, s) for (b, _), s in zip(sorted(together), shard_of[len(alone):])]
     several = spark.createDataFrame(bundled, "_bundle long, _together int")
-    out = (
-        rows.withColumn("_bundle", bundle)
-        .join(F.broadcast(single), "_group", "left")
-        .join(F.broadcast(several), "_bundle", "left")
-        .withColumn("shard", F.coalesce("_alone", "_together"))
-        .drop("_group", "_bundle", "_alone", "_together")
-    )
-    return number_rows(stored(out, "sharded"), "shard", key)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("_bundle", bundle)
+            .join(F.broadcast(single), "_group", "left")
+            .join(F.broadcast(several), "_bundle", "left")
+            .withColumn("shard", F.coalesce("_alone", "_together"))
+            .drop("_group", "_bundle", "_alone", "_together")
+        )
+
+    kept = [F.col(c) for c in docs.columns if c not in ("size", "text_crc32", "shard", "slot")]
+    whole_rows = docs.select(*kept, size, F.crc32(whole).alias("text_crc32"), group)
+    return number_rows(placed(whole_rows), placed(rows), "shard", key)
 
 
-def number_rows(rows: DataFrame, group: str, key: str, parts: int = 256) -> DataFrame:
+def number_rows(rows: DataFrame, keys: DataFrame, group: str, key: str, parts: int = 256) -> DataFrame:
     """Add ``slot``: gapless numbers from 0 within each group.
 
     A group is numbered in ``parts`` parts at once; the counts of the parts
-    before it are added to each.
+    before it are added to each. They are taken from ``keys``, which has the
+    group and key of every row.
     """
     part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
     rows = rows.withColumn("_part", part)
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.groupBy(group, "_part").agg(F.count("*").alias("_n"))
+    counts = keys.groupBy(group, part.alias("_part")).agg(F.count("*").alias("_n"))
     first = counts.withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     inside = Window.partitionBy(group, "_part").orderBy(key)
     return (

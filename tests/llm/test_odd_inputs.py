@@ -167,6 +167,15 @@ def test_packing_is_tight():
     assert len(set(pack([5, 5, 5], 24))) == 3 and pack([], 4) == []
 
 
+def test_shards_hold_the_documents(spark, docs):
+    got = shard_documents(docs, 3)
+    assert set(got.columns) == {*docs.columns, "text_crc32"}
+    columns = ["doc_id", "text", "lang", "source", "n_chars"]
+    assert sorted(map(tuple, got.select(columns).collect()), key=str) == sorted(ROWS, key=str)
+    slots = sorted((r["shard"], r["slot"]) for r in got.select("shard", "slot").collect())
+    assert len(set(slots)) == len(ROWS) and all(s == 0 or (k, s - 1) in slots for k, s in slots)
+
+
 def best_count(text, scores, unknown):
     """Pieces of the best path, longest last piece first among equals."""
     best = [(0.0, 0)]
