@@ -3,6 +3,7 @@ texts, ties, repeated rows and extra columns with the operators' own names."""
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -215,6 +216,30 @@ def test_domain_prefers_its_own_words(spark):
     assert all(math.isfinite(s) for s in score.values())
 
 
+def test_domain_counts_every_word_and_pair(spark):
+    random.seed(4)
+    texts = [[f"w{int(10 ** random.uniform(0, 8))}" for _ in range(random.randrange(300))] for _ in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING").repartition(3)
+    target = spark.range(0, 300, 3).withColumnRenamed("id", "doc_id")
+    counts = [(Counter(w for t in part for w in t), Counter(p for t in part for p in zip(t, t[1:]))) for part in (texts, texts[::3])]
+    distinct, size = len(counts[0][0]) + 1, counts[1][0].total()
+    assert distinct > 20_000
+
+    def loss(text, model, scale, own):
+        word, pair = ({k: max(0, (c[k] - own * n) * scale) for k, n in Counter(of).items()} for c, of in zip(model, (text, zip(text, text[1:]))))
+        single = {w: (n + 1) / (size - own * scale * len(text) + distinct) for w, n in word.items()}
+        rest = sum(math.log((pair[a, b] + 2 * single[b]) / (max(word[a], pair[a, b]) + 2)) for a, b in zip(text, text[1:]))
+        return -(math.log(single[text[0]]) + rest) / len(text)
+
+    for chunk_words in (1 << 22, 5000):
+        for row in score_domain(docs, target, chunk_words=chunk_words).collect():
+            i, text = row["doc_id"], texts[row["doc_id"]]
+            assert row["n_words"] == len(text)
+            if text:
+                assert row["loss_corpus"] == pytest.approx(loss(text, counts[0], size / counts[0][0].total(), 1))
+                assert row["loss_target"] == pytest.approx(loss(text, counts[1], 1, int(i % 3 == 0)))
+
+
 def test_pipeline_stages_on_odd_rows(spark, data_root, docs, empty):
     for table in (docs, empty):
         kept = table.select(*SCHEMA.replace(",", "").split()[::2], "key", "size")
