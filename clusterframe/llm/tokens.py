@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -38,6 +39,10 @@ class PieceCounter:
     one whose last piece is longest wins at every position, as in the
     tokenizers that write such vocabularies. A character without piece costs
     ten less than the lowest score and counts as one token per UTF-8 byte.
+
+    A text is cut before a space unless some piece has that space after the
+    same character, so no piece can span a cut: with pieces for runs of
+    spaces, a run stays whole, together with the word after it.
     """
 
     LIMIT = 300_000
@@ -49,6 +54,8 @@ class PieceCounter:
         self.found.make_automaton()
         self.unknown = min(scores.values()) - 10.0
         self.known: dict[str, int] = {}
+        joined = re.escape("".join(sorted({p[i - 1] for p in scores for i in range(1, len(p)) if p[i] == SPACE})))
+        self.cut = re.compile(f"{SPACE}(?<![{joined}]{SPACE})" if joined else SPACE)
 
     def _word(self, word: str) -> int:
         """Viterbi over the matches, which come by their end, longest first."""
@@ -82,12 +89,12 @@ class PieceCounter:
         return count[-1]
 
     def count(self, text: str | None) -> int:
-        """Tokens of a whole text; each word starts with its space, the first one too."""
+        """Tokens of a whole text, which gets one more space in front."""
         if not text:
             return 0
-        words = text.replace(SPACE, " ").split(" ")
+        words = self.cut.split(SPACE + text.replace(" ", SPACE))[1:]
         known, total = self.known, 0
-        for word in words[1:] if not words[0] else words:
+        for word in words:
             n = known.get(word)
             if n is None:
                 if len(known) >= self.LIMIT:

@@ -197,10 +197,16 @@ def test_token_counts_equal_a_plain_search():
     random.seed(1)
     for _ in range(40):
         pieces = {"▁": -4.0} | {"".join(random.choices("ab▁é", k=random.randrange(1, 5))): -float(random.randrange(1, 6)) for _ in range(12)}
-        pieces = {p: s for p, s in pieces.items() if "▁" not in p[1:]}
         counter = PieceCounter(pieces)
-        text = "".join(random.choices("abcé", k=15))
-        assert counter.count(text) == best_count("▁" + text, pieces, counter.unknown)
+        for letters in ("abcé", "abcé  "):
+            text = "".join(random.choices(letters, k=15))
+            assert counter.count(text) == best_count("▁" + text.replace(" ", "▁"), pieces, counter.unknown)
+
+
+def test_runs_of_spaces_are_one_token():
+    counter = PieceCounter({"▁": -3.0, "▁" * 4: -4.0, "▁" * 16: -5.0, "▁total": -6.0, "▁sum": -6.0, "sum": -7.0})
+    assert counter.count("total" + " " * 17 + "sum") == 3
+    assert counter.count(" total") == 2 and counter.count("    sum") == 2
 
 
 def test_domain_prefers_its_own_words(spark):
