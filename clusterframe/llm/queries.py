@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from clusterframe.llm.benchmark import match_items
 from clusterframe.llm.copies import find_copies
 from clusterframe.llm.domain import score_domain
+from clusterframe.llm.infilling import example_digest, fill_in_middle, frame_texts
 from clusterframe.llm.language import fit_languages, identify_language
 from clusterframe.llm.licenses import scan_licenses
 from clusterframe.llm.mixing import mix_sources
 from clusterframe.llm.shards import shard_documents
 from clusterframe.llm.similar import link_similar
 from clusterframe.llm.tokens import count_tokens, piece_scores
+from clusterframe.llm.toxicity import fit_toxicity, score_toxicity
 from clusterframe.llm.urls import judge_urls
+from clusterframe.llm.whitening import fit_whitening, whiten
 from clusterframe.sources.tables import load_table
 
 
@@ -87,3 +90,40 @@ BLOCKED = ["example.com/en/", "net/es/", "net/fr/"]
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and the rule that says so."""
     return judge_urls(load_table(spark, data_dir, "pages").select("page_id", "url"), ALLOWED, BLOCKED).drop("url")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests that prove the round trip."""
+    made = fill_in_middle(frame_texts(load_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        example_digest("output").alias("output_sha256"), example_digest("output", F.col("form")).alias("restored_sha256"),
+    )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight directions of the greatest variance, one row for each.
+
+    ``deviation`` is null where it exceeds 64 bits, from about three million rows on.
+    """
+    vectors = load_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, components=8, scale=1024, offset=100_000)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(explained, F.col("i")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones.
+
+    Documents whose id has a CRC-32 that leaves 1 when divided by 3 are held
+    out of training, so accuracy can be measured on them.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labelled = docs.where(~F.col("held_out")).join(load_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    scored = score_toxicity(docs, fit_toxicity(labelled))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
