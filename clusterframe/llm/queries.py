@@ -124,6 +124,6 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    labelled = docs.where(~F.col("held_out")).join(load_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = score_toxicity(docs, fit_toxicity(labelled))
+    model = fit_toxicity(docs.where(~F.col("held_out")), load_table(spark, data_dir, "labels"))
+    scored = score_toxicity(docs, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

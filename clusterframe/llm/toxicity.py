@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clusterframe.functions.hashing import keyed_uniform
 from clusterframe.llm.shared import shared
 from clusterframe.llm.stored import stored
 from clusterframe.llm.words import letter_words, small_batches
@@ -31,15 +32,16 @@ ADDRESSING = frozenset("you your youre u ur".split())
 
 
 def allowed_edits(term: str) -> int:
-    """Misspellings of short words are too often other words."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+    """One wrong, missing, further or swapped letter; misspelled short words are too often other words."""
+    return 0 if len(term) < 5 else 1
 
 
 class MisspellingAutomaton:
     """Levenshtein automata of many terms, intersected with a trie of them.
 
     A state is the set of trie nodes that the letters so far can lead to, with
-    the fewest edits for each. States and their successors are remembered, so
+    the fewest edits for each; a pair of a letter and a node waits for the
+    second of two swapped letters. States and their successors are remembered, so
     common beginnings of words are worked out once, and most words end early
     in the empty state.
     """
@@ -72,13 +74,14 @@ class MisspellingAutomaton:
 
     def _number(self, reached: dict[int, int]) -> int:
         """The state of these nodes and all that skipping letters of a term adds."""
-        open_ = list(reached.items())
+        open_ = [(node, edits) for node, edits in reached.items() if type(node) is int]
         while open_:
             node, edits = open_.pop()
-            for child in self.children[node].values():
-                if edits < min(self.most[child], reached.get(child, 9) - 1):
-                    reached[child] = edits + 1
-                    open_.append((child, edits + 1))
+            if edits < self.most[node]:
+                for child in self.children[node].values():
+                    if edits < min(self.most[child], reached.get(child, 9) - 1):
+                        reached[child] = edits + 1
+                        open_.append((child, edits + 1))
         state = frozenset(reached.items())
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
@@ -87,16 +90,26 @@ class MisspellingAutomaton:
         return self.numbers[state]
 
     def _step(self, state: int, letter: str) -> int:
-        reached: dict[int, int] = {}
+        reached: dict[int | tuple[str, int], int] = {}
 
-        def reach(node: int, edits: int) -> None:
-            if edits <= self.most[node] and edits < reached.get(node, 9):
-                reached[node] = edits
+        def reach(node: int, edits: int, after: str | None = None) -> None:
+            place = (after, node) if after else node
+            if edits <= self.most[node] and edits < reached.get(place, 9):
+                reached[place] = edits
 
         for node, edits in self.states[state]:
-            reach(node, edits + 1)
-            for own, child in self.children[node].items():
-                reach(child, edits + (own != letter))
+            if type(node) is tuple:
+                if node[0] == letter:
+                    reach(node[1], edits)
+            elif edits == self.most[node]:
+                if letter in self.children[node]:
+                    reach(self.children[node][letter], edits)
+            else:
+                reach(node, edits + 1)
+                for own, child in self.children[node].items():
+                    reach(child, edits + (own != letter))
+                    if letter in self.children[child] and own != letter:
+                        reach(self.children[child][letter], edits + 1, own)
         self.next[state][letter] = found = self._number(reached)
         return found
 
@@ -110,7 +123,7 @@ class MisspellingAutomaton:
             state = self._step(state, letter) if following is None else following
             if not self.states[state]:
                 return None
-        ends = [(edits, self.term[node]) for node, edits in self.states[state] if self.term[node] and edits <= allowed_edits(self.term[node])]
+        ends = [(edits, self.term[node]) for node, edits in self.states[state] if type(node) is int and self.term[node] and edits <= allowed_edits(self.term[node])]
         return min(ends)[::-1] if ends else None
 
 
@@ -120,7 +133,8 @@ class ToxicityModel:
 
     ``terms`` has each term's weight as it stands and misspelled; ``ordinary``
     are words that look like misspelled terms and are not. ``other`` is the
-    weight of any further word.
+    weight of any further word. A quoted term counts ``quoted`` of its weight;
+    the ``window`` words before a term tell who speaks.
     """
 
     prior: float
@@ -128,7 +142,7 @@ class ToxicityModel:
     terms: dict[str, tuple[float, float]] = field(default_factory=dict)
     ordinary: frozenset[str] = frozenset()
     quoted: float = 0.1
-    window: int = 6
+    window: int = 3
 
     def weigh(self, word: str, automaton: MisspellingAutomaton) -> float:
         """The weight of a word, 0 if it is no term."""
@@ -140,8 +154,8 @@ class ToxicityModel:
     def is_abuse(self, words: list[str], i: int, in_quotes: bool) -> bool:
         """Whether word ``i`` is said to somebody rather than quoted, judging by the words around it."""
         before = words[max(0, i - self.window) : i]
-        reported = in_quotes or not REPORTING.isdisjoint(before[-3:])
-        return not reported or (not in_quotes and not ADDRESSING.isdisjoint(before[-3:]))
+        reported = in_quotes or not REPORTING.isdisjoint(before)
+        return not reported or (not in_quotes and not ADDRESSING.isdisjoint(before))
 
     def context_shares(self, text: str, terms: set[str]) -> dict[str, float]:
         """How much of each term's weight counts: all if it is used as abuse anywhere."""
@@ -167,18 +181,26 @@ def _ratio(toxic: float, clean: float, sizes: tuple[int, int], caution: float) -
     return math.log(toxic / sizes[0]) - math.log(clean / sizes[1]) - caution * math.sqrt(1 / toxic + 1 / clean)
 
 
-def fit_toxicity(docs: DataFrame, text: str = "text", toxic: str = "toxic", least_texts: int = 3, max_terms: int = 20_000) -> ToxicityModel:
-    """Learn the lexicon from texts labelled 1 (toxic) or 0.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", sample_rows: int = 100_000, least_texts: int = 3, max_terms: int = 20_000) -> ToxicityModel:
+    """Learn the lexicon from documents that ``labels`` marks 1 (toxic) or 0.
 
-    Rows without text or label are left out, and copies of a text count once.
-    A word becomes a term if at least ``least_texts`` toxic texts have it and
-    it is, with good certainty, more than e times as frequent there; the
-    ``max_terms`` in most toxic texts are kept. How far a misspelling counts is learned from
-    words that resemble the term and are in one text only. Without texts of
-    both labels the model knows no terms.
+    At most about ``sample_rows`` labels are used, drawn by a hash of their key;
+    texts stay where they are. Rows without text, key or label are left out,
+    and copies of a text count once. A word becomes a term if at least
+    ``least_texts`` toxic texts have it and it is, with good certainty, more
+    than e times as frequent there; the ``max_terms`` in most toxic texts are
+    kept. How far a misspelling counts is learned from words that resemble the
+    term and are in one text only. Without texts of both labels the model
+    knows no terms.
     """
-    rows = docs.select(F.col(text).cast("binary").alias("text"), F.col(toxic).cast("int").alias("toxic")).where("text IS NOT NULL AND toxic IN (0, 1)")
-    texts = stored(rows.groupBy(F.xxhash64("text").alias("hash"), F.sha2("text", 256).alias("sha")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")).select("text", "toxic"), "labelled-texts")
+    marked = labels.select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic")).where("key IS NOT NULL AND toxic IN (0, 1)")
+    rows = marked.count()
+    if rows > sample_rows:
+        marked = marked.where(keyed_uniform(7, "toxicity sample", "key") < sample_rows / rows)
+    named = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text")).where("text IS NOT NULL")
+    copies = named.join(F.broadcast(marked), "key").groupBy(F.xxhash64("text")).agg(F.min("key").alias("key"), F.max("toxic").alias("toxic"))
+    chosen = stored(copies.select("key", "toxic"), "labelled-texts")
+    texts = named.join(F.broadcast(chosen), "key").select("text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
@@ -195,7 +217,7 @@ def fit_toxicity(docs: DataFrame, text: str = "text", toxic: str = "toxic", leas
                 seen.clear()
         yield flush()
 
-    n_toxic, n_texts = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    n_toxic, n_texts = chosen.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     model = ToxicityModel(math.log((n_toxic + 0.5) / (n_texts - n_toxic + 0.5)) if n_texts else 0.0)
     if not 0 < n_toxic < n_texts:
         return model
@@ -245,18 +267,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = sent()
         automaton, weights = MisspellingAutomaton(list(known.terms)), {}
+        plain: set[bytes] = set()
         for batch in small_batches(batches):
             scores, found = [], []
             for value in batch.to_pylist():
                 words, hits = _lower_words(value), {}
-                for word in words:
-                    weight = weights.get(word)
-                    if weight is None:
-                        if len(weights) > 500_000:
-                            weights.clear()
-                        weights[word] = weight = known.weigh(word.decode(), automaton)
+                for word in words - plain:
+                    weight = weights.get(word) or known.weigh(word.decode(), automaton)
                     if weight:
-                        hits[word.decode()] = weight
+                        weights[word] = hits[word.decode()] = weight
+                    else:
+                        plain.add(word)
+                if len(plain) + len(weights) > 1_000_000:
+                    plain.clear()
+                    weights.clear()
                 total = known.prior + known.other * (len(words) - len(hits))
                 if hits:
                     shares = known.context_shares(value.decode("utf-8", "replace").lower(), set(hits))
