@@ -1,4 +1,4 @@
-"""Keeping a table in memory for the length of one fit."""
+"""Keeping a table: in memory for the length of one fit, or in the work folder."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from clusterframe.session import new_run_dir
+
 
 def is_cached(df: DataFrame) -> bool:
     """Whether some caller has already persisted this table."""
@@ -26,3 +28,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once into the shared work folder and read it back.
+
+    Later jobs read the files instead of recomputing the plan, also after an
+    executor is lost.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from clusterframe.functions.hashing import keyed_uniform
 from clusterframe.functions.vectors import UNROLL_LIMIT, nearest_center
+from clusterframe.operators.assign import assign
 from clusterframe.operators.wide import costs_of_models
 
 
 def wcss(points: DataFrame, centers: Sequence[Sequence[float]], features: str = "features") -> DataFrame:
     """One row ``wcss DOUBLE, n BIGINT``: summed squared distance of every
-    row to its nearest center (0 for no rows) and the row count."""
-    nearest = nearest_center(features, centers)
-    return points.select(nearest["sq_dist"].alias("sq_dist")).agg(
+    row to its nearest center (0 for no rows) and the row count. Without
+    centers no row has a distance."""
+    return assign(points, centers, features).agg(
         F.coalesce(F.sum("sq_dist"), F.lit(0.0)).alias("wcss"),
         F.count(F.lit(1)).alias("n"),
     )
@@ -78,8 +79,7 @@ def sampled_wcss(points: DataFrame, centers: Sequence[Sequence[float]], fraction
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     kept = points.where(keyed_uniform(seed, "sampled_wcss", key) < F.lit(fraction))
-    nearest = nearest_center(features, centers)
-    return kept.select(nearest["sq_dist"].alias("sq_dist")).agg(
+    return assign(kept, centers, features).agg(
         (F.coalesce(F.sum("sq_dist"), F.lit(0.0)) / F.lit(float(fraction))).alias("wcss_est"),
         F.count(F.lit(1)).alias("n_sampled"),
     )

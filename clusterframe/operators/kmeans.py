@@ -1,4 +1,4 @@
-"""k-means fitting with k-means++-style seeding, restarts and a k sweep.
+"""k-means fitting with scalable k-means++ seeding, restarts and a k sweep.
 
 Starting centers are hash-based draws, so a fit depends on seed and data and
 not on how the rows are partitioned. Restarts advance together, one scan per
@@ -15,11 +15,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clusterframe.functions.vectors import UNROLL_LIMIT
 from clusterframe.operators.caching import cached
-from clusterframe.operators.centers import collect_centers, sample_centers, spread_centers
+from clusterframe.operators.centers import collect_centers, sample_centers
 from clusterframe.operators.costs import wcss_many
-from clusterframe.operators.lloyd import lloyd
+from clusterframe.operators.lloyd import coordinate_columns, lloyd
 from clusterframe.operators.multi import MOVE_TOL, best_of_many, lloyd_many
+from clusterframe.operators.seeding import spread_centers_many
 from clusterframe.operators.split import holdout_split
 
 
@@ -36,10 +38,17 @@ def kmeans(points: DataFrame, k: int, max_iter: int = 20, seed: int = 1, feature
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    start = spread_centers(points, k, seed, features)
-    if not start:
+    first = points.select(features).first()
+    if first is None:
         return []
-    return lloyd(points, start, stop="shift", tol=MOVE_TOL, max_iter=max_iter, features=features).centers
+    data, columns = points.select(features), None
+    if first[0] is not None and k * len(first[0]) <= UNROLL_LIMIT:
+        # The rows are parsed once and kept as plain columns for seeding and fitting.
+        data, columns = coordinate_columns(points, len(first[0]), features)
+    with cached(data):
+        vectors = data.select(F.array(*columns).alias(features)) if columns else data
+        start = spread_centers_many(vectors, k, [seed], features)[0]
+        return lloyd(data, start, stop="shift", tol=MOVE_TOL, max_iter=max_iter, features=features, columns=columns).centers
 
 
 @dataclass
@@ -69,7 +78,7 @@ def kmeans_best_of(points: DataFrame, k: int, max_iter: int = 10, runs: int = 3,
     with cached(points.select(features)) as data:
         seeds = [derive_seed(seed, r) for r in range(runs)]
         if trainer == "kmeans":
-            fitted = lloyd_many(data, [spread_centers(data, k, s, features) for s in seeds], max_iter, features)
+            fitted = lloyd_many(data, spread_centers_many(data, k, seeds, features), max_iter, features)
         else:
             fitted = [lloyd_trainer(data, k, max_iter, s, features) for s in seeds]
         costs = wcss_many(cost_points if cost_points is not None else data, fitted, features)

@@ -35,18 +35,31 @@ class LloydResult:
     history: list[dict] = field(default_factory=list)
 
     def history_table(self, spark: SparkSession) -> DataFrame:
-        """``iteration, cost, cost_delta, shift, centers`` per round."""
+        """``iteration, cost, cost_delta, shift, centers, converged`` per round.
+
+        ``converged`` is true for a last round that met the stopping rule."""
         rows = [
-            (h["iteration"], h["cost"], h["cost_delta"], h["shift"], h["centers"])
+            (h["iteration"], h["cost"], h["cost_delta"], h["shift"], h["centers"], self.converged and h is self.history[-1])
             for h in self.history
         ]
         return spark.createDataFrame(
             rows,
             "iteration INT, cost DOUBLE, cost_delta DOUBLE, shift DOUBLE, "
-            "centers ARRAY<ARRAY<DOUBLE>>",
+            "centers ARRAY<ARRAY<DOUBLE>>, converged BOOLEAN",
         )
 
 
+def coordinate_columns(points: DataFrame, d: int, features: str = "features") -> tuple[DataFrame, list[str]]:
+    """The vectors as one double column per coordinate, and the columns' names.
+
+    A cache stores these as primitive columns, scanned without decoding an
+    array per row.
+    """
+    columns = [f"_x{i}" for i in range(d)]
+    checked = points.selectExpr(f"{checked_vector_sql(features, d)} AS _f")
+    return checked.selectExpr(*[f"_f[{i}] AS _x{i}" for i in range(d)]), columns
+
+
 def lloyd(
     points: DataFrame,
     init: Sequence[Sequence[float]],
@@ -55,32 +68,30 @@ def lloyd(
     max_iter: int = 100,
     features: str = "features",
     fixed_rounds: int | None = None,
+    columns: list[str] | None = None,
 ) -> LloydResult:
     """Run Lloyd rounds until the stopping rule or ``max_iter``.
 
     ``fixed_rounds`` runs exactly that many rounds instead. Each round
     assigns to the current centers, records the cost of that assignment and
     moves every center to the mean of its members (a center without members
-    stays).
+    stays). Without starting centers there is nothing to run. ``columns``
+    name one double column per coordinate if ``points`` has these instead of
+    vectors (small center sets only).
     """
     if stop not in ("cost", "shift"):
         raise ValueError("stop must be 'cost' or 'shift'")
     if tol is None:
         tol = 0.1 if stop == "cost" else 1e-7
     centers = [list(map(float, c)) for c in init]
-    d = len(centers[0])
-    columns = None
-    if is_cached(points):
-        data = points
-    elif unrolled(centers):
-        # Small center sets read one double column per coordinate: the
-        # cache stores them as primitive columns, scanned without decoding
-        # an array per row.
-        columns = [f"_x{i}" for i in range(d)]
-        checked = points.selectExpr(f"{checked_vector_sql(features, d)} AS _f")
-        data = checked.selectExpr(*[f"_f[{i}] AS _x{i}" for i in range(d)])
-    else:
-        data = points.select(features)
+    if not centers:
+        return LloydResult([], 0, True)
+    data = points
+    if columns is None and not is_cached(points):
+        if unrolled(centers):
+            data, columns = coordinate_columns(points, len(centers[0]), features)
+        else:
+            data = points.select(features)
     history: list[dict] = []
     previous = math.inf
     converged = False

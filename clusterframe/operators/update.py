@@ -38,6 +38,8 @@ def update_step(points: DataFrame, centers: Sequence[Sequence[float]], features:
 
     ``columns`` names one double column per coordinate to read instead of
     the array column (small center sets only)."""
+    if not centers:
+        return ClusterUpdate([], [], [])
     k, d = len(centers), len(centers[0])
     if columns is not None and unrolled(centers):
         nearest = F.expr(nearest_center_sql(features, centers, columns))

@@ -21,15 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterframe.operators.assign import assign
+from clusterframe.operators.caching import written
 from clusterframe.operators.centers import centers_table, collect_centers
 from clusterframe.operators.costs import wcss_many
-from clusterframe.operators.factors import Factors, factorize
+from clusterframe.operators.factors import Factors, factorize, predicted
 from clusterframe.operators.factors import attach_catalog as join_catalog
 from clusterframe.operators.kmeans import kmeans_best_of, sweep_k
+from clusterframe.operators.products import top_products
 from clusterframe.operators.ranking import top_per_cluster
+from clusterframe.operators.split import holdout_split
 from clusterframe.operators.stats import column_stats
 from clusterframe.plans.catalog import read_movie_catalog
-from clusterframe.plans.ratings import current
+from clusterframe.plans.ratings import catalog_titles, current
 from clusterframe.session import work_dir
 from clusterframe.sources import versioned
 
@@ -221,6 +224,85 @@ def cluster_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recommend_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` catalogued titles each user has not rated and would rate
+    highest: ``user_id, rank, item_id, title, tag_text, score``."""
+    f = factors(spark, data_dir)
+    # A user's ratings are as many as the catalog has items, at most.
+    rated = current(spark, data_dir).groupBy(F.col("user_id").alias("id")).agg(F.collect_list("item_id").alias("excluded"))
+    catalog = read_movie_catalog(spark, data_dir).select("item_id", "title", "tag_text")
+    items = f.items.join(catalog.select(F.col("item_id").alias("id")), "id", "left_semi")
+    top = top_products(f.users.join(rated, "id", "left"), items, n)
+    return top.join(catalog, "item_id").select(F.col("id").alias("user_id"), "rank", "item_id", "title", "tag_text", "score")
+
+
+def similar_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` catalogued titles whose factors point most nearly the same way:
+    ``item_id, title, rank, similar_id, similar_title, similarity``."""
+    titles = catalog_titles(spark, data_dir)
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    units = (
+        factors(spark, data_dir).items.join(titles.select(F.col("item_id").alias("id")), "id", "left_semi")
+        .withColumn("_length", length).where("_length > 0")
+        .select("id", F.transform("features", lambda x: x / F.col("_length")).alias("features"), F.array("id").alias("excluded"))
+    )
+    top = top_products(units, units, n).select(F.col("id").alias("item_id"), "rank", F.col("item_id").alias("similar_id"), F.col("score").alias("similarity"))
+    other = titles.select(F.col("item_id").alias("similar_id"), F.col("title").alias("similar_title"))
+    return top.join(titles, "item_id").join(other, "similar_id").select(
+        "item_id", "title", "rank", "similar_id", "similar_title", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "similarity")).alias("similarity")
+    )
+
+
+def holdout_error(spark: SparkSession, ratings: DataFrame, rank: int = RANK, max_iter: int = ALS_ITERATIONS, reg: float = REGULARIZATION, seed: int = DEFAULT_SEED, split_seed: int = 123) -> DataFrame:
+    """Root mean squared error on the 40% of current ratings that a factor
+    model did not see: ``n_train, n_test, n_scored, rmse, mean_rmse``.
+
+    A rating is scored if its user and its item have training ratings.
+    ``mean_rmse`` is the error of always guessing the mean training rating.
+    Both are null when nothing is scored.
+    """
+    pairs = ratings.select("user_id", "item_id", "rating", F.struct("user_id", "item_id").alias("_pair"))
+    folded = written(holdout_split(pairs, "_pair", (0.6, 0.4), split_seed).drop("_pair"), "rating-folds")
+    train, test = (folded.where(F.col("fold") == i).drop("fold") for i in (0, 1))
+    n_train, mean = train.agg(F.count("*"), F.avg("rating")).first()
+    n_test = test.count()
+    if not n_train:
+        return spark.createDataFrame([(0, n_test, 0, None, None)], HOLDOUT_SCHEMA)
+    scored = predicted(test, factorize(spark, train, rank, max_iter, reg, seed))
+    miss = F.col("prediction") - F.col("rating")
+    plain = F.lit(mean) - F.col("rating")
+    return scored.agg(
+        F.lit(n_train).cast("long").alias("n_train"), F.lit(n_test).cast("long").alias("n_test"), F.count("*").alias("n_scored"),
+        F.sqrt(F.avg(miss * miss)).alias("rmse"), F.sqrt(F.avg(plain * plain)).alias("mean_rmse"),
+    )
+
+
+HOLDOUT_SCHEMA = "n_train BIGINT, n_test BIGINT, n_scored BIGINT, rmse DOUBLE, mean_rmse DOUBLE"
+
+
+def rating_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the factor model predicts current ratings it has not seen."""
+    return holdout_error(spark, current(spark, data_dir))
+
+
+def group_tastes(users: DataFrame, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Ratings per user cluster and genre: ``cluster, tag, n_ratings, n_users, mean_rating``.
+
+    Ratings are first summed per user and genre. So each user is one row
+    when users are counted, and an item that everybody rates is no hot key.
+    """
+    tags = catalog.select("item_id", F.explode("tags").alias("tag"))
+    per_user = ratings.join(tags, "item_id").groupBy("user_id", "tag").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    return per_user.join(users.select("user_id", "cluster"), "user_id").groupBy("cluster", "tag").agg(
+        F.sum("n").alias("n_ratings"), F.count("*").alias("n_users"), (F.sum("total") / F.sum("n")).alias("mean_rating")
+    )
+
+
+def user_group_tastes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how highly the members of each user cluster rate each genre."""
+    return group_tastes(user_factor_clusters(spark, data_dir), current(spark, data_dir), read_movie_catalog(spark, data_dir))
+
+
 REPORT_SCHEMA = (
     "section STRING, side STRING, k INT, dim INT, cluster INT, rank INT, "
     "item_id BIGINT, title STRING, tag_text STRING, value DOUBLE"

@@ -32,8 +32,11 @@ from clusterframe.operators.costs import (
     wcss as cost_table,
 )
 from clusterframe.operators.kmeans import kmeans, kmeans_best_of, sweep_k
-from clusterframe.operators.lloyd import lloyd
+from clusterframe.operators.lloyd import LloydResult, lloyd
+from clusterframe.operators.outliers import outlier_points as find_outliers
 from clusterframe.operators.ranking import top_per_cluster as top_members
+from clusterframe.operators.scaling import fit_scaler, scaled
+from clusterframe.operators.silhouette import silhouette_by_cluster as separation
 from clusterframe.operators.split import holdout_split as split_folds
 from clusterframe.operators.stats import column_stats as dim_stats
 from clusterframe.operators.update import update_centers as update_table
@@ -42,7 +45,6 @@ from clusterframe.sources.sinks import read_assignments, write_assignments as wr
 from clusterframe.sources.tables import file_lines
 from clusterframe.sources.vectors import (
     Parsed,
-    fixed_length,
     parse_coordinate_points as parse_coords,
     parse_csv_vectors as parse_csv,
     parse_point_lines as parse_points,
@@ -51,6 +53,7 @@ from clusterframe.sources.vectors import (
 POINTS_FILE = "points.tsv"
 POINTS_DIM = 8
 SCORES_FILE = "scores.txt"
+SCORES_DIM = 3
 COORDS_FILE = "coords.csv"
 SPEND_FILES = ("spend_train.csv", "spend_test.csv")
 SPEND_DIM = 8
@@ -164,7 +167,9 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- Lloyd fits
 
-def _lloyd_report(spark: SparkSession, valid: DataFrame, result) -> DataFrame:
+def _lloyd_report(spark: SparkSession, valid: DataFrame, result, path: str) -> DataFrame:
+    """Final centers with sizes; the history is kept at ``<path>-history``."""
+    keep_report(path, history=result.history_table(spark))
     sizes = sizes_and_costs(spark, assign(valid, result.centers), len(result.centers))
     meta = spark.createDataFrame(
         [(j, c, result.rounds, result.converged) for j, c in enumerate(result.centers)],
@@ -175,18 +180,33 @@ def _lloyd_report(spark: SparkSession, valid: DataFrame, result) -> DataFrame:
     )
 
 
-def lloyd_cost_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_stop_fit(valid: DataFrame) -> LloydResult:
     """Lloyd from the test centers until the cost changes by at most 0.1."""
+    return lloyd(valid, test_centers(valid), stop="cost", tol=0.1, max_iter=100)
+
+
+def lloyd_cost_stop(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Final centers of ``cost_stop_fit``: ``cluster, center, size, rounds, converged``.
+
+    Cost, cost change, shift and centers of every round are kept at
+    ``<path>-history`` (default: in the work folder)."""
     valid = points(spark, data_dir).valid
-    result = lloyd(valid, test_centers(valid), stop="cost", tol=0.1, max_iter=100)
-    return _lloyd_report(spark, valid, result)
+    return _lloyd_report(spark, valid, cost_stop_fit(valid), path or new_run_dir(spark, "lloyd_cost_stop"))
+
+
+def lloyd_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every round of ``cost_stop_fit``: ``round, cost, cost_change, shift, centers``."""
+    history = cost_stop_fit(points(spark, data_dir).valid).history_table(spark)
+    return history.selectExpr("iteration AS round", "cost", "cost_delta AS cost_change", "shift", "centers")
 
 
-def lloyd_shift_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lloyd from the test centers until the centers move at most 1e-7."""
+def lloyd_shift_stop(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Lloyd from the test centers until the centers move at most 1e-7.
+
+    The history is kept as by ``lloyd_cost_stop``."""
     valid = points(spark, data_dir).valid
     result = lloyd(valid, test_centers(valid), stop="shift", tol=1e-7, max_iter=100)
-    return _lloyd_report(spark, valid, result)
+    return _lloyd_report(spark, valid, result, path or new_run_dir(spark, "lloyd_shift_stop"))
 
 
 def representative_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,10 +218,10 @@ def representative_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("cluster", "rank", "line_id", "features", "sq_dist")
 
 
-def keep_report(path: str, **tables: DataFrame) -> None:
+def keep_report(path: str, mode: str = "error", **tables: DataFrame) -> None:
     """Write what a job reports beside its result, each table to ``<path>-<name>``."""
     for name, table in tables.items():
-        table.write.parquet(f"{path}-{name}")
+        table.write.mode(mode).parquet(f"{path}-{name}")
 
 
 def kmeans_text_export(spark: SparkSession, data_dir: str, k: int = 6, seed: int = DEFAULT_SEED, path: str | None = None) -> DataFrame:
@@ -218,16 +238,17 @@ def kmeans_text_export(spark: SparkSession, data_dir: str, k: int = 6, seed: int
     return result.labelled
 
 
-def kmeans_2d_columns(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED, path: str | None = None) -> DataFrame:
+def kmeans_2d_columns(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED, path: str | None = None, mode: str = "error") -> DataFrame:
     """Cluster the (x, y) points of ``coords.csv`` until the centers stop
-    moving; export the points as text to a new folder ``path``. Keeps history
-    and quarantine beside it. Returns ``cluster, center, size``."""
+    moving; export the points as text to the folder ``path``. An existing
+    folder is replaced only with ``mode="overwrite"``. Keeps history and
+    quarantine beside it. Returns ``cluster, center, size``."""
     from clusterframe.plans.exports import cluster_columns
 
     parsed = parse_coords(file_lines(spark, data_dir, COORDS_FILE))
     out = path or new_run_dir(spark, "kmeans_2d_columns")
-    result = cluster_columns(spark, parsed.valid, k, seed, out)
-    keep_report(out, history=result.fit.history_table(spark), quarantine=parsed.quarantine)
+    result = cluster_columns(spark, parsed.valid, k, seed, out, mode)
+    keep_report(out, mode, history=result.fit.history_table(spark), quarantine=parsed.quarantine)
     return result.centers
 
 
@@ -241,10 +262,12 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 6, max_iter: int = 2
     return centers_table(spark, centers).join(sizes.select("cluster", "size"), "cluster")
 
 
-def kmeans_best_of_runs(spark: SparkSession, data_dir: str, k: int = 6, max_iter: int = 10, runs: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+def kmeans_best_of_runs(spark: SparkSession, data_dir: str, k: int = 6, max_iter: int = 10, runs: int = 3, seed: int = DEFAULT_SEED, path: str | None = None) -> DataFrame:
     """Costs of three seeded restarts and which one is kept:
-    ``run, wcss, chosen``."""
+    ``run, wcss, chosen``. The kept run's centers, the model, are written to
+    ``<path>-centers`` (default: in the work folder)."""
     best = kmeans_best_of(points(spark, data_dir).valid, k, max_iter, runs, seed)
+    keep_report(path or new_run_dir(spark, "kmeans_best_of_runs"), centers=centers_table(spark, best.centers))
     rows = [(r, best.costs[r], r == best.chosen) for r in range(runs)]
     return spark.createDataFrame(rows, "run INT, wcss DOUBLE, chosen BOOLEAN")
 
@@ -281,10 +304,15 @@ def probe_report(spark: SparkSession, valid: DataFrame, probes: DataFrame, k: in
     return FitReport(labels, centers_table(spark, centers), train_wcss)
 
 
-def fit_and_probe(spark: SparkSession, valid: DataFrame, probes: DataFrame, k: int = 6, max_iter: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
+def fit_and_probe(spark: SparkSession, parsed: Parsed, probes: DataFrame, k: int = 6, max_iter: int = 20, seed: int = DEFAULT_SEED, path: str | None = None) -> DataFrame:
     """Probe labels and training cost:
-    ``probe_id, features, cluster, sq_dist, train_wcss``."""
-    return probe_report(spark, valid, probes, k, max_iter, seed).labels
+    ``probe_id, features, cluster, sq_dist, train_wcss``.
+
+    The fitted centers and the training lines that could not be used are kept
+    at ``<path>-centers`` and ``<path>-quarantine`` (default: in the work folder)."""
+    report = probe_report(spark, parsed.valid, probes, k, max_iter, seed)
+    keep_report(path or new_run_dir(spark, "fit_and_probe"), centers=report.centers, quarantine=parsed.quarantine)
+    return report.labels
 
 
 def tier_rows(spark: SparkSession, valid: DataFrame, k: int = 3, max_iter: int = 50, seed: int = DEFAULT_SEED) -> FitReport:
@@ -301,7 +329,7 @@ def team_tiers(spark: SparkSession, data_dir: str, k: int = 3, max_iter: int = 5
 
     Centers with the total cost, and the quarantine, are kept at ``<path>-centers``
     and ``<path>-quarantine`` (default: in the work folder)."""
-    parsed = parse_points(file_lines(spark, data_dir, SCORES_FILE), " ", 3)
+    parsed = parse_points(file_lines(spark, data_dir, SCORES_FILE), " ", SCORES_DIM)
     fit = tier_rows(spark, parsed.valid, k, max_iter, seed)
     centers = fit.centers.withColumn("total_wcss", F.lit(fit.wcss))
     keep_report(path or new_run_dir(spark, "team_tiers"), centers=centers, quarantine=parsed.quarantine)
@@ -318,8 +346,7 @@ def _spend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Valid length-8 training and test spend vectors."""
-    parsed, _headers = parse_csv(_spend_lines(spark, data_dir), "Channel")
-    valid = fixed_length(parsed, SPEND_DIM).valid
+    valid = parse_csv(_spend_lines(spark, data_dir), "Channel", SPEND_DIM)[0].valid
     train = valid.where(F.col("file") == SPEND_FILES[0]).select("line_id", "features")
     test = valid.where(F.col("file") == SPEND_FILES[1]).select("line_id", "features")
     return train, test
@@ -344,8 +371,7 @@ class SpendScore:
 def score_spend(spark: SparkSession, lines: DataFrame, k: int = 4, max_iter: int = 20, seed: int = DEFAULT_SEED) -> SpendScore:
     """Parse both spend files (``line_id, file, line``), fit the cheapest of
     three runs on the training file and label every valid test line."""
-    parsed, _headers = parse_csv(lines, "Channel")
-    fixed = fixed_length(parsed, SPEND_DIM)
+    fixed, _headers = parse_csv(lines, "Channel", SPEND_DIM)
     train = fixed.valid.where(F.col("file") == SPEND_FILES[0]).select("line_id", "features")
     test = fixed.valid.where(F.col("file") == SPEND_FILES[1]).select("line_id", "features")
     best = kmeans_best_of(train, k, max_iter, 3, seed)
@@ -375,6 +401,48 @@ def spend_holdout_wcss(spark: SparkSession, data_dir: str, k: int = 4, max_iter:
     )
 
 
+# ------------------------------------------------- looking into clusters
+
+def silhouette_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the test-center clusters are separated: ``cluster, size, silhouette``."""
+    return separation(spark, assigned_points(spark, data_dir))
+
+
+def outlier_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points farther from their test center than 99% of its cluster:
+    ``line_id, cluster, features, sq_dist``."""
+    return find_outliers(spark, assigned_points(spark, data_dir).select("line_id", "cluster", "features", "sq_dist"))
+
+
+def standardize_spend_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend vectors of both files on the scale of the training file:
+    ``line_id, file, features``. Without training vectors there are no rows."""
+    valid = parse_csv(_spend_lines(spark, data_dir), "Channel", SPEND_DIM)[0].valid
+    scaler = fit_scaler(valid.where(F.col("file") == SPEND_FILES[0]), SPEND_DIM)
+    if not scaler:
+        return valid.select("line_id", "file", "features").where("false")
+    return valid.select("line_id", "file", scaled(scaler).alias("features"))
+
+
+def fitted_centers_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Models behind the probe labels, team tiers and spend segments:
+    ``model, cluster, center, size, wcss, train_wcss``. Sizes and costs are
+    those of each job's training lines."""
+    teams = parse_points(file_lines(spark, data_dir, SCORES_FILE), " ", SCORES_DIM).valid
+    valid, (spend, _test) = points(spark, data_dir).valid, spend_vectors(spark, data_dir)
+    models = {
+        "fit_and_probe": (valid, kmeans(valid, 6, 20, seed)),
+        "team_tiers": (teams, kmeans(teams, 3, 50, seed)),
+        "train_and_score": (spend, spend_model(spend, 4, 20, seed)),
+    }
+    rows = []
+    for name, (lines, centers) in models.items():
+        sizes = {r["cluster"]: r for r in sizes_and_costs(spark, assign(lines, centers), len(centers)).collect()}
+        total = sum(r["wcss"] for r in sizes.values())
+        rows += [(name, j, c, sizes[j]["size"], sizes[j]["wcss"], total) for j, c in enumerate(centers)]
+    return spark.createDataFrame(rows, "model STRING, cluster INT, center ARRAY<DOUBLE>, size BIGINT, wcss DOUBLE, train_wcss DOUBLE")
+
+
 # --------------------------------------------------------------- sinks
 
 def write_assignments(spark: SparkSession, data_dir: str, path: str | None = None, mode: str = "error") -> DataFrame:

@@ -7,13 +7,16 @@ team can watch the share of unusable lines and rows over time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clusterframe.operators import ratings as R
 from clusterframe.plans import points as P
+from clusterframe.session import new_run_dir
 from clusterframe.sources.tables import file_lines, load_table
-from clusterframe.sources.vectors import fixed_length, parse_coordinate_points, parse_csv_vectors, parse_point_lines
+from clusterframe.sources.vectors import parse_coordinate_points, parse_csv_vectors, parse_point_lines
 
 
 def _counted(source: str, quarantine: DataFrame) -> DataFrame:
@@ -36,9 +39,8 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("file").isin(*P.SPEND_FILES))
         .select("line_id", "file", "line")
     )
-    parsed, headers = parse_csv_vectors(spend, "Channel")
-    fixed = fixed_length(parsed, P.SPEND_DIM)
-    parts.append(_counted("spend files", fixed.quarantine))
+    parsed, headers = parse_csv_vectors(spend, "Channel", P.SPEND_DIM)
+    parts.append(_counted("spend files", parsed.quarantine))
     parts.append(
         headers.groupBy().agg(F.count(F.lit(1)).alias("n")).select(
             F.lit("spend files").alias("source"), F.lit("header line").alias("reason"), "n"
@@ -52,6 +54,34 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def rejected_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Lines that no clustering job can use, as they were sent: ``line_id, file, line, reason``.
+
+    They are written to the new folder ``path`` (default: in the work folder)
+    as Parquet. ``<path>-counts`` says for each file how many lines it has and
+    how many of them are headers, rejected and used. Each file is read once:
+    its filter reaches the Parquet scan, and its lines are counted on the way.
+    """
+    files = {
+        P.POINTS_FILE: lambda lines: parse_point_lines(lines, "\t", P.POINTS_DIM),
+        P.SCORES_FILE: lambda lines: parse_point_lines(lines, " ", P.SCORES_DIM),
+        P.COORDS_FILE: parse_coordinate_points,
+    } | {file: lambda lines: parse_csv_vectors(lines, "Channel", P.SPEND_DIM)[0] for file in P.SPEND_FILES}
+    counts, parts = {}, []
+    for file, parse in files.items():
+        counts[file] = Observation(file)
+        header = F.contains("line", F.lit("Channel")) if file in P.SPEND_FILES else F.lit(False)
+        lines = file_lines(spark, data_dir, file).observe(counts[file], F.count("*").alias("lines"), F.count_if(header).alias("headers"))
+        parts.append(parse(lines).quarantine.select("line_id", F.lit(file).alias("file"), "line", "reason"))
+    path = path or new_run_dir(spark, "rejected_lines")
+    reduce(DataFrame.unionByName, parts).write.parquet(path)
+    rejected = spark.read.parquet(path)
+    bad = {r["file"]: r["count"] for r in rejected.groupBy("file").count().collect()}
+    rows = [(f, o.get["lines"], o.get["headers"], bad.get(f, 0), o.get["lines"] - o.get["headers"] - bad.get(f, 0)) for f, o in counts.items()]
+    spark.createDataFrame(rows, "file STRING, lines BIGINT, headers BIGINT, rejected BIGINT, used BIGINT").write.parquet(f"{path}-counts")
+    return rejected
+
+
 # ------------------------------------------ SQL statements (DuckDB)
 
 _DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"

@@ -92,8 +92,8 @@ def parse_point_lines(lines: DataFrame, sep: str = "\t", d: int = 8) -> Parsed:
     return _split(parsed, ["line_id", "features"])
 
 
-def parse_csv_vectors(lines: DataFrame, header_token: str | None = "Channel") -> tuple[Parsed, DataFrame]:
-    """Parse comma-separated numbers into variable-length vectors.
+def parse_csv_vectors(lines: DataFrame, header_token: str | None = "Channel", d: int | None = None) -> tuple[Parsed, DataFrame]:
+    """Parse comma-separated numbers into vectors, of length ``d`` only if it is given.
 
     Lines containing ``header_token`` (case-sensitive) are headers and are
     dropped wherever they appear. Other lines split on commas; every field is
@@ -128,7 +128,8 @@ def parse_csv_vectors(lines: DataFrame, header_token: str | None = "Channel") ->
             "length": "size(features)",
             "reason": "CASE WHEN line IS NULL OR size(fields) = 0 THEN 'blank' "
             f"WHEN exists(fields, x -> NOT {is_decimal_sql('x')}) THEN 'not a number' "
-            "WHEN exists(features, x -> x IS NULL) THEN 'not finite' END",
+            "WHEN exists(features, x -> x IS NULL) THEN 'not finite' "
+            + (f"WHEN size(features) != {d} THEN 'ragged' END" if d is not None else "END"),
         },
     )
     return _split(parsed, ["line_id", *extra, "features", "length"]), headers
@@ -156,15 +157,3 @@ def parse_coordinate_points(lines: DataFrame, columns: tuple[int, int] = (1, 2),
     )
     return _split(parsed, ["line_id", "features"])
 
-
-def fixed_length(parsed: Parsed, d: int) -> Parsed:
-    """Move vectors whose length is not ``d`` to the quarantine."""
-    ragged = parsed.valid.where(f"size(features) != {d}").selectExpr(
-        "line_id",
-        "array_join(transform(features, x -> CAST(x AS STRING)), ',') AS line",
-        "'ragged' AS reason",
-    )
-    return Parsed(
-        parsed.valid.where(f"size(features) = {d}"),
-        parsed.quarantine.unionByName(ragged),
-    )

@@ -15,7 +15,7 @@ from clusterframe.operators.stats import column_stats, total_and_mean
 from clusterframe.operators.update import update_step
 from clusterframe.sources.catalog import movie_catalog
 from clusterframe.sources.sinks import read_assignments, write_assignments
-from clusterframe.sources.vectors import fixed_length, parse_coordinate_points, parse_csv_vectors, parse_point_lines
+from clusterframe.sources.vectors import parse_coordinate_points, parse_csv_vectors, parse_point_lines
 
 # Made-up scores of twelve teams in three rounds: three loose groups, two repeated rows.
 TEAM_SCORES = [
@@ -153,8 +153,9 @@ def test_csv_vectors_headers_and_dropped_fields(spark):
     assert vectors(parsed.valid) == [[1.0, 20.0, 300.0], [2.0, 25.0, 310.0], [1.0, 300.0], [3.0, 4.0, 5.0]]
     reasons = {r["line"]: r["reason"] for r in parsed.quarantine.collect()}
     assert reasons == {"channel,a,b": "not a number", "": "blank"}
-    fixed = fixed_length(parsed, 3)
+    fixed, _ = parse_csv_vectors(lines, "Channel", 3)
     assert fixed.valid.count() == 3 and fixed.quarantine.count() == 3
+    assert {r["line"] for r in fixed.quarantine.where("reason = 'ragged'").collect()} == {"1,,300"}
 
 
 def test_point_line_quarantine_reasons(spark):
