@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import heapq
-import math
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import groupby
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clusterframe.llm.bloom import bloom_filter, filter_bits, might_hold
 from clusterframe.llm.components import components
+from clusterframe.llm.shared import shared
 from clusterframe.llm.stored import stored
 from clusterframe.llm.words import WordHashes, mix, small_batches, spaced_words
 
@@ -29,56 +29,52 @@ def shingle_set(hashes: np.ndarray, n: int) -> np.ndarray:
     return np.unique(runs)
 
 
-class Signatures:
-    """Hashes of which two sets share at least one when they are similar enough.
+class CommonShingles:
+    """How common shingles are, as far as it is known from one bit table a level.
 
-    Sizes fall into classes so wide that similar sets are in the same class or
-    in neighbouring ones. For each class pair, sets are dealt into more parts
-    than similar sets can have differences; so some part is equal. Parts are
-    ranges of hash values.
+    The first table marks shingles of several sets, the next ones those of
+    many. A crowded table also marks others; that costs time and loses nothing.
     """
 
-    def __init__(self, percent: int):
-        self.percent, self.bounds = percent, [1]
+    #: A shingle is on a level if at least so many sets have it.
+    LEVELS = (2, 8, 64)
 
-    def _class(self, size: int) -> int:
-        while self.bounds[-1] <= size * 100 // self.percent + 1:
-            self.bounds.append(self.bounds[-1] * 100 // self.percent + 1)
-        return int(np.searchsorted(self.bounds, size, "right")) - 1
+    def __init__(self, bits: int, tables: list[np.ndarray]):
+        self.bits, self.tables = bits, tables
 
-    def _parts(self, scheme: int) -> tuple[int, int]:
-        """Number of parts for sets of classes ``scheme - 1`` and ``scheme``, and how many may be empty.
+    def levels(self, shingles: np.ndarray) -> np.ndarray:
+        """0 for shingles of one set only, then one more for each level."""
+        at = shingles >> np.uint64(65 - self.bits.bit_length())
+        word, bit = (at >> np.uint64(6)).astype(np.int64), at & np.uint64(63)
+        return sum((table[word] >> bit & np.uint64(1)).astype(np.int64) for table in self.tables)
 
-        An empty part is equal in unrelated sets too. With as many parts more
-        as are likely to be empty, these need no signature.
+    def signatures(self, shingles: np.ndarray, percent: int) -> np.ndarray:
+        """Shingles of which two sets share at least one when they are similar enough.
+
+        All sets are put in the same order, rare shingles first. Sets that have
+        ``percent`` of their shingles in common can't differ in all of their
+        first ones. Shingles that no other set has are left out.
         """
-        while len(self.bounds) <= scheme + 1:
-            self.bounds.append(self.bounds[-1] * 100 // self.percent + 1)
-        largest = self.bounds[scheme] + self.bounds[scheme + 1] - 2
-        differences = largest * (100 - self.percent) // (100 + self.percent)
-        if not differences:
-            return 0, 0
-        empty = (differences + 3) * math.exp(-self.bounds[max(scheme - 1, 0)] / (differences + 3))
-        spare = 2 + math.ceil(1.5 * empty + 4 * math.sqrt(empty))
-        return differences + 1 + spare, spare
-
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        """Signatures of a set of sorted hashes."""
-        out = [np.zeros(0, np.uint64)]
-        if not len(shingles):
-            return out[0]
-        own = self._class(len(shingles))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles), dtype=np.uint64)])
-        for scheme in (own, own + 1):
-            parts, spare = self._parts(scheme)
-            if not parts:
-                continue
-            number = np.arange(parts, dtype=np.uint64)
-            ends = np.append(np.searchsorted(shingles, number * np.uint64(2**64 // parts)), len(shingles))
-            signs = mix(sums[ends[1:]] - sums[ends[:-1]] + number * np.uint64(0x9E3779B97F4A7C15) + np.uint64(scheme + 1))
-            filled = ends[1:] > ends[:-1]
-            out.append(signs[filled] if parts - filled.sum() <= spare else signs)
-        return np.concatenate(out)
+        levels = self.levels(shingles)
+        differing = len(shingles) - -(-percent * len(shingles) // 100)
+        first = np.lexsort((shingles, levels))[: differing + 1]
+        return shingles[first[levels[first] > 0]]
+
+
+def _common_shingles(shingles: DataFrame) -> CommonShingles:
+    """Count the sets that have each ``shingle`` and mark the repeated ones."""
+    counts = stored(shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "repeated-shingles")
+    bits = filter_bits(counts.count())
+    at = F.shiftrightunsigned("shingle", 65 - bits.bit_length())
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(F.lit(63)).cast("int"))
+    tables = []
+    for least in CommonShingles.LEVELS:
+        marks = counts.where(F.col("n") >= least).select(F.shiftright(at, 6).alias("word"), mask.alias("mask"))
+        words = marks.groupBy("word").agg(F.bit_or("mask").alias("mask")).toArrow()
+        table = np.zeros(bits >> 6, np.uint64)
+        table[words["word"].to_numpy()] = words["mask"].to_numpy().view(np.uint64)
+        tables.append(table)
+    return CommonShingles(bits, tables)
 
 
 def find_links(keys: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -161,8 +157,8 @@ def link_similar(docs: DataFrame, percent: int = 90, n: int = 3, key: str = "doc
     texts without words have an empty set and are linked with nothing. Repeated
     rows have equal answers; a row without key gets the component of its text.
 
-    Equal sets are joined first, however many there are. Sets that share a
-    signature form clusters, which the inverted-list search splits into linked
+    Equal sets are joined first, however many there are. Sets that share one
+    of their rarest shingles form clusters, which the inverted-list search splits into linked
     groups. Clusters of more than ``block`` shingles are searched in parts that
     all hold the cluster's first document. Only what may still link different
     groups after that is searched again, in all pairs of parts.
@@ -178,21 +174,28 @@ def link_similar(docs: DataFrame, percent: int = 90, n: int = 3, key: str = "doc
                 digests.append(blake2b(shingles.tobytes(), digest_size=16).digest())
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())], ["key", "size", "digest"])
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, signatures = WordHashes(), Signatures(percent)
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in small_batches(batches):
-            found = [signatures.of(shingle_set(hashes.of(spaced_words(value)), n)) for value in batch["text"].to_pylist()]
-            keys = np.repeat(batch["key"].to_numpy(), [len(signs) for signs in found])
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate(found).view(np.int64))], ["key", "sign"])
+            found = [shingle_set(hashes.of(spaced_words(value)), n) for value in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["shingle"])
 
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
     sets = stored(texts.mapInArrow(describe, "key long, size long, digest binary"), "shingle-sets")
     unique = stored(sets.where("size > 0").groupBy("digest").agg(F.min("key").alias("key"), F.first("size").alias("size")), "distinct-sets")
-    # Signatures take more room than the texts, so they are made again when needed. The filter
-    # lets few copies of a set through; those have no candidates of their own.
+    # The filter lets few copies of a set through; those have no candidates of their own.
     bits = filter_bits(unique.count())
-    first = might_hold(bloom_filter(unique, "key", bits), F.col("key"), bits)
-    signs = texts.where(F.col("key").isNotNull() & first).mapInArrow(sign, "key long, sign long")
+    first = texts.where(F.col("key").isNotNull() & might_hold(bloom_filter(unique, "key", bits), F.col("key"), bits))
+    common = shared(docs.sparkSession, _common_shingles(first.mapInArrow(list_shingles, "shingle long")))
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, known = WordHashes(), common()
+        for batch in small_batches(batches):
+            found = [known.signatures(shingle_set(hashes.of(spaced_words(value)), n), percent) for value in batch["text"].to_pylist()]
+            keys = np.repeat(batch["key"].to_numpy(), [len(signs) for signs in found])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate(found).view(np.int64))], ["key", "sign"])
+
+    signs = stored(first.mapInArrow(sign, "key long, sign long"), "signatures")
 
     found = _candidates(signs, "key").distinct().join(unique.select(F.col("key").alias("a")), "a", "left_semi")
     clusters = stored(components(found).withColumnRenamed("node", "key"), "clusters")

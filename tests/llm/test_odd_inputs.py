@@ -17,7 +17,7 @@ from clusterframe.llm.language import fit_languages, identify_language
 from clusterframe.llm.licenses import scan_licenses
 from clusterframe.llm.mixing import mix_sources
 from clusterframe.llm.shards import pack, shard_documents
-from clusterframe.llm.similar import Signatures, find_links, link_similar
+from clusterframe.llm.similar import CommonShingles, find_links, link_similar
 from clusterframe.llm.tokens import PieceCounter, count_tokens
 from clusterframe.llm.urls import judge_urls
 
@@ -129,7 +129,10 @@ def test_links_equal_all_pairs():
 
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_a_signature(percent):
-    draw, signatures, compared = np.random.default_rng(3), Signatures(percent), 0
+    draw, compared = np.random.default_rng(3), 0
+    # Any levels will do, as long as no shared shingle counts as unique.
+    everything, some = np.full(64, 2**64 - 1, np.uint64), draw.integers(0, 2**64, (2, 64), dtype=np.uint64)
+    common = CommonShingles(64 * 64, [everything, *some])
     for size in np.exp(draw.uniform(1, 8, 1500)).astype(int):
         whole = np.unique(draw.integers(0, 2**64, size, dtype=np.uint64))
         kept = draw.permutation(whole)[draw.integers(0, size * (100 - percent) // 100 + 1):]
@@ -137,7 +140,7 @@ def test_similar_sets_share_a_signature(percent):
         other = np.unique(np.concatenate([kept, added]))
         if 100 * len(kept) >= percent * (len(whole) + len(added)) and len(other) + len(whole) > 2 * len(kept):
             compared += 1
-            assert len(np.intersect1d(signatures.of(whole), signatures.of(other)))
+            assert len(np.intersect1d(common.signatures(whole, percent), common.signatures(other, percent)))
     assert compared > 500
 
 
