@@ -10,6 +10,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +27,16 @@ PRIOR = 2.0
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Unsigned integers by their bytes, lowest first, without bytes that are zero in all."""
+    """Unsigned integers by their bytes, lowest first, without bytes that are zero in all.
+
+    Most counts are small, so they compress to a few bits each.
+    """
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return bytes([width]) + zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    found = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    found = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
     values = np.zeros((found.shape[1], 8), np.uint8)
     values[:, : data[0]] = found.T
     return values.reshape(-1).view("<u8")
