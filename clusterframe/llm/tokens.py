@@ -17,19 +17,22 @@ SPACE = "▁"
 def piece_scores(path: str, offset: int = 300) -> dict[str, float]:
     """Pieces of a SentencePiece vocabulary file with log-probabilities.
 
-    ``path`` is the file. Files of merge-based vocabularies hold ranks, not
-    probabilities, so a piece's probability follows Zipf's law with an offset:
-    proportional to 1 / (rank + ``offset``). With the default the counts of
-    multilingual prose are within a few percent of the merges' own. Control
-    and byte pieces never match text and are left out.
+    ``path`` is the file. Unigram vocabularies hold log-probabilities, which are
+    used as they are. Merge-based ones hold ranks, that is whole numbers, so a
+    piece's probability follows Zipf's law with an offset: proportional to
+    1 / (rank + ``offset``). With the default the counts of multilingual prose
+    are within a few percent of the merges' own. Control and byte pieces never
+    match text and are left out.
     """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     special = (model.is_control, model.is_byte, model.is_unknown, model.is_unused)
-    ids = [i for i in range(len(model)) if not any(test(i) for test in special)]
-    ids.sort(key=lambda i: (-model.get_score(i), i))
-    return {model.id_to_piece(i): -math.log(rank + offset) for rank, i in enumerate(ids)}
+    scores = {i: model.get_score(i) for i in range(len(model)) if not any(test(i) for test in special)}
+    if any(score % 1 for score in scores.values()):
+        return {model.id_to_piece(i): score for i, score in scores.items()}
+    ranked = sorted(scores, key=lambda i: (-scores[i], i))
+    return {model.id_to_piece(i): -math.log(rank + offset) for rank, i in enumerate(ranked)}
 
 
 class PieceCounter:

@@ -24,14 +24,18 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
-def rule_keys(host: Column, path: Column) -> Column:
+def rule_keys(host: Column, path: Column, most_labels: int, most_slashes: int) -> Column:
     """Every key a rule for this URL could have, longest first.
 
     A key is the host or a parent domain, followed by the path up to one of
     its slashes. Of keys of equal length the one with the longer host is first.
+    No rule has more than ``most_labels`` parts in its host or ``most_slashes``
+    slashes, so longer keys are left out: a URL has at most as many keys as
+    the product of both, however long it is.
     """
-    labels, steps = F.split(host, r"\."), F.split(path, "/")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    labels, steps = F.split(host, r"\."), F.split(path, "/", most_slashes + 1)
+    first = F.greatest(F.lit(1), F.size(labels) - (most_labels - 1))
+    domains = F.transform(F.sequence(first, F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     folders = F.transform(F.sequence(F.lit(1), F.size(steps) - 1), lambda i: F.concat(F.array_join(F.slice(steps, 1, i), "/"), F.lit("/")))
     pairs = F.flatten(F.transform(domains, lambda d: F.transform(folders, lambda f: F.struct((-F.length(d) - F.length(f)).alias("a"), (-F.length(d)).alias("b"), F.concat(d, f).alias("key")))))
     keys = F.transform(F.array_sort(pairs), lambda p: p["key"])
@@ -116,7 +120,7 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], unlisted: s
     have an empty host and path, which no rule fits. Columns of these names
     are replaced.
 
-    The keys of all URLs are the universe of two filter cascades, one for the
+    The keys of all URLs that a rule could have are the universe of two filter cascades, one for the
     rules that allow and one for those that block, so looking a key up is
     exact and needs no join.
     """
@@ -125,13 +129,15 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], unlisted: s
     if both := set(allow) & set(block):
         raise ValueError(f"rules that both allow and block: {sorted(both)}")
     spark = pages.sparkSession
-    keyed = rule_keys(url_host(F.col(url)), url_path(F.col(url)))
+    rules = [*allow, *block]
+    longest = max((r.split("/")[0].count(".") + 1 for r in rules), default=1), max((r.count("/") for r in rules), default=1)
+    keyed = rule_keys(url_host(F.col(url)), url_path(F.col(url)), *longest)
     universe = stored(pages.select(F.explode(keyed).alias("key")).distinct(), "url-keys")
-    table = lambda rules: spark.range(1).select(F.explode(F.split(F.lit("\n".join(sorted(set(rules)))), "\n")).alias("key")).where("key != ''")
-    allowed, blocked = (build_cascade(table(rules), universe.union(table([*allow, *block])).distinct()) for rules in (allow, block))
+    table = lambda keys: spark.range(1).select(F.explode(F.split(F.lit("\n".join(sorted(set(keys)))), "\n")).alias("key")).where("key != ''")
+    allowed, blocked = (build_cascade(table(listed), universe.union(table(rules)).distinct()) for listed in (allow, block))
     parts = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     fits = F.filter(
-        F.transform(rule_keys(F.col("host"), F.col("path")), lambda k: F.struct(k.alias("key"), F.when(allowed.holds(k), "allow").when(blocked.holds(k), "block").alias("verdict"))),
+        F.transform(rule_keys(F.col("host"), F.col("path"), *longest), lambda k: F.struct(k.alias("key"), F.when(allowed.holds(k), "allow").when(blocked.holds(k), "block").alias("verdict"))),
         lambda k: k["verdict"].isNotNull(),
     )
     first = parts.withColumn("_rule", F.get(fits, F.lit(0)))

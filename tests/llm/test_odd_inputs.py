@@ -3,6 +3,7 @@ texts, ties, repeated rows and extra columns with the operators' own names."""
 
 import math
 import random
+import struct
 from collections import Counter
 
 import numpy as np
@@ -18,8 +19,8 @@ from clusterframe.llm.licenses import scan_licenses
 from clusterframe.llm.mixing import mix_sources
 from clusterframe.llm.shards import pack, shard_documents
 from clusterframe.llm.similar import CommonShingles, find_links, link_similar
-from clusterframe.llm.tokens import PieceCounter, count_tokens
-from clusterframe.llm.urls import judge_urls
+from clusterframe.llm.tokens import PieceCounter, count_tokens, piece_scores
+from clusterframe.llm.urls import judge_urls, rule_keys, url_host, url_path
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 #: Names that operators use for their results or inside.
@@ -106,6 +107,41 @@ def test_benchmark_passages_are_cut_and_the_rest_stays(spark):
     assert got == {1: f"{kept}. ! {kept}", 2: kept, 4: None}
 
 
+@pytest.mark.parametrize("part_words", [250_000, 64])
+def test_passages_equal_a_plain_search(spark, part_words):
+    """Also with items in several parts, and longer than a part."""
+    random.seed(6)
+    draw = lambda n: [random.choice("abcdé") for _ in range(n)]
+    items = [(f"i{i}", draw(random.choice([2, 6, 8, 150]))) for i in range(8)] + [("none", []), (None, draw(7))]
+    texts = {i: draw(random.randrange(80)) for i in range(60)}
+    windows = {(tuple(w[i : i + 6]), name) for name, w in items if w for i in range(max(1, len(w) - 5))}
+
+    def hits(words):
+        at = [(i, len(w), name) for w, name in windows for i in range(len(words) - len(w) + 1) if tuple(words[i : i + len(w)]) == w]
+        return {i for start, n, _ in at for i in range(start, start + n)}, {name for *_, name in at} - {None}
+
+    rows = [(i, " ".join(w).upper().replace("É", "é")) for i, w in texts.items()]
+    docs = spark.createDataFrame([*rows, *rows[:30], (None, None)], "doc_id BIGINT, text STRING").repartition(3)
+    table = spark.createDataFrame([(name, " ".join(w)) for name, w in items * 2], "item_id STRING, text STRING")
+    got = match_items(docs, table, window=6, part_words=part_words).collect()
+    assert Counter(r["doc_id"] for r in got) == Counter([*texts, *list(texts)[:30], None])
+    for r in got:
+        words = texts.get(r["doc_id"], [])
+        hit, names = hits(words)
+        assert (r["n_words"], r["n_hit"], r["items"]) == (len(words), len(hit), sorted(names))
+        left = (r["clean_text"] or "").lower().split()
+        assert not hits(left)[0] and (r["clean_text"] == r["text"]) == (not hit)
+
+
+@pytest.mark.parametrize("part_words", [250_000, 16])
+def test_no_passage_appears_where_one_is_cut(spark, part_words):
+    passage = [f"p{i}" for i in range(10)]
+    docs = spark.createDataFrame([(" ".join(["before", *passage[:5], *passage, *passage[5:], "after"]),)], "text STRING")
+    items = spark.createDataFrame([("q", " ".join(passage)), ("r", " ".join(f"r{i}" for i in range(40)))], "item_id STRING, text STRING")
+    row = match_items(docs, items, part_words=part_words).first()
+    assert row["n_hit"] == 10 and row["clean_text"].split() == ["before", "after"]
+
+
 def test_links_equal_all_pairs():
     random.seed(3)
     for _ in range(30):
@@ -212,6 +248,41 @@ def test_runs_of_spaces_are_one_token():
     assert counter.count(" total") == 2 and counter.count("    sum") == 2
 
 
+def vocabulary_file(pieces):
+    """A made-up unigram vocabulary in the tokenizer library's file format."""
+    def field(number, value):
+        if isinstance(value, float):
+            return bytes([number << 3 | 5]) + struct.pack("<f", value)
+        head, body = (number << 3 | 2, value) if isinstance(value, bytes) else (number << 3, b"")
+        varint = lambda n: bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
+        return varint(head) + varint(len(value) if isinstance(value, bytes) else value) + body
+
+    entry = lambda piece, score, kind: field(1, field(1, piece.encode()) + field(2, score) + field(3, kind))
+    listed = [entry("<unk>", 0.0, 2), *(entry(f"<0x{i:02X}>", 0.0, 6) for i in range(256)), *(entry(p, s, 1) for p, s in pieces.items())]
+    return b"".join(listed) + field(2, field(3, 1) + field(35, 1)) + field(3, field(1, b"identity") + field(3, 1) + field(4, 0) + field(5, 1))
+
+
+def test_counts_of_a_unigram_vocabulary_equal_the_tokenizer(scratch):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    random.seed(8)
+    pieces = {"▁": -4.5} | {"".join(random.choices("abc▁é", k=random.randrange(1, 5))): -random.uniform(1, 9) for _ in range(60)}
+    path = f"{scratch}/unigram.model"
+    with open(path, "wb") as file:
+        file.write(vocabulary_file(pieces))
+    tokenizer, counter = sentencepiece.SentencePieceProcessor(model_file=path), PieceCounter(piece_scores(path))
+    for _ in range(300):
+        text = "".join(random.choices("aabbcc é", k=random.randrange(1, 60)))
+        assert counter.count(text) == len(tokenizer.encode(text)), text
+
+
+def test_long_urls_have_few_keys(spark):
+    deep, wide = "http://a.net/x/" + "y/" * 4000, "http://" + "a." * 4000 + "net/x/"
+    urls = spark.createDataFrame([(deep,), (wide,), ("http://net/",)], "url STRING")
+    assert [r["rule"] for r in judge_urls(urls, [], ["net/x/"]).collect()] == ["net/x/", "net/x/", None]
+    keys = urls.select(F.size(rule_keys(url_host(F.col("url")), url_path(F.col("url")), 2, 2)).alias("n"))
+    assert [r["n"] for r in keys.collect()] == [4, 4, 1]
+
+
 def test_domain_prefers_its_own_words(spark):
     random.seed(2)
     say = lambda words: " ".join(random.choices(words, k=60))
