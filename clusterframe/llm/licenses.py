@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -43,37 +44,50 @@ NOTICES = (
     Template("cc-by-nc", "licensed under cc by nc 4 0", "licensed under cc by nc"),
     Template("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4"),
 )
-#: Every template has one of these; texts with none are not looked at further.
-_SIGNS = "licen|permission|redistribut"
 
 
-def rare_words(templates: tuple[Template, ...], each: int = 2) -> list[list[tuple[str, int]]]:
-    """The rarest words of every template's key phrase, with their place in the template.
+def _words(text: str) -> list[str]:
+    return re.findall(_WORD, text.translate(str.maketrans(_UPPER, _LOWER)))
 
-    Rarity is the inverse document frequency over all templates.
+
+@dataclass(frozen=True)
+class Entry:
+    """A template in the index: its words, and where its key phrase and rarest words stand."""
+
+    label: str
+    words: list[str]
+    key: range
+    anchors: tuple[int, int]
+
+
+def index_templates(templates: tuple[Template, ...]) -> list[Entry]:
+    """Choose the two rarest words of every template's key phrase.
+
+    Rarity is the inverse document frequency over all templates. A key phrase
+    of one word has it twice.
     """
-    split = [t.text.split() for t in templates]
+    split = [_words(t.text) for t in templates]
     found_in = Counter(w for words in split for w in set(words))
     idf = {w: math.log(len(templates) / n) for w, n in found_in.items()}
-    out = []
+    entries = []
     for template, words in zip(templates, split):
-        key = template.key.split()
-        start = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-        ranked = sorted(range(len(key)), key=lambda i: (-idf[key[i]], i))
-        out.append([(key[i], start + i) for i in ranked[:each]])
-    return out
-
-
-def _is(word: str):
-    return lambda x: x["word"] == F.lit(word)
+        key = _words(template.key)
+        start = next((i for i in range(len(words)) if key and words[i : i + len(key)] == key), None)
+        if start is None:
+            raise ValueError(f"the key phrase of a template must be part of it: {template.key!r}")
+        places = range(start, start + len(key))
+        ranked = sorted(places, key=lambda i: (-idf[words[i]], i))
+        entries.append(Entry(template.label, words, places, (ranked[0], ranked[min(1, len(key) - 1)])))
+    return entries
 
 
-def _minus(place: int):
-    return lambda x: x["at"] - F.lit(place)
+def _list(values, kind: str = "string") -> Column:
+    """A constant array, planned as one value however long it is."""
+    return F.split(F.lit("\n".join(map(str, values))), "\n").cast(f"array<{kind}>")
 
 
-def _text_array(words: list[str]) -> Column:
-    return F.split(F.lit(" ".join(words)), " ")
+#: A proposed start is one number: the template times 2^33, plus 2^32, plus the start, which may be negative.
+_TEMPLATE, _ZERO = 1 << 33, 1 << 32
 
 
 def scan_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tuple[Template, ...] = NOTICES, text: str = "text") -> DataFrame:
@@ -87,40 +101,50 @@ def scan_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, noti
     an empty one: no words, no labels, score 0. Columns of these names are
     replaced.
 
-    The index holds the rarest words of every template and their places.
-    Looking up a text's words there proposes starts of templates; a start that
-    all rare words of a template propose is then verified by its key phrase.
+    One index holds the two rarest words of every template's key phrase, each
+    with its templates and places. Every text's words are looked up there once.
+    A start that both words of a template propose is then verified by the key
+    phrase. The plan has the same steps for any number of templates.
     """
-    templates = (*phrases, *notices)
-    index = rare_words(templates)
-    listed = sorted({w for words in index for w, _ in words})
-    whole = F.coalesce(F.col(text), F.lit(""))
-    words = F.regexp_extract_all(F.translate(whole, _UPPER, _LOWER), F.lit(_WORD), F.lit(0))
-    likely = docs.withColumn("n_words", F.regexp_count(whole, F.lit(_WORD)).cast("long"))
-    likely = likely.withColumn("_words", F.when(whole.rlike(f"(?i){_SIGNS}"), words).otherwise(F.array().cast("array<string>")))
-    rare = F.filter(F.transform("_words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda x: x["word"].isin(listed))
-    likely = likely.withColumn("_rare", rare)
-
-    def starts(template: Template, anchors: list[tuple[str, int]]) -> Column:
-        proposed = [F.transform(F.filter("_rare", _is(word)), _minus(place)) for word, place in anchors]
-        agreed = proposed[0]
-        for other in proposed[1:]:
-            agreed = F.array_intersect(agreed, other)
-        full, key = template.text.split(), template.key.split()
-        offset = next(i for i in range(len(full)) if full[i : i + len(key)] == key)
-        verified = F.filter(agreed, lambda s: (s + offset >= 0) & (F.slice("_words", F.greatest(s + offset, F.lit(0)) + 1, len(key)) == _text_array(key)))
-        if len(full) == len(key):
-            return F.transform(verified, lambda s: F.struct(s.alias("at"), F.lit(1.0).alias("share")))
-        same = lambda s: sum((F.coalesce(F.get("_words", s + i) == F.lit(w), F.lit(False)).cast("int") for i, w in enumerate(full)), F.lit(0))
-        return F.transform(verified, lambda s: F.struct(s.alias("at"), (same(s) / len(full)).alias("share")))
-
-    found = likely.withColumns({f"_t{i}": starts(t, a) for i, (t, a) in enumerate(zip(templates, index))})
-    base = [f"_t{i}" for i in range(len(phrases))]
-    every = [f"_t{i}" for i in range(len(templates))]
-    labels = lambda names: F.array_join(F.array_sort(F.array_distinct(F.filter(F.array(*[F.when(F.size(c) > 0, templates[int(c[2:])].label) for c in names]), lambda x: x.isNotNull()))), ",")
-    places = F.transform(F.flatten(F.array(*base)), lambda x: x["at"].cast("long"))
-    best = F.array_max(F.transform(F.flatten(F.array(*every)), lambda x: x["share"]))
+    entries = index_templates((*phrases, *notices))
+    listed = sorted({e.words[i] for e in entries for i in e.anchors})
+    postings = [{w: [] for w in listed} for _ in range(2)]
+    for number, entry in enumerate(entries):
+        for found, place in zip(postings, entry.anchors):
+            found[entry.words[place]].append(number * _TEMPLATE + _ZERO - place)
+
+    lower = F.translate(F.coalesce(F.col(text), F.lit("")), _UPPER, _LOWER)
+    split = docs.withColumn("_words", F.regexp_extract_all(lower, F.lit(_WORD), F.lit(0)))
+    rare = ", ".join(f"'{w}'" for w in listed) or "''"
+    split = split.withColumn("_rare", F.expr(f"filter(sequence(0, greatest(size(_words) - 1, 0)), i -> get(_words, i) IN ({rare}))"))
+
+    def proposed(found: dict[str, list[int]]) -> Column:
+        """Starts that the rare words of a text propose through one of the two posting lists."""
+        lists = _list(" ".join(map(str, found[w])) for w in listed)
+        of_word = lambda at: F.get(lists, F.array_position(_list(listed), F.get("_words", at)).cast("int") - 1)
+        codes = lambda at: F.regexp_extract_all(of_word(at), F.lit("[0-9]+"), F.lit(0)).cast("array<bigint>")
+        return F.flatten(F.transform("_rare", lambda at: F.transform(codes(at), lambda code: code + at)))
+
+    texts, labels = _list(" ".join(e.words) for e in entries), _list(e.label for e in entries)
+    keys, offsets = _list(" ".join(e.words[i] for i in e.key) for e in entries), _list((e.key.start for e in entries), "int")
+    number = lambda code: F.shiftright(code, 33).cast("int")
+    start = lambda code: (code.bitwiseAND(F.lit(_TEMPLATE - 1)) - _ZERO).cast("int")
+
+    def same(expected: Column, first: Column) -> Column:
+        """For each expected word, whether the text has it in its place."""
+        return F.transform(F.split(expected, " "), lambda word, i: F.coalesce(F.get("_words", first + i) == word, F.lit(False)))
+
+    verified = F.filter(
+        F.array_intersect(proposed(postings[0]), proposed(postings[1])),
+        lambda c: F.forall(same(F.get(keys, number(c)), start(c) + F.get(offsets, number(c))), lambda x: x),
+    )
+    share = lambda c: F.aggregate(same(F.get(texts, number(c)), start(c)), F.lit(0), lambda n, x: n + x.cast("int")) / F.size(F.split(F.get(texts, number(c)), " "))
+    found = split.withColumn("_starts", verified).withColumn("_base", F.filter("_starts", lambda c: number(c) < len(phrases)))
+    places = F.transform("_base", lambda c: start(c).cast("long"))
+    named = lambda codes: F.array_join(F.array_sort(F.array_distinct(F.transform(codes, lambda c: F.get(labels, number(c))))), ",")
     return found.withColumns({
-        "n_base": F.size(places).cast("long"), "first_word": F.array_min(places), "last_word": F.array_max(places),
-        "base_labels": labels(base), "labels": labels(every), "score": F.coalesce(best, F.lit(0.0)).cast("double"),
-    }).drop("_words", "_rare", *every)
+        "n_words": F.size("_words").cast("long"), "n_base": F.size("_base").cast("long"),
+        "first_word": F.array_min(places), "last_word": F.array_max(places),
+        "base_labels": named("_base"), "labels": named("_starts"),
+        "score": F.coalesce(F.array_max(F.transform("_starts", share)), F.lit(0.0)).cast("double"),
+    }).drop("_words", "_rare", "_starts", "_base")

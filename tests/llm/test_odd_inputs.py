@@ -15,7 +15,7 @@ from clusterframe.llm.benchmark import match_items, remove_items
 from clusterframe.llm.copies import find_copies
 from clusterframe.llm.domain import score_domain
 from clusterframe.llm.language import fit_languages, identify_language
-from clusterframe.llm.licenses import scan_licenses
+from clusterframe.llm.licenses import Template, scan_licenses
 from clusterframe.llm.mixing import mix_sources
 from clusterframe.llm.shards import pack, shard_documents
 from clusterframe.llm.similar import CommonShingles, find_links, link_similar
@@ -275,6 +275,40 @@ def test_counts_of_a_unigram_vocabulary_equal_the_tokenizer(scratch):
         assert counter.count(text) == len(tokenizer.encode(text)), text
 
 
+def test_licences_equal_a_plain_search(spark):
+    random.seed(9)
+    draw = lambda n: [random.choice("abcdefgh") for _ in range(n)]
+    listed = []
+    for i in range(300):
+        words = draw(random.randrange(3, 9))
+        first = random.randrange(len(words) - 2)
+        listed.append((f"l{i % 90}", words, first, random.randrange(first + 1, len(words) + 1)))
+    texts = [draw(random.randrange(60)) for _ in range(60)]
+    templates = [Template(label, " ".join(w), " ".join(w[a:b])) for label, w, a, b in listed]
+    docs = spark.createDataFrame([(i, ", ".join(t).upper()) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING")
+    for row in scan_licenses(docs, tuple(templates[:20]), tuple(templates[20:])).collect():
+        text, base, labels, best = texts[row["doc_id"]], [], set(), 0
+        for n, (label, words, _, _) in enumerate(listed):
+            key = templates[n].key.split()
+            offset = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
+            for at in range(len(text) - len(key) + 1):
+                if text[at : at + len(key)] == key:
+                    start = at - offset
+                    labels.add(label)
+                    base += [(start, label)] if n < 20 else []
+                    best = max(best, sum(0 <= start + i < len(text) and text[start + i] == w for i, w in enumerate(words)) / len(words))
+        places = [start for start, _ in base]
+        assert (row["n_base"], row["first_word"], row["last_word"]) == (len(base), min(places, default=None), max(places, default=None))
+        assert row["base_labels"] == ",".join(sorted({label for _, label in base})) and row["labels"] == ",".join(sorted(labels))
+        assert row["score"] == pytest.approx(best)
+
+
+def test_notices_are_found_by_any_rare_word(spark):
+    own = Template("acme", "All rights reserved by ACME.", "rights reserved by acme")
+    docs = spark.createDataFrame([("(c) all RIGHTS reserved, by Acme",), ("all rights reserved",)], "text STRING")
+    assert [r["labels"] for r in scan_licenses(docs, notices=(own,)).collect()] == ["acme", ""]
+
+
 def test_long_urls_have_few_keys(spark):
     deep, wide = "http://a.net/x/" + "y/" * 4000, "http://" + "a." * 4000 + "net/x/"
     urls = spark.createDataFrame([(deep,), (wide,), ("http://net/",)], "url STRING")
