@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,11 @@ from clusterframe.operators.factors import attach_catalog as join_catalog
 from clusterframe.operators.kmeans import kmeans_best_of, sweep_k
 from clusterframe.operators.products import top_products
 from clusterframe.operators.ranking import top_per_cluster
+from clusterframe.operators.ratings import latest, usable
 from clusterframe.operators.split import holdout_split
 from clusterframe.operators.stats import column_stats
 from clusterframe.plans.catalog import read_movie_catalog
-from clusterframe.plans.ratings import catalog_titles, current
+from clusterframe.plans.ratings import catalog_titles, current, feed
 from clusterframe.session import work_dir
 from clusterframe.sources import versioned
 
@@ -285,6 +287,58 @@ def rating_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_error(spark, current(spark, data_dir))
 
 
+def offer_hits(ratings: DataFrame, catalog: DataFrame, cut: datetime, n: int = 10, rank: int = RANK, max_iter: int = ALS_ITERATIONS, reg: float = REGULARIZATION, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How many titles offered on the ratings before ``cut`` were rated from then on:
+    ``method, n_users, n_new, hits, map_at_10``.
+
+    Judged are users with ratings before the cut and, from then on, ratings of
+    items new to them. ``factors`` offers the ``n`` catalogued titles with the
+    highest predicted ratings, ``popular`` those with the most ratings, each
+    without what the user had rated. The mean average precision counts early
+    places more; it is null without users.
+    """
+    spark = ratings.sparkSession
+    train = written(latest(ratings.where(F.col("rated_at") < F.lit(cut))), "ratings-before")
+    later = ratings.where(F.col("rated_at") >= F.lit(cut)).select("user_id", "item_id").distinct()
+    new = later.join(train, ["user_id", "item_id"], "left_anti").join(train.select("user_id").distinct(), "user_id", "left_semi")
+    new = written(new, "ratings-after")
+    wanted = new.groupBy("user_id").agg(F.count("*").alias("n_new"))
+    n_users, n_new = wanted.agg(F.count("*"), F.coalesce(F.sum("n_new"), F.lit(0))).first()
+    if not n_users:
+        return spark.createDataFrame([(method, 0, 0, 0, None) for method in ("factors", "popular")], HITS_SCHEMA)
+
+    # A user's ratings are as many as the catalog has items, at most.
+    users = train.join(wanted, "user_id", "left_semi").groupBy(F.col("user_id").alias("id")).agg(F.collect_list("item_id").alias("excluded"))
+    users, known = written(users, "judged-users"), catalog.select(F.col("item_id").alias("id")).distinct()
+    fitted = factorize(spark, train, rank, max_iter, reg, seed)
+    counts = train.groupBy(F.col("item_id").alias("id")).agg(F.array(F.count("*").cast("double")).alias("features"))
+    offers = [
+        top_products(asking, items.join(known, "id", "left_semi"), n).select(F.lit(method).alias("method"), F.col("id").alias("user_id"), "item_id", "rank")
+        for method, asking, items in (
+            ("factors", users.join(fitted.users, "id"), fitted.items),
+            # A product with 1 ranks titles by their number of ratings.
+            ("popular", users.withColumn("features", F.array(F.lit(1.0))), counts),
+        )
+    ]
+    places = offers[0].union(offers[1]).join(new, ["user_id", "item_id"]).groupBy("method", "user_id").agg(F.array_sort(F.collect_list("rank")).alias("ranks"))
+    precision = F.aggregate(F.transform("ranks", lambda r, i: (i + 1) / r), F.lit(0.0), lambda total, x: total + x)
+    per_method = places.join(wanted, "user_id").groupBy("method").agg(
+        F.sum(F.size("ranks")).alias("hits"), F.sum(precision / F.least(F.lit(n), "n_new")).alias("total")
+    )
+    methods = spark.createDataFrame([("factors", n_users, n_new), ("popular", n_users, n_new)], "method STRING, n_users BIGINT, n_new BIGINT")
+    return methods.join(per_method, "method", "left").select(
+        "method", "n_users", "n_new", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"), (F.coalesce("total", F.lit(0.0)) / F.col("n_users")).alias("map_at_10")
+    )
+
+
+HITS_SCHEMA = "method STRING, n_users BIGINT, n_new BIGINT, hits BIGINT, map_at_10 DOUBLE"
+
+
+def recommendation_hits(spark: SparkSession, data_dir: str, cut: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Whether users went on to rate what the factor model, or mere popularity, would have offered them."""
+    return offer_hits(usable(feed(spark, data_dir)), catalog_titles(spark, data_dir), cut)
+
+
 def group_tastes(users: DataFrame, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ratings per user cluster and genre: ``cluster, tag, n_ratings, n_users, mean_rating``.
 

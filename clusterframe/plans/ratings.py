@@ -68,6 +68,26 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current(spark, data_dir)
 
 
+def merged_films(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """Current ratings with films that the catalog lists under several ids as one.
+
+    Items whose titles differ only in outer spaces are the same film, known by
+    its lowest id. Items without title stay on their own. ``ratings`` are
+    usable rows, ``titles`` has ``item_id`` and ``title``.
+    """
+    named = titles.select("item_id", F.trim("title").alias("title")).where("title != ''")
+    films = named.groupBy("title").agg(F.min("item_id").alias("film"), F.max("item_id").alias("_last")).where("film < _last")
+    moved = named.join(films, "title").groupBy("item_id").agg(F.min("film").alias("film"))
+    # Reduced before the join and after it: a film's latest rating is among its items' latest.
+    renamed = R.latest(ratings).join(moved, "item_id", "left").withColumn("item_id", F.coalesce("film", "item_id"))
+    return R.latest(renamed)
+
+
+def merge_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rating of every user and film: ``user_id, item_id, rating, rated_at``."""
+    return merged_films(R.usable(feed(spark, data_dir)), catalog_titles(spark, data_dir))
+
+
 # Deltas a current-ratings table may collect before a merge compacts them.
 COMPACT_EVERY = 8
 
@@ -297,3 +317,15 @@ SELECT item_id, min(title) AS title FROM movies m
 WHERE NOT EXISTS (SELECT 1 FROM ({USABLE_RATINGS_SQL}) u WHERE u.item_id = m.item_id)
 GROUP BY item_id
 """
+
+MERGE_DUPLICATE_TITLES_SQL = f"""
+WITH named AS (SELECT item_id, trim(title, ' ') AS title FROM movies WHERE trim(title, ' ') <> ''),
+films AS (SELECT title, min(item_id) AS film FROM named GROUP BY title),
+film_of AS (SELECT item_id, min(film) AS film FROM named JOIN films USING (title) GROUP BY item_id),
+r AS (
+  SELECT user_id, coalesce(film, c.item_id) AS item_id, rating, rated_at
+  FROM ({INGEST_RATINGS_SQL}) c LEFT JOIN film_of f ON f.item_id = c.item_id
+)
+SELECT user_id, item_id, rating, rated_at FROM r
+QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating DESC) = 1
+"""

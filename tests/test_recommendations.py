@@ -1,11 +1,16 @@
 """Searches by factor product and reports on user groups, against plain loops."""
 
+from collections import Counter
+from datetime import datetime, timedelta, timezone
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from clusterframe.operators.factors import Factors, factorize
 from clusterframe.operators.products import top_products
+from clusterframe.operators.ratings import latest
 from clusterframe.operators.seeding import choose_spread, spread_centers_many
 from clusterframe.plans import catalog, movies, ratings
 
@@ -54,6 +59,35 @@ def test_recommendations_equal_a_full_ranking(spark, data):
     assert found["title"].equals(found["item_id"].map(titles["title"])) and found["tag_text"].equals(found["item_id"].map(titles["tag_text"]))
 
 
+def test_hits_of_past_offers_equal_plain_loops(spark):
+    random = np.random.default_rng(4)
+    cut = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    rows = [(int(u), int(i), float(random.integers(1, 6)), cut + timedelta(hours=int(h))) for u, i, h in zip(random.integers(0, 30, 900), random.integers(0, 60, 900), random.integers(-2000, 500, 900))]
+    known = set(range(50))
+    table = spark.createDataFrame(rows, "user_id long, item_id long, rating double, rated_at timestamp")
+    titles = spark.createDataFrame([(i,) for i in known], "item_id long")
+    before, after = {(u, i) for u, i, _, t in rows if t < cut}, {(u, i) for u, i, _, t in rows if t >= cut}
+    new = {u: {i for v, i in after - before if v == u} for u, _ in before}
+    new = {u: items for u, items in new.items() if items}
+    model = factorize(spark, latest(table.where(F.col("rated_at") < F.lit(cut))), 3, 2)
+    vectors = [{r["id"]: np.array(r["features"]) for r in side.collect()} for side in (model.users, model.items)]
+    count = Counter(i for _, i in before)
+    scores = {"popular": lambda u, i: count[i], "factors": lambda u, i: vectors[0][u] @ vectors[1][i]}
+    found = {r["method"]: r for r in movies.offer_hits(table, titles, cut, rank=3, max_iter=2).collect()}
+    assert set(found) == set(scores)
+    for method, score in scores.items():
+        hits = precision = 0
+        for user, items in new.items():
+            offered = sorted((i for i in count if i in known and (user, i) not in before), key=lambda i: (-score(user, i), i))[:10]
+            ranks = [rank for rank, i in enumerate(offered, 1) if i in items]
+            hits += len(ranks)
+            precision += sum(n / rank for n, rank in enumerate(ranks, 1)) / min(10, len(items))
+        row = found[method]
+        assert (row["n_users"], row["n_new"], row["hits"]) == (len(new), sum(map(len, new.values())), hits) and hits
+        assert row["map_at_10"] == pytest.approx(precision / len(new))
+    assert [tuple(r)[1:] for r in movies.offer_hits(table.where("false"), titles, cut).collect()] == [(0, 0, 0, None)] * 2
+
+
 def test_similar_titles_equal_all_cosines(spark, data):
     found = movies.similar_titles(spark, data).toPandas()
     titles = catalog.read_movie_catalog(spark, data).toPandas().set_index("item_id")["title"]
