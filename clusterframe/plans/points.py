@@ -38,6 +38,7 @@ from clusterframe.operators.ranking import top_per_cluster as top_members
 from clusterframe.operators.scaling import fit_scaler, scaled
 from clusterframe.operators.silhouette import silhouette_by_cluster as separation
 from clusterframe.operators.split import holdout_split as split_folds
+from clusterframe.operators.stability import stability
 from clusterframe.operators.stats import column_stats as dim_stats
 from clusterframe.operators.update import update_centers as update_table
 from clusterframe.session import new_run_dir
@@ -283,6 +284,13 @@ def sweep_k_points(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     )
 
 
+def cluster_stability(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether three fits with different seeds group the points alike, for k in 2, 3, 4, 5, 10, 20:
+    ``k, run_a, run_b, pairs_a, pairs_b, pairs_both, agreement``."""
+    rows = stability(points(spark, data_dir).valid, (2, 3, 4, 5, 10, 20), seed=seed)
+    return spark.createDataFrame(rows, "k INT, run_a INT, run_b INT, pairs_a BIGINT, pairs_b BIGINT, pairs_both BIGINT, agreement DOUBLE")
+
+
 @dataclass
 class FitReport:
     """A fitted model with its labelled rows and training cost."""
