@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
+RATING_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, rated_at TIMESTAMP"
 
 _REASON = (
     "CASE WHEN user_id IS NULL THEN 'missing user_id' "

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clusterframe.operators import ratings as R
 from clusterframe.session import new_run_dir
 from clusterframe.sources import versioned
+from clusterframe.sources.batches import add_batch, read_batches
 from clusterframe.sources.tables import load_table
 
 # Day of a UTC timestamp, independent of the session time zone.
@@ -88,31 +89,26 @@ def merge_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_films(R.usable(feed(spark, data_dir)), catalog_titles(spark, data_dir))
 
 
-# Deltas a current-ratings table may collect before a merge compacts them.
-COMPACT_EVERY = 8
-
-
-def merge_into(spark: SparkSession, root: str, batch: DataFrame, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def merge_into(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of feed rows into the current-ratings table at ``root``
     (created when absent) and return the merged table.
 
-    The current rating is a maximum over (time, rating), so a merge only
-    appends the batch, reduced to one row per pair, as a delta: its cost
-    grows with the batch, not with the table. Reading reduces the base and
-    the deltas with the same rule. Every ``compact_every`` deltas the table
-    is folded into a new base. Merging the same batch twice, or batches in
-    any order and split, gives the same table.
+    The current rating is a maximum over (time, rating), so a merge only adds
+    the batch, reduced to one row per pair: its cost grows with the batch, not
+    with the table. Reading reduces all batches with the same rule. Merging
+    the same batch twice, or batches in any order and split, gives the same table.
     """
-    versioned.append(spark, R.latest(R.usable(batch)), root)
-    versioned.compact(spark, root, lambda table: R.latest(table.select(*R.RATING_COLUMNS)), compact_every)
+    add_batch(R.latest(R.usable(batch)), root)
     return read_current(spark, root)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The current-ratings table at ``root``: base and deltas reduced."""
-    parts = versioned.layout(spark, root)
-    table = versioned.read(spark, root, parts).select(*R.RATING_COLUMNS)
-    return table if len(parts.folders()) == 1 else R.latest(table)
+    """The current-ratings table at ``root``, one row per pair.
+
+    All batches together are never larger than the feed they came from. A table
+    of very many small ones can be merged into a new one to read it faster.
+    """
+    return R.latest(read_batches(spark, root, R.RATING_SCHEMA))
 
 
 # ----------------------------------------------------------------- reports

@@ -5,13 +5,8 @@ write becomes visible only when a numbered commit file naming that folder
 appears in ``_commits``. That file is written under another name and then
 renamed, which never replaces an existing file, so readers see the old table
 or the new one, never a half-written commit, and of two writers that started
-from the same version one gets a ``Conflict``. Earlier data folders are left in place for readers that
-still use them.
-
-A commit names either one data folder, or a base folder plus appended delta
-folders (``append``): tables whose rows reduce with an associative rule can
-take small batches by appending them and fold the deltas into a new base
-now and then (``compact``).
+from the same version one gets a ``Conflict``. Earlier data folders are left in
+place for readers that still use them.
 
 All file-system calls go through Hadoop's ``FileSystem`` API, so the same
 code works for local, HDFS and other Hadoop-supported paths.
@@ -19,10 +14,7 @@ code works for local, HDFS and other Hadoop-supported paths.
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -68,39 +60,12 @@ def exists(spark: SparkSession, root: str) -> bool:
     return current_version(spark, root)[0] > 0
 
 
-@dataclass
-class Layout:
-    """The folders of one committed version: a base and appended deltas."""
-
-    base: str | None
-    deltas: list[str] = field(default_factory=list)
-
-    def folders(self) -> list[str]:
-        return ([self.base] if self.base else []) + list(self.deltas)
-
-
-def snapshot(spark: SparkSession, root: str) -> tuple[int, Layout]:
-    """The current version and its folders (0 and none when nothing is committed)."""
-    version, content = current_version(spark, root)
+def read(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of the table."""
+    version, folder = current_version(spark, root)
     if version == 0:
-        return 0, Layout(None, [])
-    if content.startswith("{"):
-        doc = json.loads(content)
-        return version, Layout(doc.get("base"), list(doc.get("deltas", [])))
-    return version, Layout(content, [])
-
-
-def layout(spark: SparkSession, root: str) -> Layout:
-    """Folders of the current version (empty when nothing is committed)."""
-    return snapshot(spark, root)[1]
-
-
-def read(spark: SparkSession, root: str, parts: Layout | None = None) -> DataFrame:
-    """The current version of the table, or the one with the given folders."""
-    folders = (parts or layout(spark, root)).folders()
-    if not folders:
         raise FileNotFoundError(f"no committed table at {root}")
-    return spark.read.parquet(*[f"{root}/{p}" for p in folders])
+    return spark.read.parquet(f"{root}/{folder}")
 
 
 def _publish(spark: SparkSession, root: str, version: int, text: str) -> int:
@@ -137,34 +102,3 @@ def commit(spark: SparkSession, df: DataFrame, root: str, read_version: int | No
     folder = f"data-{uuid.uuid4().hex}"
     df.write.parquet(f"{root}/{folder}")
     return _publish(spark, root, version + 1, folder)
-
-
-def append(spark: SparkSession, df: DataFrame, root: str) -> int:
-    """Write ``df`` as a new delta on top of whatever version is current; the
-    first one becomes the base."""
-    folder = f"delta-{uuid.uuid4().hex}"
-    df.write.parquet(f"{root}/{folder}")
-    while True:
-        version, current = snapshot(spark, root)
-        deltas = [*current.deltas, folder] if current.base else []
-        doc = {"base": current.base or folder, "deltas": deltas}
-        try:
-            return _publish(spark, root, version + 1, json.dumps(doc))
-        except Conflict:
-            continue
-
-
-def compact(spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame], every: int) -> bool:
-    """Fold base and deltas into a new base once there are ``every`` deltas.
-
-    If a batch arrives meanwhile the table stays as it is, so none is lost;
-    a later call compacts.
-    """
-    version, parts = snapshot(spark, root)
-    if len(parts.deltas) < every:
-        return False
-    try:
-        commit(spark, reduce(read(spark, root, parts)), root, version)
-    except Conflict:
-        return False
-    return True

@@ -8,7 +8,7 @@
   replayed batch changes nothing and batch boundaries do not matter.
 * ``daily_item_stream``: running count and mean per item and UTC day, with
   exact copies counted once; late rows update their own day, and each
-  batch's updated groups are appended to the result table, whose newest row
+  batch's updated groups are added to the result table, whose newest row
   per group wins on reading.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clusterframe.operators import ratings as R
 from clusterframe.plans.ratings import UTC_DAY, merge_into, read_current
-from clusterframe.sources import versioned
+from clusterframe.sources.batches import add_batch, read_batches
 from clusterframe.streaming.common import StreamPaths, run_available, use_rocksdb_state
 
 
@@ -45,7 +45,7 @@ def ingest_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFram
     )
     run_available(q1)
     run_available(q2)
-    return spark.read.schema("user_id BIGINT, item_id BIGINT, rating DOUBLE, rated_at TIMESTAMP").parquet(paths.output)
+    return spark.read.schema(R.RATING_SCHEMA).parquet(paths.output)
 
 
 def _merge_latest_batch(root: str):
@@ -58,8 +58,8 @@ def _merge_latest_batch(root: str):
 def latest_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Keep the current rating per pair up to date; return the target.
 
-    Each micro-batch is appended to the target as a reduced delta (see
-    ``merge_into``); a replayed batch appends rows that change nothing.
+    Each micro-batch is reduced and added to the target (see ``merge_into``);
+    a replayed batch adds rows that change nothing.
     """
     paths = StreamPaths.under(root)
     q = (
@@ -73,34 +73,24 @@ def latest_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFram
     return read_current(spark, paths.output)
 
 
-# Deltas the running-count table may collect before a batch compacts them.
-COMPACT_EVERY = 8
+DAILY_SCHEMA = "item_id BIGINT, day DATE, n_ratings BIGINT, mean_rating DOUBLE, _batch BIGINT"
 
 
-def _newest(table: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values written by the latest batch (hash aggregation)."""
-    return table.groupBy(*keys).agg(
-        *[F.max_by(v, "_batch").alias(v) for v in values], F.max("_batch").alias("_batch")
-    )
-
+def _add_updates(root: str):
+    """Add the groups that a batch has updated, marked with its number."""
 
-def _append_updates(root: str, keys: list[str], values: list[str]):
-    """Append each batch of updated groups as a delta; every
-    ``COMPACT_EVERY`` deltas fold them into a new base. A group's newest
-    row is the one from the latest batch, so replaying a batch writes rows
-    that change nothing."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*keys, *values).withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
-        versioned.append(spark, rows, root)
-        versioned.compact(spark, root, lambda table: _newest(table, keys, values), COMPACT_EVERY)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_batch(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), root)
 
-    return merge
+    return add
 
 
 def daily_item_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
-    """Running ``n_ratings, mean_rating`` per ``item_id, day``."""
+    """Running ``n_ratings, mean_rating`` per ``item_id, day``.
+
+    A group's values are those of the latest batch that updated it, so a
+    replayed batch adds rows that change nothing.
+    """
     use_rocksdb_state(spark)
     paths = StreamPaths.under(root)
     counts = (
@@ -111,13 +101,14 @@ def daily_item_stream(spark: SparkSession, source: DataFrame, root: str) -> Data
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("_sum"))
         .selectExpr("item_id", "day", "n_ratings", "_sum / n_ratings AS mean_rating")
     )
-    keys, values = ["item_id", "day"], ["n_ratings", "mean_rating"]
     q = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_append_updates(paths.output, keys, values))
+        .foreachBatch(_add_updates(paths.output))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_available(q)
-    return _newest(versioned.read(spark, paths.output), keys, values).drop("_batch")
+    return read_batches(spark, paths.output, DAILY_SCHEMA).groupBy("item_id", "day").agg(
+        F.max_by("n_ratings", "_batch").alias("n_ratings"), F.max_by("mean_rating", "_batch").alias("mean_rating")
+    )

@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 
 from clusterframe.operators import ratings as R
+from clusterframe.plans.ratings import merge_into
 from clusterframe.sources import versioned
 
 SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, rated_at TIMESTAMP"
@@ -80,18 +81,11 @@ def test_versioned_commits(spark, feed, scratch):
     assert len(rows(versioned.read(spark, root))) == 3
 
 
-def test_merge_into_appends_and_compacts(spark, feed, scratch):
-    from clusterframe.plans.ratings import merge_into, read_current
-
-    root = scratch + "/current"
-    usable_rows = rows(R.latest(R.usable(feed)))
-    merge_into(spark, root, feed.where("rated_at < TIMESTAMP '2025-01-03 00:00:00'"), compact_every=3)
-    assert versioned.layout(spark, root).deltas == []
-    merge_into(spark, root, feed, compact_every=3)
-    assert len(versioned.layout(spark, root).deltas) == 1
-    assert rows(read_current(spark, root)) == usable_rows
-    merge_into(spark, root, feed, compact_every=3)
-    out = merge_into(spark, root, feed, compact_every=3)
-    parts = versioned.layout(spark, root)
-    assert parts.deltas == [] and parts.base is not None
-    assert rows(out) == usable_rows
+def test_merge_into_in_any_split_and_order(spark, feed, scratch):
+    want = rows(R.latest(R.usable(feed)))
+    early, late = feed.where("rated_at < TIMESTAMP '2025-01-03 00:00:00'"), feed.where("rated_at >= TIMESTAMP '2025-01-03 00:00:00'")
+    for name, batches in {"replay": (early, feed, feed), "backwards": (late, early, feed.where("false"))}.items():
+        for batch in batches:
+            merged = merge_into(spark, f"{scratch}/{name}", batch)
+        assert rows(merged) == want
+    assert rows(merge_into(spark, scratch + "/none", feed.where("false"))) == []

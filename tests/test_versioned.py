@@ -1,8 +1,13 @@
-"""Committed tables lose nothing when writers meet or stop halfway."""
+"""Written tables lose nothing when writers meet or stop halfway."""
+
+import glob
+import os
+import shutil
 
 import pytest
 
 from clusterframe.sources import versioned
+from clusterframe.sources.batches import add_batch, read_batches
 from clusterframe.streaming.points import _update_model
 
 
@@ -10,20 +15,14 @@ def ids(df):
     return sorted(r["id"] for r in df.collect())
 
 
-def test_append_during_compaction_is_kept(spark, scratch):
+def test_batches_add_up_once_complete(spark, scratch):
     root = scratch + "/t"
-    versioned.append(spark, spark.range(3), root)
-    versioned.append(spark, spark.range(3, 5), root)
-
-    def reduce(table):
-        versioned.append(spark, spark.range(5, 7), root)
-        return table
-
-    assert not versioned.compact(spark, root, reduce, 1)
-    assert ids(versioned.read(spark, root)) == list(range(7))
-    assert versioned.compact(spark, root, lambda table: table, 2)
-    assert versioned.layout(spark, root).deltas == []
-    assert ids(versioned.read(spark, root)) == list(range(7))
+    add_batch(spark.range(3), root)
+    add_batch(spark.range(0), root)
+    add_batch(spark.range(3, 5), root)
+    os.makedirs(root + "/batch=stopped/_temporary/0")
+    shutil.copy(glob.glob(root + "/batch=*/part-*.parquet")[0], root + "/batch=stopped/_temporary/0")  # what a stopped writer leaves
+    assert ids(read_batches(spark, root, "id BIGINT")) == list(range(5))
 
 
 def test_stale_commit_changes_nothing(spark, scratch):
