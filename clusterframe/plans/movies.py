@@ -27,6 +27,7 @@ from clusterframe.operators.centers import centers_table, collect_centers
 from clusterframe.operators.costs import wcss_many
 from clusterframe.operators.factors import Factors, factorize, predicted
 from clusterframe.operators.factors import attach_catalog as join_catalog
+from clusterframe.operators.fold_in import fold_in
 from clusterframe.operators.kmeans import kmeans_best_of, sweep_k
 from clusterframe.operators.products import top_products
 from clusterframe.operators.ranking import top_per_cluster
@@ -339,6 +340,34 @@ def recommendation_hits(spark: SparkSession, data_dir: str, cut: datetime = date
     return offer_hits(usable(feed(spark, data_dir)), catalog_titles(spark, data_dir), cut)
 
 
+def factors_with_new_users(ratings: DataFrame, cut: datetime, rank: int = RANK, max_iter: int = ALS_ITERATIONS, reg: float = REGULARIZATION, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A fit on the ratings before ``cut``, and factors of the users who came later:
+    ``side, id, folded_in, n_ratings, features``.
+
+    New users have no rating before the cut. They get their factors from the
+    items of the fit, which stay as they are; one who has rated none of these
+    is left out. Without ratings before the cut there are no rows.
+    """
+    spark = ratings.sparkSession
+    train = written(latest(ratings.where(F.col("rated_at") < F.lit(cut))), "ratings-before")
+    if train.isEmpty():
+        return spark.createDataFrame([], FOLDED_SCHEMA)
+    fitted = written(factorize(spark, train, rank, max_iter, reg, seed).table(), "factors-before")
+    sizes = [train.groupBy(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")).agg(F.count("*").alias("n_ratings")) for side in ("user", "item")]
+    known = fitted.join(sizes[0].union(sizes[1]), ["side", "id"]).withColumn("folded_in", F.lit(False))
+    later = latest(ratings.where(F.col("rated_at") >= F.lit(cut))).join(train.select("user_id").distinct(), "user_id", "left_anti")
+    new = fold_in(later, fitted.where("side = 'item'"), reg).withColumns({"side": F.lit("user"), "folded_in": F.lit(True)})
+    return known.unionByName(new).select("side", "id", "folded_in", "n_ratings", "features")
+
+
+FOLDED_SCHEMA = "side STRING, id BIGINT, folded_in BOOLEAN, n_ratings BIGINT, features ARRAY<DOUBLE>"
+
+
+def fold_in_new_users(spark: SparkSession, data_dir: str, cut: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Factors of all users, with those who came after the last fit served without a new one."""
+    return factors_with_new_users(usable(feed(spark, data_dir)), cut)
+
+
 def group_tastes(users: DataFrame, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ratings per user cluster and genre: ``cluster, tag, n_ratings, n_users, mean_rating``.
 

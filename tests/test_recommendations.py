@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clusterframe.operators.factors import Factors, factorize
+from clusterframe.operators.fold_in import fold_in
 from clusterframe.operators.products import top_products
 from clusterframe.operators.ratings import latest
 from clusterframe.operators.seeding import choose_spread, spread_centers_many
@@ -88,6 +89,36 @@ def test_hits_of_past_offers_equal_plain_loops(spark):
     assert [tuple(r)[1:] for r in movies.offer_hits(table.where("false"), titles, cut).collect()] == [(0, 0, 0, None)] * 2
 
 
+def test_new_users_solve_the_equations_of_the_fit(spark):
+    random = np.random.default_rng(5)
+    cut = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    old = [(u, i, float(random.integers(1, 6)), cut - timedelta(hours=u + i + 1)) for u in range(30) for i in range(40) if random.random() < 0.5]
+    late = [(u, i, float(random.integers(1, 6)), cut + timedelta(hours=i)) for u in (3, 50, 51) for i in range(45) if random.random() < 0.5]
+    late += [(52, 999, 4.0, cut), (53, 7, 1.0, cut), (53, 7, 5.0, cut + timedelta(hours=1))]  # only an unknown item; a rating given again
+    schema = "user_id long, item_id long, rating double, rated_at timestamp"
+    found = movies.factors_with_new_users(spark.createDataFrame(old + late, schema), cut, rank=4, max_iter=5).toPandas()
+    before = movies.factors_with_new_users(spark.createDataFrame(old, schema), cut, rank=4, max_iter=5).toPandas()
+    items = dict(zip(*found[found["side"] == "item"][["id", "features"]].T.to_numpy()))
+    rated = {u: {i: r for v, i, r, _ in (late if u >= 50 else old) if v == u and i in items} for u in {row[0] for row in old + late}}
+    users = found[found["side"] == "user"].set_index("id")
+    assert set(users.index) == {u for u, own in rated.items() if own} and set(users.index[users["folded_in"]]) == {50, 51, 53}
+    for user, row in users.iterrows():
+        v, r = np.array([items[i] for i in rated[user]]), np.array(list(rated[user].values()))
+        assert row["n_ratings"] == len(r)
+        assert np.allclose(np.linalg.solve(v.T @ v + 0.01 * len(r) * np.eye(4), v.T @ r), row["features"], rtol=1e-4, atol=1e-6)
+    kept = found[~found["folded_in"]].sort_values(["side", "id"])
+    assert np.allclose(list(kept["features"]), list(before.sort_values(["side", "id"])["features"]), atol=1e-5)
+    assert movies.factors_with_new_users(spark.createDataFrame(late, schema), cut).count() == 0
+
+
+def test_sums_of_a_user_in_parts_are_the_same(spark):
+    random = np.random.default_rng(6)
+    items = spark.createDataFrame([(i, random.normal(size=3).tolist()) for i in range(200)], "id long, features array<double>")
+    ratings = spark.createDataFrame([(u, i, float(random.integers(1, 6))) for u in (1, 2) for i in range(0, 200, u)], "user_id long, item_id long, rating double")
+    whole, parts = (fold_in(ratings, items, block=block).orderBy("id").toPandas() for block in (1000, 30))
+    assert list(parts["n_ratings"]) == [200, 100] and np.allclose(list(whole["features"]), list(parts["features"]))
+
+
 def test_similar_titles_equal_all_cosines(spark, data):
     found = movies.similar_titles(spark, data).toPandas()
     titles = catalog.read_movie_catalog(spark, data).toPandas().set_index("item_id")["title"]
