@@ -97,44 +97,55 @@ class LanguageModel:
         return names, np.where(letters, share, 0.0)
 
 
-def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", slots: int = 1 << 16, sample_rows: int = 100_000) -> LanguageModel:
+def fair_limit(sizes: list[int], total: int) -> float:
+    """The most that each may take, so that all together take at most ``total``."""
+    for i, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - i) > total:
+            return total / (len(sizes) - i)
+        total -= size
+    return float("inf")
+
+
+def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", slots: int = 1 << 16, sample_rows: int = 100_000, key: str = "doc_id") -> LanguageModel:
     """Count hashed character 1- to 3-grams per language over labelled rows.
 
     Rows without text or label are left out. At most about ``sample_rows``
-    rows are counted, drawn by a hash of their text; a few hundred rows a
-    language are enough, so the bound costs no accuracy. Without labelled rows the
-    model knows no language and answers ``und``.
+    rows are counted, drawn by a hash of their key and text. Only languages with
+    more than their fair share of these rows are sampled, so a rare one
+    keeps all of its rows. How frequent a language is comes from all rows.
+    Without labelled rows the model knows no language and answers ``und``.
     """
-    labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    rows = labelled.count()
-    if rows > sample_rows:
-        labelled = labelled.where(keyed_uniform(7, "language sample", "text") < sample_rows / rows)
+    labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key")).dropna(subset=["text", "lang"])
+    # One row a language, as in the model.
+    rows = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    langs, limit = sorted(rows), fair_limit(list(rows.values()), sample_rows)
+    if any(n > limit for n in rows.values()):
+        rates = docs.sparkSession.createDataFrame([(name, limit / n) for name, n in rows.items()], "lang string, rate double")
+        drawn = keyed_uniform(7, "language sample", "key", "text") < F.col("rate")
+        labelled = labelled.join(F.broadcast(rates), "lang").where(drawn)
+    labelled = labelled.select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
-        docs_of: dict[str, int] = {}
         for batch in small_batches(batches):
             table = batch.to_pandas()
             for name, group in table.groupby("lang"):
                 counts = seen.setdefault(name, np.zeros(slots + 1, np.int64))
-                docs_of[name] = docs_of.get(name, 0) + len(group)
                 for _, parts in _pieces([t.lower() for t in group["text"]]):
                     for found in _slots(parts, slots)[0]:
                         counts += np.bincount(found, minlength=slots + 1)
         for name, counts in seen.items():
-            counts[slots] = docs_of[name]
-            at = np.flatnonzero(counts)
+            at = np.flatnonzero(counts[:slots])
             yield pa.RecordBatch.from_pydict({"lang": [name] * len(at), "slot": at, "n": counts[at]})
 
     counts = (
         labelled.mapInArrow(count, "lang string, slot long, n long")
         .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     )
-    langs = sorted(counts["lang"].unique())
-    table = np.zeros((slots + 1, len(langs)))
+    table = np.zeros((slots, len(langs)))
     table[counts["slot"], counts["lang"].map({x: i for i, x in enumerate(langs)}).astype(int)] = counts["n"]
-    prior = np.log(table[slots] / max(table[slots].sum(), 1))
-    smooth = table[:slots] + 0.5
+    prior = np.log([rows[name] / sum(rows.values()) for name in langs])
+    smooth = table + 0.5
     log_prob = np.vstack([np.log(smooth / smooth.sum(axis=0)), np.zeros(len(langs))])
     return LanguageModel(langs, prior, log_prob.astype(np.float32))
 

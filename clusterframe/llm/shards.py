@@ -96,7 +96,7 @@ def pack(sizes: list[int], shards: int) -> list[int]:
     return out
 
 
-def shard_documents(docs: DataFrame, shards: int = 24, key: str = "doc_id", text: str = "text", bundles: int = 4096) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 24, key: str = "doc_id", text: str = "text", bundles: int | None = None) -> DataFrame:
     """Give every row a shard, equal texts the same one, and a place in it.
 
     Adds ``size`` (UTF-8 bytes plus 8), ``text_crc32``, ``shard`` and ``slot``
@@ -105,10 +105,11 @@ def shard_documents(docs: DataFrame, shards: int = 24, key: str = "doc_id", text
 
     Groups of equal texts are indivisible. Groups of at least a 256th of a
     shard are packed one by one, at most 256 a shard; smaller groups are first
-    bundled by their hash. So the packer sees a bounded list however
-    many documents there are. It works on small rows; the texts move once, to
+    put into ``bundles`` by their hash, by default at least 170 a shard. So the
+    packer sees a bounded list however many documents there are. It works on small rows; the texts move once, to
     their place in a shard, and not at all if they are not selected.
     """
+    bundles = bundles or max(4096, 170 * shards)
     whole = F.coalesce(F.col(text), F.lit(""))
     size, group = (F.octet_length(whole) + F.lit(8)).cast("long").alias("size"), F.xxhash64(whole).alias("_group")
     rows = stored(docs.select(F.col(key), size, group), "shard-rows")

@@ -14,7 +14,7 @@ import corpus_pipeline
 from clusterframe.llm.benchmark import match_items, remove_items
 from clusterframe.llm.copies import find_copies
 from clusterframe.llm.domain import score_domain
-from clusterframe.llm.language import fit_languages, identify_language
+from clusterframe.llm.language import fair_limit, fit_languages, identify_language
 from clusterframe.llm.licenses import Template, scan_licenses
 from clusterframe.llm.mixing import mix_sources
 from clusterframe.llm.shards import pack, shard_documents
@@ -216,6 +216,35 @@ def test_shards_hold_the_documents(spark, docs):
     assert len(set(slots)) == len(ROWS) and all(s == 0 or (k, s - 1) in slots for k, s in slots)
 
 
+def test_many_shards_are_even(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    load = [r["count"] for r in shard_documents(docs, 500).groupBy("shard").count().collect()]
+    assert len(load) == 500 and max(load) <= 1.1 * 120
+
+
+def test_rare_languages_stay_in_the_sample(spark):
+    rows = [(i, "the same old words", "en") for i in range(3000)] + [(i, f"le chat noir {i}", "fr") for i in range(3000, 4000)]
+    rows += [(i, f"żółta gęś {i}", "pl") for i in range(4000, 4020)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=300)
+    assert model.langs == ["en", "fr", "pl"] and np.exp(model.prior) == pytest.approx(np.array([3000, 1000, 20]) / 4020)
+    assert model.score(["gęś żółta", "chat noir", "old words", "12", None])[0] == ["pl", "fr", "en", "und", "und"]
+    assert fair_limit([3000, 1000, 20], 300) == 140 and fair_limit([100, 200], 300) == math.inf and fair_limit([], 5) == math.inf
+
+
+def test_scores_equal_plain_naive_bayes(spark):
+    rows = [(1, "abca", "x"), (2, "bcb", "x"), (3, "cab ab", "y"), (4, "", "y"), (5, "aaa", "y")]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+
+    def grams(text):
+        return Counter(text[i : i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1))
+
+    seen = {lang: sum((grams(t) for _, t, own in rows if own == lang), Counter()) for lang in "xy"}
+    for text in ("abcb", "aab ca", "zz"):
+        total = [math.log(share) + sum(n * math.log((seen[lang][g] + 0.5) / (seen[lang].total() + 0.5 * (1 << 16))) for g, n in grams(text).items()) for lang, share in (("x", 0.4), ("y", 0.6))]
+        names, scores = model.score([text])
+        assert names == ["xy"[total[1] > total[0]]] and scores[0] == pytest.approx(1 / (1 + math.exp(-abs(total[1] - total[0]))), rel=1e-4)
+
+
 def best_count(text, scores, unknown):
     """Pieces of the best path, longest last piece first among equals."""
     best = [(0.0, 0)]
@@ -363,3 +392,15 @@ def test_pipeline_stages_on_odd_rows(spark, data_root, docs, empty):
                 assert kept.columns == columns
         rows = kept.collect()
         assert (table is docs) == bool(rows)
+
+
+def test_pipeline_deals_cleaned_documents_to_shards(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    got = corpus_pipeline.run(spark, folder)
+    assert set(got.columns) == {*docs.columns, "size", "text_crc32", "shard", "slot"}
+    slots = sorted(map(tuple, got.select("shard", "slot").collect()))
+    assert len(set(slots)) == len(slots) and {s for s, _ in slots} == set(range(24))
+    assert got.join(docs, "doc_id", "left_anti").isEmpty()
+    assert got.where("length(text) != n_chars OR lang IS NULL").isEmpty()
+    assert match_items(got, spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit > 0").isEmpty()
