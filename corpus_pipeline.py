@@ -20,7 +20,10 @@ from clusterframe.sources.tables import load_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without any letter; fill in the language where it is missing."""
+    """Drop texts that are null or without any letter; fill in missing languages.
+
+    Repeated rows are judged alike.
+    """
     found = identify_language(docs.select(F.struct("*").alias("_row"), "text"), fit_languages(docs))
     kept = found.where(F.col("lang_pred") != UNKNOWN)
     return kept.select(*[
@@ -31,7 +34,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies.
 
-    Near copies share at least 80% of their runs of five words.
+    Near copies share at least 80% of their runs of five words. A null text or
+    one without words is nobody's copy. All rows with a kept id stay.
     """
     linked = link_similar(docs, percent=80, n=5)
     dropped = linked.where("doc_id != component_id").select("doc_id")
@@ -39,20 +43,29 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut benchmark passages; drop documents that are mostly such passages."""
+    """Cut benchmark passages; drop documents that are mostly such passages.
+
+    Texts without a passage stay as they are, null ones included.
+    """
     clean = remove_items(docs, load_table(spark, data_dir, "benchmark"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and leave out documents until every source has its share."""
+    """Repeat and leave out documents until every source has its share.
+
+    Texts without words are taken once, repeated rows equally often.
+    """
     mixed = mix_sources(docs.select(F.struct("*").alias("_row"), "doc_id", "source", "text"))
     taken = mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return taken.select("_row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deal the documents into 24 shards of near-equal size."""
+    """Deal the documents into 24 shards of near-equal size.
+
+    Equal texts share a shard; a null text counts as an empty one.
+    """
     return shard_documents(docs)
 
 
