@@ -118,6 +118,16 @@ def test_als_normal_equations(spark):
         assert np.allclose(users[user], u, rtol=1e-3, atol=1e-4)
 
 
+def test_als_releases_the_factors_of_past_iterations(spark):
+    ratings = spark.range(600).selectExpr("id % 40 AS user_id", "id % 17 AS item_id", "CAST(id % 5 + 1 AS DOUBLE) AS rating")
+    ratings = ratings.dropDuplicates(["user_id", "item_id"])
+    kept = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+    before = kept.size()
+    factorize(spark, ratings, rank=3, max_iter=10)
+    # Two shuffles an iteration; those of the last one and of the ratings remain.
+    assert kept.size() - before < 15
+
+
 def test_dense_index(spark):
     ids = spark.createDataFrame([(v,) for v in [5, 2**40, 7, 5, 2**40 + 1, 3]], "id BIGINT").repartition(3)
     index = {r["id"]: r["idx"] for r in dense_index(spark, ids, "id").collect()}
