@@ -44,3 +44,24 @@ def test_rating_reductions_combine_before_shuffles(spark, sf001):
             _exchanges_are_combined(plan(df))
         finally:
             spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_merged_ratings_are_read_with_one_shuffle(spark, sf001, scratch):
+    from clusterframe.plans.ratings import merge_into
+    from clusterframe.sources.tables import load_table
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(merge_into(spark, scratch + "/current", load_table(spark, sf001, "ratings")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_searched_vectors_are_not_copied_for_small_blocks(spark):
+    from clusterframe.operators.products import top_products
+
+    items = spark.range(60_000).selectExpr("id", "array(double(id)) AS features")
+    text = plan(top_products(items.limit(3).selectExpr("id", "features", "array(id) AS excluded"), items))
+    # Rows of both tables are dealt to one block.
+    assert text.count(", 42), 1) as int)") == 2
