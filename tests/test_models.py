@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clusterframe.operators import ratings as R
 from clusterframe.operators.assign import assign
 from clusterframe.operators.costs import distance_quantiles, sampled_wcss, wcss
-from clusterframe.operators.factors import dense_index, factorize
+from clusterframe.operators.factors import compact, dense_index, factorize
 from clusterframe.operators.kmeans import kmeans, kmeans_best_of, sweep_k
 from clusterframe.operators.split import holdout_split
 from clusterframe.plans import points as P
@@ -123,9 +123,12 @@ def test_als_releases_the_factors_of_past_iterations(spark):
     ratings = ratings.dropDuplicates(["user_id", "item_id"])
     kept = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
     before = kept.size()
-    factorize(spark, ratings, rank=3, max_iter=10)
+    users = factorize(spark, ratings, rank=3, max_iter=10).users
     # Two shuffles an iteration; those of the last one and of the ratings remain.
     assert kept.size() - before < 15
+    small = compact(users)
+    assert small.schema["features"].dataType.simpleString() == "array<float>"
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, users.collect()))
 
 
 def test_dense_index(spark):
