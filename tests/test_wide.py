@@ -6,6 +6,7 @@ import numpy as np
 from clusterframe.functions import vectors as V
 from clusterframe.operators.assign import assign
 from clusterframe.operators.costs import wcss_many
+from clusterframe.operators.lloyd import lloyd
 from clusterframe.operators.update import update_step
 
 
@@ -51,3 +52,14 @@ def test_paths_agree_on_small_sets(spark):
         V.UNROLL_LIMIT = saved
     assert small.sizes == wide.sizes
     assert np.allclose(small.centers, wide.centers) and np.allclose(small.costs, wide.costs)
+
+
+def test_lloyd_rounds_compile_no_code_for_their_centers(spark):
+    points = spark.range(200).selectExpr("array(double(id % 20), double(id % 7)) AS features")
+    compiled = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    lloyd(points, [[0.0, 0.0], [9.0, 1.0], [15.0, 3.0]], fixed_rounds=1)
+    before = compiled.getCount()
+    fit = lloyd(points, [[0.0, 1.0], [1.0, 2.0], [2.0, 6.0]], fixed_rounds=8)
+    assert compiled.getCount() - before < 8
+    plain = update_step(points, fit.history[-2]["centers"])
+    assert np.allclose(fit.centers, plain.centers) and np.isclose(fit.history[-1]["cost"], plain.cost)
