@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from clusterframe.operators import ratings as R
 from clusterframe.operators.assign import assign
+from clusterframe.operators.caching import written
 from clusterframe.operators.costs import distance_quantiles, sampled_wcss, wcss
-from clusterframe.operators.factors import compact, dense_index, factorize
+from clusterframe.operators.factors import compact, dense_index, factor_blocks, factorize
 from clusterframe.operators.kmeans import kmeans, kmeans_best_of, sweep_k
 from clusterframe.operators.split import holdout_split
 from clusterframe.plans import points as P
@@ -131,6 +132,19 @@ def test_als_releases_the_factors_of_past_iterations(spark):
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, users.collect()))
 
 
+def test_stored_tables_leave_no_shuffled_rows(spark):
+    kept = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+    before = kept.size()
+    table = written(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert kept.size() <= before
+    assert sorted(table.collect()) == [(k, 15 if k < 2 else 14) for k in range(7)]
+
+
+def test_ten_times_the_ratings_send_a_vector_to_few_more_blocks():
+    assert factor_blocks(1_000_000) == 8
+    assert factor_blocks(10_000_000) <= 12 and factor_blocks(100_000_000) <= 13
+
+
 def test_dense_index(spark):
     ids = spark.createDataFrame([(v,) for v in [5, 2**40, 7, 5, 2**40 + 1, 3]], "id BIGINT").repartition(3)
     index = {r["id"]: r["idx"] for r in dense_index(spark, ids, "id").collect()}
