@@ -9,7 +9,7 @@ from clusterframe.operators import ratings as R
 from clusterframe.operators.assign import assign
 from clusterframe.operators.caching import written
 from clusterframe.operators.costs import distance_quantiles, sampled_wcss, wcss
-from clusterframe.operators.factors import compact, dense_index, factor_blocks, factorize
+from clusterframe.operators.factors import compact, dense_index, factor_blocks, factorize, share_single_raters
 from clusterframe.operators.kmeans import kmeans, kmeans_best_of, sweep_k
 from clusterframe.operators.split import holdout_split
 from clusterframe.plans import points as P
@@ -143,6 +143,27 @@ def test_stored_tables_leave_no_shuffled_rows(spark):
 def test_ten_times_the_ratings_send_a_vector_to_few_more_blocks():
     assert factor_blocks(1_000_000) == 8
     assert factor_blocks(10_000_000) <= 12 and factor_blocks(100_000_000) <= 13
+    assert factor_blocks(10_000_000) == factor_blocks(95_000_000) == 8
+
+
+def test_users_with_one_equal_rating_are_fitted_as_one(spark):
+    far = 2**40  # too large for the fit's own ids
+    rows = [(far + u, 1, 4.0) for u in range(50)] + [(u, 1, 2.0) for u in range(3)] + [(7, 2, 4.0)]
+    rows += [(u, i, float((u * i) % 5 + 1)) for u in range(10, 30) for i in range(1, 6)]
+    ratings = spark.createDataFrame(rows, "user_id BIGINT, item_id BIGINT, rating DOUBLE")
+
+    renamed, members = share_single_raters(ratings)
+    expected = [(far if u >= far else 0 if u < 3 else u, i, r) for u, i, r in rows]
+    assert sorted(map(tuple, renamed.collect())) == sorted(expected)
+    assert sorted(map(tuple, members.collect())) == [(0, 0), (1, 0), (2, 0), (7, 7)] + [(far + u, far) for u in range(50)]
+
+    fitted = factorize(spark, ratings, rank=4, max_iter=3)
+    users, items = ([(r["id"], np.array(r["features"])) for r in side.collect()] for side in (fitted.users, fitted.items))
+    assert sorted(u for u, _ in users) == sorted({u for u, _, _ in rows})
+    items = dict(items)
+    for user, found in users:
+        v, r = (np.array(x) for x in zip(*[(items[i], r) for u, i, r in rows if u == user]))
+        assert np.allclose(found, np.linalg.solve(v.T @ v + 0.01 * len(r) * np.eye(4), v.T @ r), rtol=1e-3, atol=1e-4)
 
 
 def test_dense_index(spark):
