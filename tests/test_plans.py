@@ -65,3 +65,12 @@ def test_searched_vectors_are_not_copied_for_small_blocks(spark):
     text = plan(top_products(items.limit(3).selectExpr("id", "features", "array(id) AS excluded"), items))
     # Rows of both tables are dealt to one block.
     assert text.count(", 42), 1) as int)") == 2
+
+
+def test_only_users_with_many_ratings_move_their_sums(spark):
+    from clusterframe.operators.fold_in import fold_in
+
+    ratings = spark.range(60).selectExpr("id % 3 AS user_id", "id AS item_id", "1.0D AS rating")
+    text = plan(fold_in(ratings, spark.range(60).selectExpr("id", "array(double(id), 1.0D) AS features")))
+    first = text[: text.index("sums")]
+    assert "FlatMapGroupsInArrow" in first and "= 1)" in first
